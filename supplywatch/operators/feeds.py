@@ -60,6 +60,11 @@ def parse_packages(raw: DataFrame) -> DataFrame:
 
     Identical landed rows count once; a package listed twice gives two rows.
     """
+    return package_elements(raw).dropDuplicates(["_page", "_pos"]).drop("_page", "_pos")
+
+
+def package_elements(raw: DataFrame) -> DataFrame:
+    """Typed package rows with their page identity and position, before de-duplication."""
     e = _array_elements(raw, schemas.PACKAGE)
     rows = e.select(
         "_page",
@@ -81,7 +86,7 @@ def parse_packages(raw: DataFrame) -> DataFrame:
         iso_timestamp(F.col("e.created_at")).alias("created_at"),
         iso_timestamp(F.col("e.updated_at")).alias("updated_at"),
     )
-    return rows.dropDuplicates(["_page", "_pos"]).drop("_page", "_pos")
+    return rows
 
 
 def parse_cve_fetches(raw: DataFrame) -> DataFrame:
