@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from supplywatch.session import new_run_dir
+
 
 def snapshot_deltas(
     df: DataFrame,
@@ -44,6 +46,7 @@ def download_anomalies(
     time: str = "observed_at",
     threshold: float = 3.0,
     chunk: str = "hour",
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Flag readings whose change from the previous reading is an outlier for the package.
 
@@ -54,38 +57,52 @@ def download_anomalies(
 
     One package can hold a large share of all readings, so nothing is
     partitioned by the package alone. The series is cut into chunks of
-    (package, date, ``chunk`` of time), which follow the series order;
-    ``lag`` runs inside each chunk, and the first reading of a chunk takes the
-    last reading of the package's previous chunk from a small per-chunk table.
-    The mean and deviation are ordinary aggregates that combine map-side, and
-    reach the readings through the same per-chunk table, so the large side is
-    shuffled once, by chunk.
+    (package, date, ``chunk`` of time), which follow the series order; one
+    shuffle by chunk drops copies (they share a chunk and sit side by side),
+    and ``lag``/``lead`` run inside each chunk. The first reading of a chunk
+    takes the last reading of the package's previous chunk from a small
+    per-chunk table; the mean and deviation are ordinary aggregates that
+    combine map-side and reach the readings through that same per-chunk
+    table. The windowed readings are written once to ``work_dir`` (by default
+    a fresh folder under the shared checkpoint folder) and read back, so the
+    large table is scanned and shuffled once and later steps start from a
+    compact columnar copy.
     """
-    rows = df.select(key, date, time, value).dropDuplicates([key, time])
-    rows = rows.withColumn("_chunk", F.date_trunc(chunk, F.col(time)))
     chunk_key = [key, date, "_chunk"]
+    rows = df.select(key, date, time, value).withColumn("_chunk", F.date_trunc(chunk, F.col(time)))
     in_chunk = Window.partitionBy(*chunk_key).orderBy(F.col(time).asc())
-    rows = rows.withColumn("_prev", F.lag(value).over(in_chunk)).withColumn(
-        "_first", F.row_number().over(in_chunk) == 1
+    whole_chunk = Window.partitionBy(*chunk_key)
+    windowed = (
+        rows.withColumn("_prev_time", F.lag(time).over(in_chunk))
+        .withColumn("_prev", F.lag(value).over(in_chunk))
+        .withColumn("_first", F.row_number().over(in_chunk) == 1)
+        .withColumn("_last", F.col(time) == F.max(time).over(whole_chunk))
+        # a copy sits right after its original (same chunk, same time)
+        .where(F.col("_prev_time").isNull() | (F.col("_prev_time") != F.col(time)))
+        .drop("_prev_time")
+    )
+    spark = df.sparkSession
+    path = f"{work_dir or new_run_dir(spark, 'anomalies')}/windowed_readings"
+    windowed.write.mode("overwrite").parquet(path)
+    windowed = spark.read.parquet(path)
+    carry = Window.partitionBy(key).orderBy(F.col(date).asc(), F.col("_chunk").asc())
+    chunks = (
+        windowed.where(F.col("_last"))
+        .select(*chunk_key, F.col(value).alias("_last_value"))
+        .withColumn("_carry", F.lag("_last_value").over(carry))
+        .drop("_last_value")
     )
-
-    chunks = rows.groupBy(*chunk_key).agg(F.max_by(F.col(value), F.col(time)).alias("_last"))
-    across = Window.partitionBy(key).orderBy(F.col(date).asc(), F.col("_chunk").asc())
-    chunks = chunks.withColumn("_carry", F.lag("_last").over(across)).drop("_last")
-
-    with_prev = rows.join(chunks, chunk_key, "left")
     prev = F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev"))
-    deltas = with_prev.withColumn("download_delta", (F.col(value) - prev).cast("bigint")).drop("_prev", "_carry", "_first")
-
+    deltas = windowed.join(chunks, chunk_key, "left").withColumn(
+        "download_delta", (F.col(value) - prev).cast("bigint")
+    )
     stats = deltas.groupBy(key).agg(
         F.avg("download_delta").alias("mean_delta"), F.stddev_samp("download_delta").alias("std_delta")
     )
     chunk_stats = chunks.select(*chunk_key).join(stats, key, "left")
     out = deltas.join(chunk_stats, chunk_key, "left")
     flat = F.col("std_delta").isNull() | (F.col("std_delta") == 0)
-    z = F.when(flat, F.lit(0.0)).otherwise(
-        (F.col("download_delta") - F.col("mean_delta")) / F.col("std_delta")
-    )
+    z = F.when(flat, F.lit(0.0)).otherwise((F.col("download_delta") - F.col("mean_delta")) / F.col("std_delta"))
     return (
         out.withColumn("download_zscore", z)
         .withColumn("is_download_anomaly", F.abs(F.col("download_zscore")) > F.lit(threshold))
@@ -95,3 +112,4 @@ def download_anomalies(
             "is_download_anomaly",
         )
     )
+

@@ -67,7 +67,7 @@ def update_package_history(spark: SparkSession, folder: str, table_dir: str | No
 
 def classify_package_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct record of the newest snapshot as INSERT, UPDATE or NO_CHANGE against earlier history."""
-    incoming = record_hash(newest_packages(spark, folder).where(F.col("package_id").isNotNull()))
+    incoming = record_hash(newest_packages(spark, folder))
     return history.classify_changes(incoming, package_history(spark, folder, before_newest=True))
 
 
