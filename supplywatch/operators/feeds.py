@@ -22,37 +22,54 @@ _CORRUPT = "_corrupt_record"
 
 
 def page_identity(raw: DataFrame) -> Column:
-    """Equal for rows identical in every column, distinct otherwise.
+    """Equal for rows identical in every column, distinct otherwise (to 96 bits).
 
-    MD5 of the payload text plus a 64-bit hash of every column keeps the key
-    at 48 characters however large the page is.
+    Two independent non-cryptographic hashes of every column (xxHash64 and
+    Murmur3) keep the key small however large the page is, at a fraction of
+    the cost of a cryptographic digest.
     """
-    return F.concat(F.md5(F.col("raw_data")), F.hex(F.xxhash64(*[F.col(c) for c in raw.columns])))
+    cols = [F.col(c) for c in raw.columns]
+    return F.concat_ws(":", F.xxhash64(*cols).cast("string"), F.hash(*cols).cast("string"))
 
 
 def _array_elements(raw: DataFrame, element: T.StructType) -> DataFrame:
-    """One row per element of every page that is a JSON array, with page identity and position."""
-    parsed = raw.select(
-        "*",
+    """One row per element of every page that is a JSON array, with page identity and position.
+
+    The payload is parsed exactly once. An outer generator is used and empty
+    or unparsable pages are dropped after it: a plain ``explode`` would make
+    Spark infer a not-null filter on the parsed array and push it below the
+    projection, parsing every payload a second time.
+    """
+    parsed = raw.where(F.ltrim(F.col("raw_data")).startswith("[")).select(
+        *[c for c in raw.columns if c != "raw_data"],
         page_identity(raw).alias("_page"),
         F.from_json(F.col("raw_data"), T.ArrayType(element)).alias("_items"),
-    ).where(F.ltrim(F.col("raw_data")).startswith("[") & F.col("_items").isNotNull())
+    )
     keep = [c for c in raw.columns if c != "raw_data"]
-    return parsed.select(*keep, "_page", F.posexplode("_items").alias("_pos", "e"))
+    return parsed.select(*keep, "_page", F.posexplode_outer("_items").alias("_pos", "e")).where(
+        F.col("_pos").isNotNull()
+    )
 
 
 def _object_pages(raw: DataFrame, schema: T.StructType) -> DataFrame:
-    """One row per page that is a valid JSON object, decoded as ``o``."""
+    """One row per page that is a valid JSON object, decoded as ``o`` (parsed once).
+
+    A wrong-typed value marks the record corrupt but keeps the other fields,
+    so only corrupt-marked records are checked again for being an object.
+    Invalid pages become NULL inside the projection and are dropped after an
+    outer generator, so no filter on the parsed value is pushed below the
+    parse (which would parse every payload twice).
+    """
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(_CORRUPT, T.StringType())])
-    parsed = raw.select(
-        "*",
-        page_identity(raw).alias("_page"),
-        F.from_json(F.col("raw_data"), with_corrupt, {"columnNameOfCorruptRecord": _CORRUPT}).alias("o"),
+    decoded = F.from_json(F.col("raw_data"), with_corrupt, {"columnNameOfCorruptRecord": _CORRUPT})
+    parsed = raw.select(*raw.columns, page_identity(raw).alias("_page"), decoded.alias("_o"))
+    valid = F.col(f"_o.{_CORRUPT}").isNull() | is_json_object(F.col("raw_data"))
+    kept = parsed.select(
+        *[c for c in raw.columns if c != "raw_data"],
+        "_page",
+        F.explode_outer(F.array(F.when(valid, F.col("_o")))).alias("o"),
     )
-    # A wrong-typed value marks the record corrupt but keeps the other fields;
-    # only those rows are checked again, so valid pages are parsed once.
-    valid = F.col(f"o.{_CORRUPT}").isNull() | is_json_object(F.col("raw_data"))
-    return parsed.where(valid)
+    return kept.where(F.col("o").isNotNull())
 
 
 def parse_packages(raw: DataFrame) -> DataFrame:
@@ -100,8 +117,8 @@ def parse_cve_fetches(raw: DataFrame) -> DataFrame:
         "_page",
         "fetched_at",
         F.coalesce(F.col("o.startIndex"), F.lit(0)).alias("_start"),
-        F.posexplode(F.col("o.vulnerabilities")).alias("_pos", "v"),
-    )
+        F.posexplode_outer(F.col("o.vulnerabilities")).alias("_pos", "v"),
+    ).where(F.col("_pos").isNotNull())
     cve = F.col("v.cve")
     english = F.get(F.filter(cve["descriptions"], lambda d: d["lang"] == F.lit("en")), 0)
     v31 = F.get(cve["metrics"]["cvssMetricV31"], 0)["cvssData"]
