@@ -37,8 +37,10 @@ def as_utc(value: str | dt.datetime) -> dt.datetime:
     return value.astimezone(dt.timezone.utc)
 
 
-def ts_lit(value: str | dt.datetime) -> Column:
-    """A timestamp literal for a UTC instant."""
+def ts_lit(value: str | dt.datetime | Column) -> Column:
+    """A timestamp literal for a UTC instant (a timestamp column is passed through)."""
+    if isinstance(value, Column):
+        return value
     return F.lit(as_utc(value).strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")
 
 
@@ -51,8 +53,10 @@ def as_date(value: str | dt.datetime | dt.date) -> dt.date:
     return as_utc(value).date()
 
 
-def date_lit(value: str | dt.datetime | dt.date) -> Column:
-    """The UTC date of an instant (or a date) as a date literal."""
+def date_lit(value: str | dt.datetime | dt.date | Column) -> Column:
+    """The UTC date of an instant (or a date) as a date literal; a timestamp column gives its UTC date."""
+    if isinstance(value, Column):
+        return F.to_date(value)
     return F.lit(as_date(value).isoformat()).cast("date")
 
 

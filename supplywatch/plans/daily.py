@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from supplywatch.functions.timestamps import as_utc
-from supplywatch.operators import activity, cves, feeds, metrics, packages, quality, reports, series
+from supplywatch.operators import activity, cves, feeds, metrics, packages, quality, reports
 from supplywatch.plans import checks as check_jobs
 from supplywatch.plans.changes import apply_newest_snapshot
 from supplywatch.plans.inputs import (
@@ -34,7 +34,6 @@ from supplywatch.plans.inputs import (
 )
 from supplywatch.plans.registry import package_risk_scores, refresh_packages
 from supplywatch.session import new_run_dir
-from supplywatch.sources.raw import fetch_micros, micros_lit
 from supplywatch.sources.sinks import read_current, replace_table, upsert
 
 SUMMARY_KEY = ["summary_date"]
@@ -186,46 +185,110 @@ def backfill_daily_summaries(
 ) -> DataFrame:
     """Rebuild the daily summary for every registry snapshot, each from the data known at that time.
 
-    The feeds are parsed once and stored; each snapshot time ``T`` then reads
-    the stored typed rows fetched at or before ``T``. Rows are upserted by
-    date, so rerunning leaves the same table.
+    One pass for all snapshot times ``T`` at once instead of one job per
+    ``T``: every CVE appearance (and every issue state) is valid from its
+    fetch until the same id's next fetch, so it joins the snapshot times that
+    fall in that interval; the packages of ``T`` are the snapshot fetched at
+    ``T``. Each part is then one aggregate grouped by ``T``. The snapshot
+    times are one row per registry snapshot, a small table that is broadcast.
+    Rows are upserted by date, so rerunning leaves the same table.
     """
     wh = warehouse or new_run_dir(spark, "backfill")
-    staged = {
-        "packages": feeds.parse_packages(raw(spark, folder, "package_raw")),
-        "cve": cve_fetches(spark, folder),
-        "repo": feeds.parse_repo_snapshots(raw(spark, folder, "repo_raw")),
-        "issues": feeds.issue_appearances(raw(spark, folder, "issue_raw")),
-    }
-    stored = {name: replace_table(df, f"{wh}/staged_{name}") for name, df in staged.items()}
-    times = fetch_micros(raw(spark, folder, "package_raw"))
-
-    days = []
-    for t in times:
-        at = micros_lit(t)
-        as_of = _micros_to_datetime(t)
-        pk = packages.flag_packages(stored["packages"].where(F.col("fetched_at") == at), as_of, packages.STANDARD)
-        cv = cves.cve_details(stored["cve"].where(F.col("fetched_at") <= at), as_of)
-        rm = series.snapshot_deltas(stored["repo"].where(F.col("snapshot_at") <= at))
-        iss = activity.tag_security_issues(feeds.newest_issue_states(stored["issues"].where(F.col("fetched_at") <= at)))
-        days.append(metrics.daily_summary(rm, iss, pk, cv, as_of, repo_name, "CAPPED"))
-    if not days:
-        return spark.createDataFrame([], daily_security_summary(spark, folder).schema)
-    union = days[0]
-    for d in days[1:]:
-        union = union.unionByName(d)
-    latest_per_day = union.withColumn(
-        "_r", F.row_number().over(_by_day())
-    ).where(F.col("_r") == 1).drop("_r")
+    package_log = raw(spark, folder, "package_raw")
+    times = F.broadcast(package_log.select(F.col("fetched_at").alias("T")).distinct())
+
+    parsed = feeds.parse_packages(package_log)
+    flagged = packages.flag_packages(parsed, F.col("fetched_at"), packages.STANDARD)
+    since = F.date_sub(F.to_date("fetched_at"), 7).cast("timestamp")
+    package_part = flagged.groupBy(F.col("fetched_at").alias("T")).agg(
+        F.count(F.lit(1)).alias("total_packages"),
+        F.count_if(F.col("is_suspicious") == F.lit(True)).alias("suspicious_packages"),
+        F.count_if(F.col("created_at") >= since).alias("new_packages_7d"),
+        F.avg("risk_score").alias("avg_risk_score"),
+    )
+
+    fetches = cve_fetches(spark, folder)
+    newest_in_fetch = Window.partitionBy("cve_id", "fetched_at").orderBy(F.col("entry_index").desc())
+    per_fetch = fetches.withColumn("_r", F.row_number().over(newest_in_fetch)).where(F.col("_r") == 1)
+    cve_valid = _valid_until_next_fetch(per_fetch, "cve_id").join(times, _covers())
+    rated = cves.tag_cves(cves.rate_cves(cve_valid), F.col("T"))
+    cve_part = rated.groupBy("T").agg(
+        F.count(F.lit(1)).alias("total_cves"),
+        F.count_if(F.col("severity") == F.lit("CRITICAL")).alias("critical_cves"),
+        F.count_if(F.col("severity") == F.lit("HIGH")).alias("high_cves"),
+        F.count_if(F.col("is_relevant") == F.lit(True)).alias("relevant_cves"),
+        F.max("cvss_score").alias("max_cvss_score"),
+    )
+
+    appearances = feeds.issue_appearances(raw(spark, folder, "issue_raw")).where(F.col("issue_id").isNotNull())
+    newest_state = Window.partitionBy("issue_id", "fetched_at").orderBy(F.col("updated_at").desc_nulls_last())
+    states = appearances.withColumn("_r", F.row_number().over(newest_state)).where(F.col("_r") == 1)
+    issue_valid = _valid_until_next_fetch(states, "issue_id").join(times, _covers())
+    monitored = activity.tag_security_issues(issue_valid.where(F.col("repo_name") == F.lit(repo_name)))
+    open_ = F.col("state") == F.lit("open")
+    sec = F.col("is_security_related") == F.lit(True)
+    issue_part = monitored.groupBy("T").agg(
+        F.count(F.lit(1)).alias("total_issues"),
+        F.count_if(open_).alias("open_issues"),
+        F.count_if(sec).alias("security_issues"),
+        F.count_if(open_ & sec).alias("open_security_issues"),
+    )
+
+    repo = feeds.parse_repo_snapshots(raw(spark, folder, "repo_raw")).where(F.col("repo_name") == F.lit(repo_name))
+    newest_repo = Window.partitionBy("T").orderBy(F.col("snapshot_at").desc_nulls_last(), F.col("stars").desc_nulls_last())
+    repo_part = (
+        repo.join(times, F.col("snapshot_at") <= F.col("T"))
+        .withColumn("_r", F.row_number().over(newest_repo))
+        .where(F.col("_r") == 1)
+        .select(
+            "T",
+            F.col("stars").cast("int").alias("repo_stars"),
+            F.col("forks").cast("int").alias("repo_forks"),
+            F.col("open_issues").cast("int").alias("repo_open_issues"),
+        )
+    )
+
+    joined = times.join(package_part, "T", "left").join(cve_part, "T", "left").join(issue_part, "T", "left").join(
+        repo_part, "T", "left"
+    )
+
+    def count(c: str) -> Column:
+        return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+
+    counts = joined.select(
+        "T", "repo_stars", "repo_forks", "repo_open_issues",
+        *[count(c).alias(c) for c in (
+            "total_issues", "open_issues", "security_issues", "open_security_issues", "total_packages",
+            "suspicious_packages", "new_packages_7d",
+        )],
+        F.coalesce(F.col("avg_risk_score"), F.lit(0.0)).cast("double").alias("avg_risk_score"),
+        *[count(c).alias(c) for c in ("total_cves", "critical_cves", "high_cves", "relevant_cves")],
+        F.coalesce(F.col("max_cvss_score"), F.lit(0.0)).cast("double").alias("max_cvss_score"),
+    )
+    days = counts.select(
+        F.to_date("T").alias("summary_date"),
+        *[c for c in counts.columns if c != "T"],
+        metrics.capped_score(
+            F.col("critical_cves"), F.col("high_cves"), F.col("suspicious_packages"), F.col("open_security_issues")
+        ).alias("security_score"),
+        F.col("T").alias("computed_at"),
+    )
+    latest_per_day = days.withColumn("_r", F.row_number().over(_by_day())).where(F.col("_r") == 1).drop("_r")
     return _store_summary(spark, latest_per_day, wh)
 
 
-def _by_day() -> Window:
-    return Window.partitionBy("summary_date").orderBy(F.col("computed_at").desc())
+def _valid_until_next_fetch(rows: DataFrame, key: str) -> DataFrame:
+    """Each row with ``_until``: the key's next fetch time (NULL for its newest fetch)."""
+    w = Window.partitionBy(key).orderBy("fetched_at")
+    return rows.withColumn("_until", F.lead("fetched_at").over(w))
 
 
-def _micros_to_datetime(micros: int) -> dt.datetime:
-    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
+def _covers() -> Column:
+    return (F.col("fetched_at") <= F.col("T")) & (F.col("_until").isNull() | (F.col("T") < F.col("_until")))
+
+
+def _by_day() -> Window:
+    return Window.partitionBy("summary_date").orderBy(F.col("computed_at").desc())
 
 
 def score_trend(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,8 +7,11 @@ import math
 import statistics
 from collections import defaultdict
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+
 from supplywatch.operators import packages, series
-from supplywatch.plans import registry, vulns
+from supplywatch.plans import daily, registry, vulns
 from supplywatch.plans.inputs import cve_table, packages_table
 from supplywatch.sources.raw import read_table
 
@@ -151,3 +154,17 @@ def test_vulnerability_timeline_matches_a_direct_computation(spark, sf001):
             ok = sum(1 for i in window if _semver(i.version) is not None and _semver(i.version) >= _semver(fixed))
             pct = (ok * 20000 + len(window)) // (2 * len(window))
             assert float(value) == pct / 100
+
+
+def test_backfill_equals_each_day_computed_from_truncated_tables(spark, sf0001, tmp_path):
+    backfill = {r.summary_date: tuple(r) for r in daily.backfill_daily_summaries(spark, sf0001).collect()}
+    times = sorted(set(pq.read_table(f"{sf0001}/package_raw.parquet").column("fetched_at").to_pylist()))
+    assert len(backfill) == len({t.date() for t in times})
+    for t in times:
+        folder = tmp_path / t.strftime("%Y%m%d%H%M")
+        folder.mkdir()
+        for name in ("package_raw", "cve_raw", "repo_raw", "issue_raw"):
+            table = pq.read_table(f"{sf0001}/{name}.parquet")
+            pq.write_table(table.filter(pc.less_equal(table.column("fetched_at"), t)), folder / f"{name}.parquet")
+        direct = tuple(daily.daily_security_summary(spark, str(folder), as_of=t).first())
+        assert backfill[t.date()] == direct
