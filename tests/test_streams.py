@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pyarrow.parquet as pq
+import pytest
 
 from supplywatch.operators import cves, feeds
 from supplywatch.operators.history import HISTORY_COLUMNS
@@ -15,12 +17,13 @@ from supplywatch.streaming import jobs
 from tests.compare import spark_rows
 
 
-def _split(src: str, dest: str, parts: int, newest_first: bool = True) -> list[str]:
-    """Write a table as ``parts`` files, newest fetches first, so older pages arrive late."""
+def _split(src: str, dest: str, parts: int, order: str = "newest_first") -> list[str]:
+    """Write a table as ``parts`` files in the given arrival order (newest first makes older pages late)."""
     table = pq.read_table(src)
-    order = "descending" if newest_first else "ascending"
-    if "fetched_at" in table.column_names and table.schema.field("fetched_at").type != "string":
-        table = table.sort_by([("fetched_at", order)])
+    if order == "shuffled":
+        table = table.take(random.Random(7).sample(range(table.num_rows), table.num_rows))
+    elif "fetched_at" in table.column_names and table.schema.field("fetched_at").type != "string":
+        table = table.sort_by([("fetched_at", "descending" if order == "newest_first" else "ascending")])
     os.makedirs(dest, exist_ok=True)
     size = -(-table.num_rows // parts)
     paths = []
@@ -32,10 +35,10 @@ def _split(src: str, dest: str, parts: int, newest_first: bool = True) -> list[s
     return paths
 
 
-def _stage_then_restart(tmp_path, src: str, start, parts: int = 6):
+def _stage_then_restart(tmp_path, src: str, start, parts: int = 6, order: str = "newest_first"):
     """Run the stream over the first half of the files, stop, add the rest, run again."""
     staged = tmp_path / "all"
-    paths = _split(src, str(staged), parts)
+    paths = _split(src, str(staged), parts, order)
     incoming = tmp_path / "incoming"
     incoming.mkdir()
     half = parts // 2
@@ -73,12 +76,15 @@ def test_cve_stream_equals_batch(spark, odd, tmp_path):
     assert spark_rows(got)[1] == spark_rows(want)[1]
 
 
-def test_package_history_stream_equals_replay(spark, odd, tmp_path):
+@pytest.mark.parametrize("order", ["newest_first", "oldest_first", "shuffled"])
+def test_package_history_stream_equals_replay(spark, odd, tmp_path, order):
     out, ckpt = str(tmp_path / "history"), str(tmp_path / "ckpt")
     _stage_then_restart(
         tmp_path,
         os.path.join(odd, "package_raw.parquet"),
         lambda src: jobs.start_package_history(spark, src, out, ckpt, buckets=4, max_files=1),
+        parts=8,
+        order=order,
     )
     streamed = spark.read.parquet(out).select(*HISTORY_COLUMNS)
     assert spark_rows(streamed)[1] == spark_rows(package_history(spark, odd))[1]
