@@ -51,6 +51,16 @@ def _array_elements(raw: DataFrame, element: T.StructType) -> DataFrame:
     )
 
 
+def _distinct_elements(rows: DataFrame) -> DataFrame:
+    """Drop elements of pages landed twice.
+
+    Page identity and position determine every other column, so a plain
+    ``distinct`` is the same as de-duplicating on those two, and it plans as
+    a hash aggregate on grouping keys alone (no per-column buffers, no sort).
+    """
+    return rows.distinct().drop("_page", "_pos")
+
+
 def _object_pages(raw: DataFrame, schema: T.StructType) -> DataFrame:
     """One row per page that is a valid JSON object, decoded as ``o`` (parsed once).
 
@@ -77,7 +87,7 @@ def parse_packages(raw: DataFrame) -> DataFrame:
 
     Identical landed rows count once; a package listed twice gives two rows.
     """
-    return package_elements(raw).dropDuplicates(["_page", "_pos"]).drop("_page", "_pos")
+    return _distinct_elements(package_elements(raw))
 
 
 def package_elements(raw: DataFrame) -> DataFrame:
@@ -139,7 +149,7 @@ def parse_cve_fetches(raw: DataFrame) -> DataFrame:
         v2["baseScore"].alias("v2_score"),
         F.transform(cve["references"], lambda r: r["url"]).alias("reference_urls"),
     )
-    return rows.dropDuplicates(["_page", "_pos"]).drop("_page", "_pos")
+    return _distinct_elements(rows)
 
 
 def parse_repo_snapshots(raw: DataFrame) -> DataFrame:
@@ -159,7 +169,7 @@ def parse_repo_snapshots(raw: DataFrame) -> DataFrame:
         F.col("fetched_at").alias("snapshot_at"),
         F.col("ingestion_date").alias("snapshot_date"),
     )
-    return rows.dropDuplicates(["_page"]).drop("_page")
+    return rows.distinct().drop("_page")
 
 
 def extract_repo_metrics(raw: DataFrame) -> DataFrame:
@@ -183,7 +193,7 @@ def extract_repo_metrics(raw: DataFrame) -> DataFrame:
         F.col("fetched_at").alias("snapshot_at"),
         F.col("ingestion_date").alias("snapshot_date"),
     )
-    return rows.dropDuplicates(["_page"]).drop("_page")
+    return rows.distinct().drop("_page")
 
 
 def repo_name_from_url(url: Column) -> Column:
@@ -278,4 +288,4 @@ def parse_contributors(raw: DataFrame) -> DataFrame:
         F.col("e.login").alias("login"),
         F.col("e.contributions").alias("contributions"),
     )
-    return rows.dropDuplicates(["_page", "_pos"]).drop("_page", "_pos")
+    return _distinct_elements(rows)

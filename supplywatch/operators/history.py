@@ -47,22 +47,24 @@ _VERSION_FIELDS = ["name", "description", "version", "publisher_id", "publisher_
 def snapshot_records(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split parsed registry rows into usable records and conflicts.
 
-    Per (package_id, snapshot) the distinct records are reduced with ``min``
-    and ``max`` of the whole record: equal means one distinct record, which is
-    kept; different means the snapshot lists the id with conflicting records,
-    and the id is skipped for that snapshot and returned as a conflict. Both
-    aggregates combine map-side, so this is one shuffle of small rows.
+    Records identical in every field count once (a hash aggregate on the
+    fields, which also absorbs pages landed twice). A package listed with
+    more than one distinct record in a snapshot is skipped for that snapshot
+    and returned as a conflict. The count per (package, snapshot) is a window
+    partitioned by package and ordered by fetch time, the same layout the
+    replay uses, so the two share one shuffle.
 
     Returns ``(records, conflicts)``; records carry ``fetched_at`` and
     ``record_hash``; conflicts are ``package_id, fetched_at``.
     """
-    rec = F.struct(*[F.col(c) for c in RECORD_FIELDS if c != "package_id"])
-    grouped = parsed.where(F.col("package_id").isNotNull()).groupBy("package_id", "fetched_at").agg(
-        F.min(rec).alias("_lo"), F.max(rec).alias("_hi")
+    fields = ["package_id", "fetched_at"] + [c for c in RECORD_FIELDS if c != "package_id"]
+    distinct = parsed.where(F.col("package_id").isNotNull()).select(*fields).distinct()
+    same_snapshot = (
+        Window.partitionBy("package_id").orderBy("fetched_at").rangeBetween(Window.currentRow, Window.currentRow)
     )
-    same = grouped["_lo"].eqNullSafe(grouped["_hi"])
-    records = grouped.where(same).select("package_id", "fetched_at", "_lo.*")
-    conflicts = grouped.where(~same).select("package_id", "fetched_at")
+    counted = distinct.withColumn("_n", F.count(F.lit(1)).over(same_snapshot))
+    records = counted.where(F.col("_n") == 1).drop("_n")
+    conflicts = counted.where(F.col("_n") > 1).select("package_id", "fetched_at").distinct()
     return record_hash(records), conflicts
 
 
