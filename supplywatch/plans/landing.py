@@ -42,7 +42,7 @@ def land(batch: DataFrame, table_path: str) -> None:
     the batch touches. New columns in the batch are accepted.
     """
     spark = batch.sparkSession
-    keyed = batch.withColumn("_row", page_identity(batch)).dropDuplicates(["ingestion_date", "_row"])
+    keyed = batch.distinct().withColumn("_row", page_identity(batch))
     if sinks.path_exists(spark, table_path):
         stored = sinks.read_partitioned(spark, table_path)
         missing = [c for c in batch.columns if c not in stored.columns]
