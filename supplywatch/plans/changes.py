@@ -101,7 +101,23 @@ def attribute_changes(spark: SparkSession, folder: str, as_of: str | dt.datetime
     return history.attribute_changes(package_history(spark, folder), as_of, days=7)
 
 
-def package_history_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Ids listed with conflicting records within a snapshot, per snapshot."""
+def quarantined_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids a snapshot listed with conflicting records, so the history skipped them for that snapshot."""
     _, conflicts = snapshot_records(spark, folder)
-    return conflicts
+    return conflicts.select("package_id", F.col("fetched_at").alias("snapshot_at"))
+
+
+def package_takeover_watch(spark: SparkSession, folder: str, as_of: str | dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Packages whose publisher ever changed and whose current version is not verified.
+
+    A publisher change followed by an unverified release is the pattern of an
+    account or namespace takeover; the rows carry the current version's
+    publisher and when that version opened.
+    """
+    hist = package_history(spark, folder)
+    changed = history.attribute_changes(hist, as_of).where(F.col("publisher_changed"))
+    current = hist.where(F.col("is_current") & ~F.coalesce(F.col("is_verified"), F.lit(False)))
+    return current.join(changed.select("package_id"), "package_id", "left_semi").select(
+        "package_id", "name", "version", "publisher_id", "publisher_name", "is_verified",
+        F.col("valid_from").alias("current_since"),
+    )

@@ -17,30 +17,37 @@ EXPECTED_PACKAGE_COLUMNS = ("package_id", "name", "description", "version", "pub
 
 
 def not_null_check(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL share of chosen packages-table columns, threshold 0."""
     return quality.not_null(packages_table(spark, folder), NOT_NULL_COLUMNS, threshold=0.0)
 
 
 def unique_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Package ids of the packages table are unique (NULL counts as a value)."""
     return quality.unique(packages_table(spark, folder), ["package_id"])
 
 
 def row_count_check(spark: SparkSession, folder: str) -> DataFrame:
+    """The packages table holds at least one row."""
     return quality.row_count_range(packages_table(spark, folder), min_rows=1, max_rows=None)
 
 
 def values_in_set_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Every issue state is open or closed (NULL is invalid)."""
     return quality.values_in_set(issues_table(spark, folder), "state", ["open", "closed"])
 
 
 def freshness_check(spark: SparkSession, folder: str, as_of: str | dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The newest saved response is at most 24 hours old."""
     return quality.freshness(raw(spark, folder, "api_responses"), "fetched_at", as_of, max_age_hours=24)
 
 
 def schema_check(spark: SparkSession, folder: str) -> DataFrame:
+    """The packages table has the expected column names (case-sensitive, extras allowed)."""
     return quality.schema_matches(spark, packages_table(spark, folder), EXPECTED_PACKAGE_COLUMNS, allow_extra=True)
 
 
 def values_in_range_check(spark: SparkSession, folder: str) -> DataFrame:
+    """CVSS scores lie in [0, 10]."""
     return quality.values_in_range(cve_table(spark, folder), "cvss_score", 0.0, 10.0)
 
 

@@ -178,3 +178,30 @@ def test_history_counts(spark, sf001):
     stats = changes.history_stats(spark, sf001).first()
     assert stats.total_records == stats.current_records + stats.closed_records
     assert stats.unique_packages == stats.current_records
+
+
+def test_quarantined_records_are_ids_with_conflicting_records(spark, odd):
+    parsed = feeds.parse_packages(read_table(spark, odd, "package_raw")).collect()
+    seen = defaultdict(set)
+    for r in parsed:
+        if r.package_id is not None:
+            seen[(r.package_id, r.fetched_at)].add(tuple(tuple(r[f]) if isinstance(r[f], list) else r[f] for f in FIELDS))
+    expected = {key for key, recs in seen.items() if len(recs) > 1}
+    got = {(r.package_id, r.snapshot_at) for r in changes.quarantined_records(spark, odd).collect()}
+    assert got == expected
+
+
+def test_takeover_watch_lists_unverified_current_versions_after_a_publisher_change(spark, odd):
+    parsed = feeds.parse_packages(read_table(spark, odd, "package_raw"))
+    versions = defaultdict(list)
+    for v in brute_force_replay([r.asDict() for r in parsed.collect()]):
+        versions[v[0]].append(v)
+    expected = set()
+    for pid, vs in versions.items():
+        vs.sort(key=lambda v: v[9])
+        publishers_changed = any(a[4] != b[4] for a, b in zip(vs, vs[1:]))
+        current = vs[-1]
+        if publishers_changed and not current[6]:
+            expected.add(pid)
+    got = {r.package_id for r in changes.package_takeover_watch(spark, odd).collect()}
+    assert got == expected
