@@ -4,8 +4,8 @@ WITH pages AS (
 ),
 doc AS (
     SELECT fetched_at,
-           json_transform(raw_data,
-               '{"startIndex":"INTEGER","vulnerabilities":[{"cve":{"id":"VARCHAR","published":"VARCHAR","lastModified":"VARCHAR","vulnStatus":"VARCHAR","descriptions":[{"lang":"VARCHAR","value":"VARCHAR"}],"metrics":{"cvssMetricV31":[{"cvssData":{"vectorString":"VARCHAR","baseScore":"DOUBLE","baseSeverity":"VARCHAR"}}],"cvssMetricV2":[{"cvssData":{"baseScore":"DOUBLE"}}]},"references":[{"url":"VARCHAR"}]}}]}') AS d
+           CASE WHEN json_valid(raw_data) THEN json_transform(raw_data,
+               '{"startIndex":"INTEGER","vulnerabilities":[{"cve":{"id":"VARCHAR","published":"VARCHAR","lastModified":"VARCHAR","vulnStatus":"VARCHAR","descriptions":[{"lang":"VARCHAR","value":"VARCHAR"}],"metrics":{"cvssMetricV31":[{"cvssData":{"vectorString":"VARCHAR","baseScore":"DOUBLE","baseSeverity":"VARCHAR"}}],"cvssMetricV2":[{"cvssData":{"baseScore":"DOUBLE"}}]},"references":[{"url":"VARCHAR"}]}}]}') END AS d
     FROM pages
     WHERE CASE WHEN json_valid(raw_data) THEN json_type(raw_data) = 'OBJECT' ELSE false END
 ),

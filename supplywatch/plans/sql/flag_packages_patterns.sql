@@ -4,8 +4,8 @@ WITH pages AS (
     WHERE fetched_at = (SELECT max(fetched_at) FROM package_raw)
 ),
 items AS (
-    SELECT unnest(json_transform(raw_data,
-               '[{"id":"VARCHAR","name":"VARCHAR","description":"VARCHAR","downloads":"BIGINT","created_at":"VARCHAR"}]')) AS e
+    SELECT unnest(CASE WHEN json_valid(raw_data) THEN json_transform(raw_data,
+               '[{"id":"VARCHAR","name":"VARCHAR","description":"VARCHAR","downloads":"BIGINT","created_at":"VARCHAR"}]') END) AS e
     FROM pages
     WHERE CASE WHEN json_valid(raw_data) THEN json_type(raw_data) = 'ARRAY' ELSE false END
 ),

@@ -4,8 +4,8 @@ WITH pages AS (
 ),
 items AS (
     SELECT fetched_at,
-           unnest(json_transform(raw_data,
-               '[{"id":"BIGINT","number":"INTEGER","title":"VARCHAR","state":"VARCHAR","created_at":"VARCHAR","updated_at":"VARCHAR","closed_at":"VARCHAR","body":"VARCHAR","user":{"login":"VARCHAR"},"labels":[{"name":"VARCHAR"}],"pull_request":{"url":"VARCHAR"},"comments":"INTEGER","repository_url":"VARCHAR"}]')) AS e
+           unnest(CASE WHEN json_valid(raw_data) THEN json_transform(raw_data,
+               '[{"id":"BIGINT","number":"INTEGER","title":"VARCHAR","state":"VARCHAR","created_at":"VARCHAR","updated_at":"VARCHAR","closed_at":"VARCHAR","body":"VARCHAR","user":{"login":"VARCHAR"},"labels":[{"name":"VARCHAR"}],"pull_request":{"url":"VARCHAR"},"comments":"INTEGER","repository_url":"VARCHAR"}]') END) AS e
     FROM pages
     WHERE CASE WHEN json_valid(raw_data) THEN json_type(raw_data) = 'ARRAY' ELSE false END
 ),

@@ -3,7 +3,7 @@ WITH pages AS (
     SELECT DISTINCT * FROM contributor_raw
 ),
 items AS (
-    SELECT fetched_at, unnest(json_transform(raw_data, '[{"login":"VARCHAR","contributions":"INTEGER"}]')) AS e
+    SELECT fetched_at, unnest(CASE WHEN json_valid(raw_data) THEN json_transform(raw_data, '[{"login":"VARCHAR","contributions":"INTEGER"}]') END) AS e
     FROM pages
     WHERE CASE WHEN json_valid(raw_data) THEN json_type(raw_data) = 'ARRAY' ELSE false END
 )

@@ -4,8 +4,8 @@ WITH pages AS (
 ),
 items AS (
     SELECT fetched_at,
-           unnest(json_transform(raw_data,
-               '[{"id":"VARCHAR","name":"VARCHAR","description":"VARCHAR","version":"VARCHAR","publisher":{"id":"VARCHAR","name":"VARCHAR","verified":"BOOLEAN"},"downloads":"BIGINT","stars":"INTEGER","created_at":"VARCHAR","updated_at":"VARCHAR","license":"VARCHAR","repository":"VARCHAR","keywords":["VARCHAR"],"_is_suspicious":"BOOLEAN"}]')) AS e
+           unnest(CASE WHEN json_valid(raw_data) THEN json_transform(raw_data,
+               '[{"id":"VARCHAR","name":"VARCHAR","description":"VARCHAR","version":"VARCHAR","publisher":{"id":"VARCHAR","name":"VARCHAR","verified":"BOOLEAN"},"downloads":"BIGINT","stars":"INTEGER","created_at":"VARCHAR","updated_at":"VARCHAR","license":"VARCHAR","repository":"VARCHAR","keywords":["VARCHAR"],"_is_suspicious":"BOOLEAN"}]') END) AS e
     FROM pages
     WHERE CASE WHEN json_valid(raw_data) THEN json_type(raw_data) = 'ARRAY' ELSE false END
 )

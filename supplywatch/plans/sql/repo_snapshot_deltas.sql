@@ -4,7 +4,7 @@ WITH pages AS (
 ),
 doc AS (
     SELECT fetched_at,
-           json_transform(raw_data, '{"full_name":"VARCHAR","stargazers_count":"INTEGER","forks_count":"INTEGER"}') AS o
+           CASE WHEN json_valid(raw_data) THEN json_transform(raw_data, '{"full_name":"VARCHAR","stargazers_count":"INTEGER","forks_count":"INTEGER"}') END AS o
     FROM pages
     WHERE CASE WHEN json_valid(raw_data) THEN json_type(raw_data) = 'OBJECT' ELSE false END
 ),

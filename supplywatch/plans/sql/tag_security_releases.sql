@@ -3,7 +3,7 @@ WITH pages AS (
     SELECT DISTINCT * FROM release_raw
 ),
 items AS (
-    SELECT fetched_at, unnest(json_transform(raw_data, '[{"id":"BIGINT","body":"VARCHAR"}]')) AS e
+    SELECT fetched_at, unnest(CASE WHEN json_valid(raw_data) THEN json_transform(raw_data, '[{"id":"BIGINT","body":"VARCHAR"}]') END) AS e
     FROM pages
     WHERE CASE WHEN json_valid(raw_data) THEN json_type(raw_data) = 'ARRAY' ELSE false END
 )
