@@ -161,10 +161,10 @@ def classify_changes(incoming: DataFrame, history: DataFrame | None) -> DataFram
     )
 
 
-def versions_of(history: DataFrame, package_id: str) -> DataFrame:
-    """All versions of one package in order, numbered from 1."""
+def versions_of(history: DataFrame, package_id: str, current_only: bool = False) -> DataFrame:
+    """All versions of one package in order, numbered from 1 (or only its current version)."""
     w = Window.partitionBy("package_id").orderBy("valid_from")
-    return (
+    rows = (
         history.where(F.col("package_id") == F.lit(package_id))
         .withColumn("version_number", F.row_number().over(w))
         .select(
@@ -172,6 +172,7 @@ def versions_of(history: DataFrame, package_id: str) -> DataFrame:
             "record_hash", "valid_from", "valid_to", "is_current",
         )
     )
+    return rows.where(F.col("is_current")) if current_only else rows
 
 
 def state_at(history: DataFrame, t: str | dt.datetime) -> DataFrame:
