@@ -8,14 +8,18 @@ order; a condition that evaluates to NULL raises no flag.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from supplywatch.functions.text import alternation, contains_any, matches
 from supplywatch.functions.timestamps import date_lit, days_between, ts_lit
+from supplywatch.session import materialize
 
 # Terms that suggest a package handles crypto wallets or keys.
 CRYPTO_TERMS = ("crypto", "wallet", "bitcoin", "ethereum", "seed", "mnemonic")
@@ -223,41 +227,36 @@ def review_queue(scores: DataFrame, as_of: str | dt.datetime) -> DataFrame:
     )
 
 
-def nearest_rank_percentile(df: DataFrame, column: str, q: float, accuracy: int = 10000) -> int | None:
+def nearest_rank_percentile(df: DataFrame, column: str, q: float, min_accuracy: int = 10000) -> int | None:
     """Exact nearest-rank percentile: the smallest value with at least ``q`` of values at or below it.
 
     An approximate percentile sketch first brackets the answer; only the
-    distinct values inside the bracket are then ranked exactly, so no task ever
-    holds the whole column. If the bracket misses (the sketch's error bound is
-    probabilistic in edge cases), it widens to the full range, so the answer
-    is always exact.
+    distinct values inside the bracket are then ranked exactly. With ``n``
+    values the sketch accuracy is ``max(min_accuracy, sqrt(n))``, so both the
+    sketch and the bracket hold on the order of ``sqrt(n)`` values and no
+    task ever holds the whole column. If the bracket misses (the sketch's
+    error bound is probabilistic in edge cases), it widens to the full range,
+    so the answer is always exact. The column is written once (a single
+    numeric column) and every pass reads that copy.
     """
-    values = df.where(F.col(column).isNotNull()).select(F.col(column).alias("v"))
+    values = materialize(df.where(F.col(column).isNotNull()).select(F.col(column).alias("v")), "percentile_values")
+    n = values.count()
+    if not n:
+        return None
+    accuracy = max(min_accuracy, math.isqrt(n))
     margin = 3.0 / accuracy
     stats = values.agg(
-        F.count(F.lit(1)).alias("n"),
         F.min("v").alias("lo_all"),
         F.max("v").alias("hi_all"),
         F.percentile_approx("v", [max(0.0, q - margin), min(1.0, q + margin)], accuracy).alias("br"),
     ).first()
-    n = stats["n"]
-    if not n:
-        return None
     # k = ceil(q * n) without floating-point error for decimal q such as 0.9.
-    from fractions import Fraction
-
-    k = -(-Fraction(str(q)) * n // 1)
-    k = max(1, int(k))
+    k = max(1, int(-(-Fraction(str(q)) * n // 1)))
     for lo, hi in ((stats["br"][0], stats["br"][1]), (stats["lo_all"], stats["hi_all"])):
         below = values.where(F.col("v") < lo).count()
         if below >= k:
             continue
-        bracket = (
-            values.where(F.col("v").between(lo, hi))
-            .groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-        )
-        from pyspark.sql.window import Window
-
+        bracket = values.where(F.col("v").between(lo, hi)).groupBy("v").agg(F.count(F.lit(1)).alias("c"))
         w = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         hit = (
             bracket.withColumn("cum", F.sum("c").over(w) + F.lit(below))
@@ -306,8 +305,11 @@ def typosquats(packages: DataFrame, top_n: int = 50, max_distance: int = 2) -> D
     ``max_distance``, so each popular name is expanded to the lengths it can
     match and joined on length: an equi-join against a side of at most
     ``top_n * (2 * max_distance + 1)`` rows instead of comparing all pairs.
+    The distinct names are written once and read by both steps.
     """
-    names = packages.where(F.col("name").isNotNull()).groupBy("name").agg(F.max("downloads").alias("_top"))
+    names = materialize(
+        packages.where(F.col("name").isNotNull()).groupBy("name").agg(F.max("downloads").alias("_top")), "package_names"
+    )
     popular = names.orderBy(F.col("_top").desc_nulls_last(), F.col("name").asc()).limit(top_n)
     offsets = F.array(*[F.lit(i) for i in range(-max_distance, max_distance + 1)])
     popular_by_length = popular.select(

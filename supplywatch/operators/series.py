@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from supplywatch.session import new_run_dir
+from supplywatch.session import materialize
 
 
 def snapshot_deltas(
@@ -81,10 +81,7 @@ def download_anomalies(
         .where(F.col("_prev_time").isNull() | (F.col("_prev_time") != F.col(time)))
         .drop("_prev_time")
     )
-    spark = df.sparkSession
-    path = f"{work_dir or new_run_dir(spark, 'anomalies')}/windowed_readings"
-    windowed.write.mode("overwrite").parquet(path)
-    windowed = spark.read.parquet(path)
+    windowed = materialize(windowed, "windowed_readings", work_dir)
     carry = Window.partitionBy(key).orderBy(F.col(date).asc(), F.col("_chunk").asc())
     chunks = (
         windowed.where(F.col("_last"))

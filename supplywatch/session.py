@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -50,3 +50,15 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df: DataFrame, label: str, work_dir: str | None = None) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the checkpoint root and read it back.
+
+    For intermediates that later steps read several times: the plan behind
+    them runs once, and the lineage is cut at a copy on shared storage.
+    """
+    spark = df.sparkSession
+    path = f"{work_dir or new_run_dir(spark, label)}/{label}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

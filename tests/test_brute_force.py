@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 import statistics
 from collections import defaultdict
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 
 from supplywatch.operators import packages, series
 from supplywatch.plans import daily, registry, vulns
@@ -168,3 +170,14 @@ def test_backfill_equals_each_day_computed_from_truncated_tables(spark, sf0001,
             pq.write_table(table.filter(pc.less_equal(table.column("fetched_at"), t)), folder / f"{name}.parquet")
         direct = tuple(daily.daily_security_summary(spark, str(folder), as_of=t).first())
         assert backfill[t.date()] == direct
+
+
+@pytest.mark.parametrize("q", [0.01, 0.5, 0.9, 1.0])
+def test_nearest_rank_percentile_on_skewed_values(spark, q):
+    rng = random.Random(11)
+    # one value repeated a third of the time, the rest spread out, plus NULLs
+    values = [7] * 300 + [rng.randrange(0, 10_000) for _ in range(600)] + [None] * 20
+    df = spark.createDataFrame([(v,) for v in values], "downloads bigint")
+    present = sorted(v for v in values if v is not None)
+    expected = present[max(1, math.ceil(q * len(present))) - 1]
+    assert packages.nearest_rank_percentile(df, "downloads", q) == expected
