@@ -11,8 +11,8 @@ from supplywatch.operators import feeds, history, metrics
 from supplywatch.operators.packages import record_hash
 from supplywatch.plans.inputs import DEFAULT_AS_OF, newest_packages, package_history, raw, snapshot_records
 from supplywatch.session import new_run_dir
-from supplywatch.sources.raw import micros_lit, newest_fetch_micros
-from supplywatch.sources.sinks import read_current, replace_table
+from supplywatch.sources.raw import fetch_micros, micros_lit, newest_fetch_micros
+from supplywatch.sources.sinks import path_exists, read_current, replace_table
 
 # The most downloaded package, whose versions the example history query lists.
 EXAMPLE_PACKAGE = "342ce22b4ed990ad"
@@ -28,17 +28,48 @@ class SnapshotRefused(ValueError):
 
 
 def apply_newest_snapshot(spark: SparkSession, folder: str, previous: DataFrame | None, table_dir: str) -> DataFrame:
-    """Apply the newest registry snapshot to ``previous`` and store the new history.
+    """Apply the newest registry snapshot to ``previous`` and store the new history."""
+    log = raw(spark, folder, "package_raw")
+    t = newest_fetch_micros(log)
+    if t is None:
+        return previous
+    return _apply_snapshot_at(spark, log, previous, t, table_dir)
+
+
+def apply_pending_snapshots(spark: SparkSession, folder: str, previous: DataFrame | None, table_dir: str) -> DataFrame:
+    """Apply, in fetch order, every registry snapshot not yet applied to the stored history.
+
+    Applied snapshot times are kept in ``<table_dir>/package_history_applied``;
+    a daily run normally finds one pending snapshot, a run after missed days
+    finds several. Each application is written before the next one starts,
+    so the plan never stacks one join per snapshot.
+    """
+    log = raw(spark, folder, "package_raw")
+    applied_path = f"{table_dir}/package_history_applied"
+    applied = set()
+    if path_exists(spark, applied_path):
+        applied = {r["t"] for r in spark.read.parquet(applied_path).select("t").distinct().collect()}
+    elif previous is not None:
+        newest = previous.agg(F.unix_micros(F.max("valid_from")).alias("m")).first()["m"]
+        applied = {t for t in fetch_micros(log) if newest is not None and t <= newest}
+    latest_applied = max(applied) if applied else None
+    history_now = previous
+    for t in fetch_micros(log):
+        if t in applied or (latest_applied is not None and t < latest_applied):
+            continue
+        history_now = _apply_snapshot_at(spark, log, history_now, t, table_dir)
+        latest_applied = t
+    return history_now
+
+
+def _apply_snapshot_at(spark: SparkSession, log: DataFrame, previous: DataFrame | None, t: int, table_dir: str) -> DataFrame:
+    """Apply the snapshot fetched at ``t`` (microseconds) and store the new history.
 
     Ids whose records conflict within the snapshot are left out and written
     to ``<table_dir>/package_history_quarantine`` with the snapshot time. A
     snapshot older than the newest version in ``previous`` is refused and
     nothing is written. Applying the same snapshot again changes nothing.
     """
-    log = raw(spark, folder, "package_raw")
-    t = newest_fetch_micros(log)
-    if t is None:
-        return previous
     if previous is not None:
         newest_version = previous.agg(F.unix_micros(F.max("valid_from")).alias("m")).first()["m"]
         if newest_version is not None and t < newest_version:
@@ -48,8 +79,17 @@ def apply_newest_snapshot(spark: SparkSession, folder: str, previous: DataFrame
     conflicts.withColumnRenamed("fetched_at", "snapshot_at").write.mode("overwrite").parquet(
         f"{table_dir}/package_history_quarantine/snapshot_micros={t}"
     )
-    updated = history.apply_snapshot(previous, records, micros_lit(t))
-    return replace_table(updated, f"{table_dir}/package_history")
+    stored = replace_table(history.apply_snapshot(previous, records, micros_lit(t)), f"{table_dir}/package_history")
+    record_applied(spark, table_dir, [t])
+    return stored
+
+
+def record_applied(spark: SparkSession, table_dir: str, times: list[int]) -> None:
+    """Note snapshot times (microseconds) as applied to the history stored under ``table_dir``."""
+    for t in times:
+        spark.createDataFrame([(t,)], "t long").write.mode("overwrite").parquet(
+            f"{table_dir}/package_history_applied/snapshot_micros={t}"
+        )
 
 
 def update_package_history(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql.window import Window
 from supplywatch.functions.timestamps import as_utc
 from supplywatch.operators import activity, cves, feeds, metrics, packages, quality, reports
 from supplywatch.plans import checks as check_jobs
-from supplywatch.plans.changes import apply_newest_snapshot
+from supplywatch.plans.changes import apply_pending_snapshots, record_applied
 from supplywatch.plans.inputs import (
     DEFAULT_AS_OF,
     MONITORED_REPO,
@@ -34,6 +34,7 @@ from supplywatch.plans.inputs import (
 )
 from supplywatch.plans.registry import package_risk_scores, refresh_packages
 from supplywatch.session import new_run_dir
+from supplywatch.sources.raw import fetch_micros
 from supplywatch.sources.sinks import read_current, replace_table, upsert
 
 SUMMARY_KEY = ["summary_date"]
@@ -149,7 +150,9 @@ def daily_refresh(
     previous = read_current(spark, f"{wh}/package_history")
     if previous is None:
         previous = replace_table(package_history(spark, folder, before_newest=True), f"{wh}/package_history")
-    hist = apply_newest_snapshot(spark, folder, previous, wh)
+        times = fetch_micros(raw(spark, folder, "package_raw"))
+        record_applied(spark, wh, times[:-1])
+    hist = apply_pending_snapshots(spark, folder, previous, wh)
 
     scores = replace_table(packages.package_risk_scores(pk, hist, as_of), f"{wh}/package_risk_scores")
     replace_table(packages.review_queue(scores, as_of), f"{wh}/suspicious_packages")

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 from supplywatch.operators.history import HISTORY_COLUMNS
 from supplywatch.plans import daily
+from supplywatch.plans.changes import apply_pending_snapshots
 from supplywatch.plans.inputs import package_history
 from supplywatch.sources.sinks import read_current, replace_table
 from tests.compare import spark_rows
@@ -45,3 +46,12 @@ def test_refresh_summary_uses_the_linear_score(spark, sf0001, tmp_path):
     c, h, s, i = row.critical_cves, row.high_cves, row.suspicious_packages, row.open_security_issues
     expected = max(Decimal(0), Decimal(100) - 3 * c - Decimal("1.5") * h - Decimal("0.3") * s - i)
     assert row.security_score == int(expected)
+
+
+def test_missed_days_are_applied_in_order(spark, sf0001, tmp_path):
+    wh = str(tmp_path / "wh")
+    # no history yet: every snapshot is pending and applied one after another
+    applied = apply_pending_snapshots(spark, sf0001, None, wh).select(*HISTORY_COLUMNS)
+    assert spark_rows(applied)[1] == spark_rows(package_history(spark, sf0001))[1]
+    again = apply_pending_snapshots(spark, sf0001, read_current(spark, f"{wh}/package_history"), wh)
+    assert spark_rows(again.select(*HISTORY_COLUMNS))[1] == spark_rows(applied)[1]
