@@ -34,7 +34,7 @@ from supplywatch.plans.inputs import (
 )
 from supplywatch.plans.registry import package_risk_scores, refresh_packages
 from supplywatch.session import new_run_dir
-from supplywatch.sources.raw import fetch_micros
+from supplywatch.sources.raw import fetch_micros, micros_lit
 from supplywatch.sources.sinks import read_current, replace_table, upsert
 
 SUMMARY_KEY = ["summary_date"]
@@ -189,16 +189,19 @@ def backfill_daily_summaries(
     """Rebuild the daily summary for every registry snapshot, each from the data known at that time.
 
     One pass for all snapshot times ``T`` at once instead of one job per
-    ``T``: every CVE appearance (and every issue state) is valid from its
-    fetch until the same id's next fetch, so it joins the snapshot times that
-    fall in that interval; the packages of ``T`` are the snapshot fetched at
-    ``T``. Each part is then one aggregate grouped by ``T``. The snapshot
-    times are one row per registry snapshot, a small table that is broadcast.
-    Rows are upserted by date, so rerunning leaves the same table.
+    ``T``: every CVE appearance, issue state and repository snapshot is valid
+    from its fetch until the same key's next fetch, so each row generates the
+    snapshot times inside that interval (a filter over the list of snapshot
+    times, one entry per registry snapshot) — no join is needed; the packages
+    of ``T`` are the snapshot fetched at ``T``. Each part is then one
+    aggregate grouped by ``T``. Rows are upserted by date, so rerunning leaves
+    the same table.
     """
     wh = warehouse or new_run_dir(spark, "backfill")
     package_log = raw(spark, folder, "package_raw")
-    times = F.broadcast(package_log.select(F.col("fetched_at").alias("T")).distinct())
+    snapshot_times = fetch_micros(package_log)
+    times = spark.createDataFrame([(t,) for t in snapshot_times], "m long").select(F.timestamp_micros("m").alias("T"))
+    time_list = F.array(*[micros_lit(t) for t in snapshot_times]) if snapshot_times else F.array().cast("array<timestamp>")
 
     parsed = feeds.parse_packages(package_log)
     flagged = packages.flag_packages(parsed, F.col("fetched_at"), packages.STANDARD)
@@ -213,7 +216,7 @@ def backfill_daily_summaries(
     fetches = cve_fetches(spark, folder)
     newest_in_fetch = Window.partitionBy("cve_id", "fetched_at").orderBy(F.col("entry_index").desc())
     per_fetch = fetches.withColumn("_r", F.row_number().over(newest_in_fetch)).where(F.col("_r") == 1)
-    cve_valid = _valid_until_next_fetch(per_fetch, "cve_id").join(times, _covers())
+    cve_valid = _covered_times(_valid_until_next_fetch(per_fetch, "cve_id", "fetched_at"), time_list)
     rated = cves.tag_cves(cves.rate_cves(cve_valid), F.col("T"))
     cve_part = rated.groupBy("T").agg(
         F.count(F.lit(1)).alias("total_cves"),
@@ -226,7 +229,7 @@ def backfill_daily_summaries(
     appearances = feeds.issue_appearances(raw(spark, folder, "issue_raw")).where(F.col("issue_id").isNotNull())
     newest_state = Window.partitionBy("issue_id", "fetched_at").orderBy(F.col("updated_at").desc_nulls_last())
     states = appearances.withColumn("_r", F.row_number().over(newest_state)).where(F.col("_r") == 1)
-    issue_valid = _valid_until_next_fetch(states, "issue_id").join(times, _covers())
+    issue_valid = _covered_times(_valid_until_next_fetch(states, "issue_id", "fetched_at"), time_list)
     monitored = activity.tag_security_issues(issue_valid.where(F.col("repo_name") == F.lit(repo_name)))
     open_ = F.col("state") == F.lit("open")
     sec = F.col("is_security_related") == F.lit(True)
@@ -238,11 +241,10 @@ def backfill_daily_summaries(
     )
 
     repo = feeds.parse_repo_snapshots(raw(spark, folder, "repo_raw")).where(F.col("repo_name") == F.lit(repo_name))
-    newest_repo = Window.partitionBy("T").orderBy(F.col("snapshot_at").desc_nulls_last(), F.col("stars").desc_nulls_last())
+    # among snapshots taken at the same time the one with the most stars counts, so it is ordered last
+    repo_valid = _valid_until_next_fetch(repo, "repo_name", "snapshot_at", tie="stars")
     repo_part = (
-        repo.join(times, F.col("snapshot_at") <= F.col("T"))
-        .withColumn("_r", F.row_number().over(newest_repo))
-        .where(F.col("_r") == 1)
+        _covered_times(repo_valid.withColumnRenamed("snapshot_at", "fetched_at"), time_list)
         .select(
             "T",
             F.col("stars").cast("int").alias("repo_stars"),
@@ -280,14 +282,20 @@ def backfill_daily_summaries(
     return _store_summary(spark, latest_per_day, wh)
 
 
-def _valid_until_next_fetch(rows: DataFrame, key: str) -> DataFrame:
-    """Each row with ``_until``: the key's next fetch time (NULL for its newest fetch)."""
-    w = Window.partitionBy(key).orderBy("fetched_at")
-    return rows.withColumn("_until", F.lead("fetched_at").over(w))
+def _valid_until_next_fetch(rows: DataFrame, key: str, time: str, tie: str | None = None) -> DataFrame:
+    """Each row with ``_until``: the key's next row's time (NULL for its newest row)."""
+    order = [F.col(time).asc()] + ([F.col(tie).asc_nulls_first()] if tie else [])
+    w = Window.partitionBy(key).orderBy(*order)
+    return rows.withColumn("_until", F.lead(time).over(w))
 
 
-def _covers() -> Column:
-    return (F.col("fetched_at") <= F.col("T")) & (F.col("_until").isNull() | (F.col("T") < F.col("_until")))
+def _covered_times(rows: DataFrame, time_list: Column) -> DataFrame:
+    """One row per snapshot time ``T`` with ``fetched_at <= T < _until`` (open-ended when NULL)."""
+    covered = F.filter(
+        time_list,
+        lambda t: (t >= F.col("fetched_at")) & (F.col("_until").isNull() | (t < F.col("_until"))),
+    )
+    return rows.select("*", F.explode(covered).alias("T"))
 
 
 def _by_day() -> Window:
