@@ -205,26 +205,28 @@ FORMULAS = {"CAPPED": capped_score, "LINEAR": linear_score}
 def health_scores(issues: DataFrame, cve_counts: DataFrame, suspicious: DataFrame, formula: str = "CAPPED") -> DataFrame:
     """Per repository: the global CVE and package counts with its own open security issues, scored.
 
-    ``cve_counts`` and ``suspicious`` are one-row aggregates, so attaching
-    them to every repository is a broadcast of one row.
+    ``cve_counts`` and ``suspicious`` are one-row aggregates; their three
+    numbers are read once and attached to every repository as literals, so
+    the plan has no join at all.
     """
     score = FORMULAS[formula]
+    cves = cve_counts.first()
+    sus = suspicious.first()
     per_repo = (
         issues.where(F.col("repo_name").isNotNull())
         .groupBy("repo_name")
         .agg(F.count_if((F.col("state") == F.lit("open")) & _is_true("is_security_related")).alias("open_security_issues"))
     )
-    one_row = cve_counts.join(suspicious, how="inner", on=F.lit(True))
-    out = per_repo.join(F.broadcast(one_row), how="inner", on=F.lit(True))
-    return out.select(
+    out = per_repo.select(
         "repo_name",
-        "critical_cves",
-        "high_cves",
-        "suspicious_packages",
+        F.lit(cves["critical_cves"]).cast("bigint").alias("critical_cves"),
+        F.lit(cves["high_cves"]).cast("bigint").alias("high_cves"),
+        F.lit(sus["suspicious_packages"]).cast("bigint").alias("suspicious_packages"),
         "open_security_issues",
-        score(F.col("critical_cves"), F.col("high_cves"), F.col("suspicious_packages"), F.col("open_security_issues")).alias(
-            "security_score"
-        ),
+    )
+    return out.withColumn(
+        "security_score",
+        score(F.col("critical_cves"), F.col("high_cves"), F.col("suspicious_packages"), F.col("open_security_issues")),
     )
 
 
@@ -262,17 +264,21 @@ def daily_summary(
     """The day's single summary row: repository, issue, package and CVE counts with the health score.
 
     Each part is a one-row aggregate (the repository part has at most one
-    row and is left-joined), so the combination joins single rows only.
+    row). The parts are stacked with a union, each filling only its own
+    columns, and collapsed by one more aggregate into the single row, so the
+    plan joins nothing.
     """
     issue_part = issues.where(F.col("repo_name") == F.lit(repo_name)).agg(*_issue_counts())
-    parts = (
-        package_stats(packages, as_of)
-        .join(cve_stats(cves), how="inner", on=F.lit(True))
-        .join(issue_part, how="inner", on=F.lit(True))
-        .join(F.broadcast(newest_repo_row(repo_metrics, repo_name)), how="left", on=F.lit(True))
-    )
+    parts = [
+        package_stats(packages, as_of),
+        cve_stats(cves),
+        issue_part,
+        newest_repo_row(repo_metrics, repo_name),
+    ]
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    collapsed = stacked.agg(*[F.max(c).alias(c) for c in stacked.columns])
     score = FORMULAS[formula](F.col("critical_cves"), F.col("high_cves"), F.col("suspicious_packages"), F.col("open_security_issues"))
-    return parts.select(
+    return collapsed.select(
         date_lit(as_of).alias("summary_date"),
         "repo_stars", "repo_forks", "repo_open_issues",
         "total_issues", "open_issues", "security_issues", "open_security_issues",

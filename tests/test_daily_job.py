@@ -7,7 +7,7 @@ from decimal import Decimal
 from supplywatch.operators.history import HISTORY_COLUMNS
 from supplywatch.plans import daily
 from supplywatch.plans.changes import apply_pending_snapshots
-from supplywatch.plans.inputs import package_history
+from supplywatch.plans.inputs import cve_table, issues_table, package_history, packages_table
 from supplywatch.sources.sinks import read_current, replace_table
 from tests.compare import spark_rows
 
@@ -55,3 +55,23 @@ def test_missed_days_are_applied_in_order(spark, sf0001, tmp_path):
     assert spark_rows(applied)[1] == spark_rows(package_history(spark, sf0001))[1]
     again = apply_pending_snapshots(spark, sf0001, read_current(spark, f"{wh}/package_history"), wh)
     assert spark_rows(again.select(*HISTORY_COLUMNS))[1] == spark_rows(applied)[1]
+
+
+def test_health_scores_follow_the_formulas(spark, sf0001):
+    cves = cve_table(spark, sf0001).collect()
+    c = sum(1 for r in cves if r.severity == "CRITICAL")
+    h = sum(1 for r in cves if r.severity == "HIGH")
+    s = sum(1 for r in packages_table(spark, sf0001).collect() if r.is_suspicious)
+    open_sec = {}
+    for r in issues_table(spark, sf0001).collect():
+        if r.repo_name is not None:
+            open_sec.setdefault(r.repo_name, 0)
+            open_sec[r.repo_name] += int(r.state == "open" and r.is_security_related is True)
+    got = {r.repo_name: r for r in daily.health_score_capped(spark, sf0001).collect()}
+    assert set(got) == set(open_sec)
+    for repo, i in open_sec.items():
+        penalty = min(Decimal(20), 2 * Decimal(c)) + min(Decimal(15), Decimal("0.5") * h) + min(Decimal(10), Decimal(s))
+        penalty += min(Decimal(5), Decimal("0.5") * i)
+        assert (got[repo].critical_cves, got[repo].high_cves, got[repo].suspicious_packages) == (c, h, s)
+        assert got[repo].open_security_issues == i
+        assert got[repo].security_score == int(Decimal(100) - penalty)
