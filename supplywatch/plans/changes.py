@@ -36,25 +36,29 @@ def apply_newest_snapshot(spark: SparkSession, folder: str, previous: DataFrame
     return _apply_snapshot_at(spark, log, previous, t, table_dir)
 
 
-def apply_pending_snapshots(spark: SparkSession, folder: str, previous: DataFrame | None, table_dir: str) -> DataFrame:
+def apply_pending_snapshots(
+    spark: SparkSession, folder: str, previous: DataFrame | None, table_dir: str, times: list[int] | None = None
+) -> DataFrame:
     """Apply, in fetch order, every registry snapshot not yet applied to the stored history.
 
     Applied snapshot times are kept in ``<table_dir>/package_history_applied``;
     a daily run normally finds one pending snapshot, a run after missed days
     finds several. Each application is written before the next one starts,
-    so the plan never stacks one join per snapshot.
+    so the plan never stacks one join per snapshot. ``times`` are the log's
+    snapshot times when the caller already has them.
     """
     log = raw(spark, folder, "package_raw")
+    times = fetch_micros(log) if times is None else times
     applied_path = f"{table_dir}/package_history_applied"
     applied = set()
     if path_exists(spark, applied_path):
         applied = {r["t"] for r in spark.read.parquet(applied_path).select("t").distinct().collect()}
     elif previous is not None:
         newest = previous.agg(F.unix_micros(F.max("valid_from")).alias("m")).first()["m"]
-        applied = {t for t in fetch_micros(log) if newest is not None and t <= newest}
+        applied = {t for t in times if newest is not None and t <= newest}
     latest_applied = max(applied) if applied else None
     history_now = previous
-    for t in fetch_micros(log):
+    for t in times:
         if t in applied or (latest_applied is not None and t < latest_applied):
             continue
         history_now = _apply_snapshot_at(spark, log, history_now, t, table_dir)
@@ -85,11 +89,17 @@ def _apply_snapshot_at(spark: SparkSession, log: DataFrame, previous: DataFrame
 
 
 def record_applied(spark: SparkSession, table_dir: str, times: list[int]) -> None:
-    """Note snapshot times (microseconds) as applied to the history stored under ``table_dir``."""
-    for t in times:
-        spark.createDataFrame([(t,)], "t long").write.mode("overwrite").parquet(
-            f"{table_dir}/package_history_applied/snapshot_micros={t}"
-        )
+    """Note snapshot times (microseconds) as applied to the history stored under ``table_dir``.
+
+    One write; each time is its own partition, overwritten if it is already
+    there, so recording twice changes nothing.
+    """
+    if not times:
+        return
+    rows = spark.createDataFrame([(t, t) for t in times], "t long, snapshot_micros long")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_micros").parquet(
+        f"{table_dir}/package_history_applied"
+    )
 
 
 def update_package_history(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:

@@ -147,12 +147,12 @@ def daily_refresh(
     replace_table(releases_table(spark, folder, as_of), f"{wh}/releases")
     replace_table(feeds.parse_contributors(raw(spark, folder, "contributor_raw")), f"{wh}/contributors")
 
+    times = fetch_micros(raw(spark, folder, "package_raw"))
     previous = read_current(spark, f"{wh}/package_history")
     if previous is None:
         previous = replace_table(package_history(spark, folder, before_newest=True), f"{wh}/package_history")
-        times = fetch_micros(raw(spark, folder, "package_raw"))
         record_applied(spark, wh, times[:-1])
-    hist = apply_pending_snapshots(spark, folder, previous, wh)
+    hist = apply_pending_snapshots(spark, folder, previous, wh, times)
 
     scores = replace_table(packages.package_risk_scores(pk, hist, as_of), f"{wh}/package_risk_scores")
     replace_table(packages.review_queue(scores, as_of), f"{wh}/suspicious_packages")

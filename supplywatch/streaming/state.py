@@ -39,7 +39,8 @@ def rewrite_buckets(merged: DataFrame, path: str, staging_root: str) -> None:
     """
     spark = merged.sparkSession
     staging = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+    # one task per bucket, so each bucket is one file rather than one per task
+    merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
     staged = spark.read.parquet(staging)
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
     _remove_own_folder(spark, staging)
