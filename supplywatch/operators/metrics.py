@@ -129,6 +129,34 @@ def package_profile(packages: DataFrame) -> DataFrame:
     )
 
 
+def issue_label_trends(issues: DataFrame) -> DataFrame:
+    """Per repository and week of creation (Monday start): issues and security-labelled issues."""
+    week = F.date_trunc("week", F.col("created_at")).cast("date")
+    return (
+        issues.where(F.col("created_at").isNotNull())
+        .groupBy("repo_name", week.alias("week_start"))
+        .agg(
+            F.count(F.lit(1)).alias("issues"),
+            F.count_if(_is_true("is_security_related")).alias("security_issues"),
+        )
+    )
+
+
+def fix_latency_by_severity(timeline: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per severity: CVEs, patched CVEs, mean and approximate median days to patch.
+
+    The median is ``percentile_approx`` (a mergeable sketch per group), so a
+    severity holding most CVEs never gathers its values in one place.
+    """
+    patched = F.col("status") == F.lit("PATCHED")
+    return timeline.groupBy("severity").agg(
+        F.count(F.lit(1)).alias("cves"),
+        F.count_if(patched).alias("patched_cves"),
+        F.avg("days_to_patch").alias("mean_days_to_patch"),
+        F.percentile_approx("days_to_patch", 0.5, accuracy).alias("median_days_to_patch"),
+    )
+
+
 def change_counts(changes: DataFrame) -> DataFrame:
     """Rows per change type."""
     return changes.groupBy("change_type").agg(F.count(F.lit(1)).alias("count"))

@@ -95,3 +95,8 @@ def top_contributors(spark: SparkSession, folder: str) -> DataFrame:
 def latest_release(spark: SparkSession, folder: str) -> DataFrame:
     """Release count and the newest tag."""
     return reports.latest_release(releases_table(spark, folder))
+
+
+def issue_label_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly issue and security-issue counts per repository."""
+    return metrics.issue_label_trends(issues_table(spark, folder))

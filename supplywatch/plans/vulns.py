@@ -72,3 +72,8 @@ def vulnerability_timeline(spark: SparkSession, folder: str, as_of: str | dt.dat
     return cves.vulnerability_timeline(
         cve_table(spark, folder, as_of), raw(spark, folder, "cve_fixes"), raw(spark, folder, "installs"), as_of
     )
+
+
+def fix_latency_by_severity(spark: SparkSession, folder: str, as_of: str | dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """How many CVEs of each severity have a fix release, and how many days the fixes took."""
+    return metrics.fix_latency_by_severity(vulnerability_timeline(spark, folder, as_of))

@@ -13,8 +13,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from supplywatch.operators import packages, series
-from supplywatch.plans import daily, registry, vulns
-from supplywatch.plans.inputs import cve_table, packages_table
+from supplywatch.plans import codehost, daily, registry, vulns
+from supplywatch.plans.inputs import cve_table, issues_table, packages_table
 from supplywatch.sources.raw import read_table
 
 
@@ -181,3 +181,29 @@ def test_nearest_rank_percentile_on_skewed_values(spark, q):
     present = sorted(v for v in values if v is not None)
     expected = present[max(1, math.ceil(q * len(present))) - 1]
     assert packages.nearest_rank_percentile(df, "downloads", q) == expected
+
+
+def test_issue_label_trends_count_by_week(spark, sf0001):
+    expected = defaultdict(lambda: [0, 0])
+    for r in issues_table(spark, sf0001).collect():
+        if r.created_at is None:
+            continue
+        day = r.created_at.date()
+        week = day - dt.timedelta(days=day.weekday())
+        expected[(r.repo_name, week)][0] += 1
+        expected[(r.repo_name, week)][1] += int(r.is_security_related is True)
+    got = {(r.repo_name, r.week_start): [r.issues, r.security_issues] for r in codehost.issue_label_trends(spark, sf0001).collect()}
+    assert got == dict(expected)
+
+
+def test_fix_latency_counts(spark, sf001):
+    timeline = vulns.vulnerability_timeline(spark, sf001).collect()
+    got = {r.severity: r for r in vulns.fix_latency_by_severity(spark, sf001).collect()}
+    for sev in {r.severity for r in timeline}:
+        rows = [r for r in timeline if r.severity == sev]
+        days = [r.days_to_patch for r in rows if r.days_to_patch is not None]
+        assert got[sev].cves == len(rows)
+        assert got[sev].patched_cves == sum(1 for r in rows if r.status == "PATCHED")
+        if days:
+            assert math.isclose(got[sev].mean_days_to_patch, statistics.fmean(days))
+            assert got[sev].median_days_to_patch in days
