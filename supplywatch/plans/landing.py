@@ -37,14 +37,16 @@ def wrap_responses(spark: SparkSession, folder: str) -> DataFrame:
 def land(batch: DataFrame, table_path: str) -> None:
     """Append landed rows to a raw table partitioned by ingestion day, skipping rows already there.
 
-    The check against stored rows joins on the ingestion day (the partition
-    column) plus a compact row identity, so Spark only reads the partitions
-    the batch touches. New columns in the batch are accepted.
+    The check against stored rows reads only the partitions of the days the
+    batch holds (the day list is short: one value per ingestion day) and
+    joins on the day plus a compact row identity. New columns in the batch
+    are accepted.
     """
     spark = batch.sparkSession
     keyed = batch.distinct().withColumn("_row", page_identity(batch))
     if sinks.path_exists(spark, table_path):
-        stored = sinks.read_partitioned(spark, table_path)
+        days = [r["ingestion_date"] for r in keyed.select("ingestion_date").distinct().collect()]
+        stored = sinks.read_partitioned(spark, table_path).where(F.col("ingestion_date").isin(days))
         missing = [c for c in batch.columns if c not in stored.columns]
         for c in missing:
             stored = stored.withColumn(c, F.lit(None).cast(batch.schema[c].dataType))
