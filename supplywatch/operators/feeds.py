@@ -117,7 +117,21 @@ def package_elements(raw: DataFrame) -> DataFrame:
 
 
 def parse_cve_fetches(raw: DataFrame) -> DataFrame:
-    """CVE feed pages → one row per vulnerability per fetch.
+    """CVE feed pages → one row per vulnerability per fetch (pages landed twice count once)."""
+    return _distinct_elements(_cve_elements(raw))
+
+
+def cve_appearances(raw: DataFrame) -> DataFrame:
+    """Every vulnerability of every CVE page as stored, copies included.
+
+    For steps that keep one row per CVE anyway, where copies of a page can
+    never change the result, this skips the de-duplication shuffle.
+    """
+    return _cve_elements(raw).drop("_page", "_pos")
+
+
+def _cve_elements(raw: DataFrame) -> DataFrame:
+    """Decoded vulnerabilities with page identity and position.
 
     Keeps the first English description, the first v3.1 and v2 metric and the
     reference URLs. Pages without a ``vulnerabilities`` array give nothing.
@@ -149,7 +163,7 @@ def parse_cve_fetches(raw: DataFrame) -> DataFrame:
         v2["baseScore"].alias("v2_score"),
         F.transform(cve["references"], lambda r: r["url"]).alias("reference_urls"),
     )
-    return _distinct_elements(rows)
+    return rows
 
 
 def parse_repo_snapshots(raw: DataFrame) -> DataFrame:

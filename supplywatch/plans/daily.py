@@ -23,7 +23,7 @@ from supplywatch.plans.inputs import (
     DEFAULT_AS_OF,
     MONITORED_REPO,
     PACKAGE_TABLE_COLUMNS,
-    cve_fetches,
+    cve_rows,
     cve_table,
     issues_table,
     package_history,
@@ -101,7 +101,7 @@ def health_score_capped(spark: SparkSession, folder: str) -> DataFrame:
 
 def health_score_linear(spark: SparkSession, folder: str) -> DataFrame:
     """The LINEAR refresh-path health score for every repository with issues."""
-    cve_counts = metrics.cve_stats(cves.distinct_cves_refresh(cve_fetches(spark, folder))).select(
+    cve_counts = metrics.cve_stats(cves.distinct_cves_refresh(cve_rows(spark, folder))).select(
         "critical_cves", "high_cves"
     )
     suspicious = refresh_packages(spark, folder).agg(
@@ -174,7 +174,7 @@ def scheduled_refresh(
     """
     wh = warehouse or new_run_dir(spark, "refresh")
     pk = replace_table(refresh_packages(spark, folder, as_of), f"{wh}/packages_refresh")
-    cv = replace_table(cves.distinct_cves_refresh(cve_fetches(spark, folder)), f"{wh}/cve_details_refresh")
+    cv = replace_table(cves.distinct_cves_refresh(cve_rows(spark, folder)), f"{wh}/cve_details_refresh")
     rm = replace_table(feeds.extract_repo_metrics(raw(spark, folder, "repo_raw")), f"{wh}/repo_metrics_refresh")
     scores = replace_table(packages.package_risk_scores(pk, None, as_of), f"{wh}/package_risk_scores")
     replace_table(packages.review_queue(scores, as_of), f"{wh}/suspicious_packages")
@@ -213,7 +213,7 @@ def backfill_daily_summaries(
         F.avg("risk_score").alias("avg_risk_score"),
     )
 
-    fetches = cve_fetches(spark, folder)
+    fetches = cve_rows(spark, folder)
     newest_in_fetch = Window.partitionBy("cve_id", "fetched_at").orderBy(F.col("entry_index").desc())
     per_fetch = fetches.withColumn("_r", F.row_number().over(newest_in_fetch)).where(F.col("_r") == 1)
     cve_valid = _covered_times(_valid_until_next_fetch(per_fetch, "cve_id", "fetched_at"), time_list)

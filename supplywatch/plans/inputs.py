@@ -79,9 +79,14 @@ def cve_fetches(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.parse_cve_fetches(raw(spark, folder, "cve_raw"))
 
 
+def cve_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vulnerability of every CVE fetch as stored (copies of a page included)."""
+    return feeds.cve_appearances(raw(spark, folder, "cve_raw"))
+
+
 def cve_table(spark: SparkSession, folder: str, as_of: str | dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """The CVE details table (standard profile)."""
-    return cves.cve_details(cve_fetches(spark, folder), as_of)
+    """The CVE details table (standard profile); one row per CVE, so page copies need no extra pass."""
+    return cves.cve_details(cve_rows(spark, folder), as_of)
 
 
 def repo_metrics_table(spark: SparkSession, folder: str) -> DataFrame:
