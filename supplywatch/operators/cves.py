@@ -142,7 +142,7 @@ TIMELINE_COLUMNS = [
 
 
 def vulnerability_timeline(
-    cves: DataFrame, fixes: DataFrame, installs: DataFrame, as_of: str | dt.datetime, salt_buckets: int = 16
+    cves: DataFrame, fixes: DataFrame, installs: DataFrame, as_of: str | dt.datetime, salt_buckets: int | None = None
 ) -> DataFrame:
     """Each CVE from disclosure to its first fix release, and how fast installs moved to the fix.
 
@@ -151,11 +151,14 @@ def vulnerability_timeline(
     installs in the 7 and 30 days from the release whose version is at least
     the fixed version, as a percentage rounded half up to 2 decimals.
 
-    Installs meet patches on ``package_id`` plus a time range. One package can
-    hold a large share of all installs, so the join is salted: installs are
-    spread over ``salt_buckets`` buckets by install id and each patch is
-    repeated once per bucket, which splits the hot package over many tasks.
-    The per-CVE sums then combine map-side.
+    Installs meet patches on ``package_id`` plus a time range, and one package
+    can hold a large share of all installs. Install counts per package (an
+    aggregate that combines map-side) find the hot packages: those with more
+    than one shuffle partition's share of all installs, so at most one per
+    partition. Only their installs are spread over ``salt_buckets`` buckets
+    (default: the shuffle partition count) by install id, and only their
+    patches are repeated per bucket; every other package keeps bucket 0. The
+    per-CVE sums then combine map-side.
     """
     cutoff = ts_lit(as_of)
     fix_rows = fixes.where(F.col("released_at").isNotNull() & (F.col("released_at") <= cutoff)).select(
@@ -166,10 +169,20 @@ def vulnerability_timeline(
     )
     patches = fix_rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
 
-    salted_patches = patches.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-    salted_installs = installs.select(
+    spark = installs.sparkSession
+    buckets = salt_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    per_package = installs.groupBy("package_id").agg(F.count(F.lit(1)).alias("_n"))
+    total = per_package.agg(F.sum("_n").alias("_total")).first()["_total"] or 0
+    hot = per_package.where(F.col("_n") > F.lit(total / max(buckets, 1))).select("package_id", F.lit(True).alias("_hot"))
+    # at most `buckets` packages can each exceed 1/buckets of all installs: a bounded broadcast
+    hot = F.broadcast(hot)
+    salted_patches = patches.join(hot, "package_id", "left").withColumn(
+        "_salt",
+        F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))),
+    )
+    salted_installs = installs.join(hot, "package_id", "left").select(
         "package_id", "version", "installed_at",
-        F.pmod(F.xxhash64("install_id"), F.lit(salt_buckets)).cast("int").alias("_salt"),
+        F.when(F.col("_hot"), F.pmod(F.xxhash64("install_id"), F.lit(buckets))).otherwise(F.lit(0)).cast("int").alias("_salt"),
     )
     p_rel = F.col("p.released_at")
     in7 = F.col("i.installed_at") < p_rel + F.expr("INTERVAL 7 DAYS")
