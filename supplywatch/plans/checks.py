@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from supplywatch.operators import quality
 from supplywatch.plans.inputs import DEFAULT_AS_OF, cve_table, issues_table, packages_table, raw
-from supplywatch.session import new_run_dir
+from supplywatch.session import materialize, new_run_dir
 
 # Columns of the packages table whose NULL share is checked.
 NOT_NULL_COLUMNS = ("description", "is_verified", "created_at")
@@ -56,14 +56,17 @@ def check_summary(spark: SparkSession, folder: str, strict: bool = False, store_
 
     In strict mode the run fails after the results are recorded if any check failed.
     """
-    store_path = store_path or f"{new_run_dir(spark, 'checks')}/quality_results"
+    run_dir = new_run_dir(spark, "checks")
+    store_path = store_path or f"{run_dir}/quality_results"
+    # four checks read the packages table: build it once for the suite
+    packages = materialize(packages_table(spark, folder), "packages", run_dir)
     suite = [
-        not_null_check(spark, folder),
-        unique_check(spark, folder),
-        row_count_check(spark, folder),
+        quality.not_null(packages, NOT_NULL_COLUMNS, threshold=0.0),
+        quality.unique(packages, ["package_id"]),
+        quality.row_count_range(packages, min_rows=1, max_rows=None),
         values_in_set_check(spark, folder),
         freshness_check(spark, folder),
-        schema_check(spark, folder),
+        quality.schema_matches(spark, packages, EXPECTED_PACKAGE_COLUMNS, allow_extra=True),
         values_in_range_check(spark, folder),
     ]
     return quality.run_checks(quality.combine(suite), store_path=store_path, strict=strict)
