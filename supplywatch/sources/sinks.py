@@ -10,7 +10,6 @@ safe, and a table is never overwritten while it is being read.
 
 from __future__ import annotations
 
-import os
 import time
 import uuid
 
@@ -96,13 +95,3 @@ def upsert(target: DataFrame | None, source: DataFrame, keys: list[str]) -> Data
     cond = [F.col(k).eqNullSafe(F.col(f"_src_{k}")) for k in keys]
     kept = target.join(incoming, cond, "left_anti")
     return kept.unionByName(source, allowMissingColumns=True)
-
-
-def local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_dir(path: str) -> str:
-    if local_path(path):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
