@@ -128,15 +128,17 @@ def _semver(v):
         return None
 
 
-def test_vulnerability_timeline_matches_a_direct_computation(spark, sf001):
+@pytest.mark.parametrize("folder_fixture", ["sf001", "odd"])
+def test_vulnerability_timeline_matches_a_direct_computation(spark, request, folder_fixture):
+    folder = request.getfixturevalue(folder_fixture)
     as_of = dt.datetime(2025, 6, 1, 6)
-    cves = {r.cve_id: r for r in cve_table(spark, sf001).where("cve_id IS NOT NULL").collect()}
-    fixes = {tuple(r) for r in read_table(spark, sf001, "cve_fixes").collect()}
-    installs = read_table(spark, sf001, "installs").collect()
+    cves = {r.cve_id: r for r in cve_table(spark, folder).where("cve_id IS NOT NULL").collect()}
+    fixes = {tuple(r) for r in read_table(spark, folder, "cve_fixes").collect()}
+    installs = read_table(spark, folder, "installs").collect()
     by_pkg = defaultdict(list)
     for i in installs:
         by_pkg[i.package_id].append(i)
-    got = {r.cve_id: r for r in vulns.vulnerability_timeline(spark, sf001).collect()}
+    got = {r.cve_id: r for r in vulns.vulnerability_timeline(spark, folder).collect()}
     assert set(got) == set(cves)
     for cid, cve in cves.items():
         cands = sorted(

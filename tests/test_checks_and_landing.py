@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+import re
+
 import pytest
 
 from supplywatch.functions.json import record_count
@@ -130,3 +134,49 @@ def test_upsert_replaces_matched_keys(spark):
     got = sorted(tuple(r) for r in sinks.upsert(target, source, ["k"]).collect())
     assert got == [(1, "a"), (2, "B"), (3, "C")]
     assert sorted(tuple(r) for r in sinks.upsert(sinks.upsert(target, source, ["k"]), source, ["k"]).collect()) == got
+
+
+def _parse_time(text: str):
+    text = text.strip()
+    if text.isdigit():
+        return dt.datetime.fromtimestamp(int(text), dt.timezone.utc)
+    try:
+        value = dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
+    except ValueError:
+        return None
+    return value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)
+
+
+def test_complete_pages_match_a_direct_walk(spark, odd):
+    rows = {tuple(r) for r in read_table(spark, odd, "api_responses").collect()}
+    pages = {}
+    for data, status, fetched, source, endpoint in rows:
+        m = re.search(r"[?&]page=([0-9]+)", endpoint or "")
+        if source != "codehost" or "/issues?" not in (endpoint or "") or not m:
+            continue
+        when = _parse_time(fetched)
+        fetch = (re.sub(r"\?page=[0-9]+$", "", re.sub(r"\?page=[0-9]+&", "?", re.sub(r"&page=[0-9]+", "", endpoint))),
+                 when.date() if when else None)
+        length = None
+        if status < 400:
+            try:
+                body = json.loads(data)
+                length = len(body) if isinstance(body, list) else None
+            except ValueError:
+                length = None
+        key = (fetch, int(m.group(1)))
+        if length is not None:
+            pages[key] = max(pages.get(key, -1), length)
+        else:
+            pages.setdefault(key, None)
+    expected = set()
+    for fetch in {k[0] for k in pages}:
+        for n in range(1, 6):
+            count = pages.get((fetch, n))
+            if count is None or count == 0:
+                break
+            expected.add((fetch[0], fetch[1], n, count))
+            if count < 100:
+                break
+    got = {(r.fetch_endpoint, r.fetch_date, r.page, r.issue_count) for r in landing.complete_issue_pages(spark, odd).collect()}
+    assert got == expected
