@@ -189,13 +189,15 @@ def backfill_daily_summaries(
     """Rebuild the daily summary for every registry snapshot, each from the data known at that time.
 
     One pass for all snapshot times ``T`` at once instead of one job per
-    ``T``: every CVE appearance, issue state and repository snapshot is valid
-    from its fetch until the same key's next fetch, so each row generates the
-    snapshot times inside that interval (a filter over the list of snapshot
-    times, one entry per registry snapshot) — no join is needed; the packages
-    of ``T`` are the snapshot fetched at ``T``. Each part is then one
-    aggregate grouped by ``T``. Rows are upserted by date, so rerunning leaves
-    the same table.
+    ``T``. Every CVE appearance, issue state and repository snapshot is valid
+    from its fetch until the same key's next fetch. Counts at ``T`` are
+    running sums of +1 where a row becomes valid and -1 where it stops, so
+    each row emits at most two events whatever the number of snapshots; the
+    highest CVSS score is the highest score whose running count is positive.
+    The per-snapshot tables have one row per snapshot time (per score for the
+    maximum), so the running sums are tiny windows. The packages of ``T`` are
+    the snapshot fetched at ``T``. Rows are upserted by date, so rerunning
+    leaves the same table.
     """
     wh = warehouse or new_run_dir(spark, "backfill")
     package_log = raw(spark, folder, "package_raw")
@@ -216,28 +218,39 @@ def backfill_daily_summaries(
     fetches = cve_rows(spark, folder)
     newest_in_fetch = Window.partitionBy("cve_id", "fetched_at").orderBy(F.col("entry_index").desc())
     per_fetch = fetches.withColumn("_r", F.row_number().over(newest_in_fetch)).where(F.col("_r") == 1)
-    cve_valid = _covered_times(_valid_until_next_fetch(per_fetch, "cve_id", "fetched_at"), time_list)
-    rated = cves.tag_cves(cves.rate_cves(cve_valid), F.col("T"))
-    cve_part = rated.groupBy("T").agg(
-        F.count(F.lit(1)).alias("total_cves"),
-        F.count_if(F.col("severity") == F.lit("CRITICAL")).alias("critical_cves"),
-        F.count_if(F.col("severity") == F.lit("HIGH")).alias("high_cves"),
-        F.count_if(F.col("is_relevant") == F.lit(True)).alias("relevant_cves"),
-        F.max("cvss_score").alias("max_cvss_score"),
+    cve_valid = _valid_until_next_fetch(per_fetch, "cve_id", "fetched_at")
+    rated = cves.tag_cves(cves.rate_cves(cve_valid), F.col("fetched_at"))
+    cve_counts = _running_sums(
+        rated,
+        times,
+        time_list,
+        {
+            "total_cves": F.lit(1),
+            "critical_cves": F.when(F.col("severity") == F.lit("CRITICAL"), 1).otherwise(0),
+            "high_cves": F.when(F.col("severity") == F.lit("HIGH"), 1).otherwise(0),
+            "relevant_cves": F.when(F.col("is_relevant") == F.lit(True), 1).otherwise(0),
+        },
     )
+    cve_part = cve_counts.join(_running_max(rated, time_list, "cvss_score", "max_cvss_score"), "T", "left")
 
     appearances = feeds.issue_appearances(raw(spark, folder, "issue_raw")).where(F.col("issue_id").isNotNull())
     newest_state = Window.partitionBy("issue_id", "fetched_at").orderBy(F.col("updated_at").desc_nulls_last())
     states = appearances.withColumn("_r", F.row_number().over(newest_state)).where(F.col("_r") == 1)
-    issue_valid = _covered_times(_valid_until_next_fetch(states, "issue_id", "fetched_at"), time_list)
+    # intervals come from all of an issue's states; only then are the monitored repository's kept
+    issue_valid = _valid_until_next_fetch(states, "issue_id", "fetched_at")
     monitored = activity.tag_security_issues(issue_valid.where(F.col("repo_name") == F.lit(repo_name)))
     open_ = F.col("state") == F.lit("open")
     sec = F.col("is_security_related") == F.lit(True)
-    issue_part = monitored.groupBy("T").agg(
-        F.count(F.lit(1)).alias("total_issues"),
-        F.count_if(open_).alias("open_issues"),
-        F.count_if(sec).alias("security_issues"),
-        F.count_if(open_ & sec).alias("open_security_issues"),
+    issue_part = _running_sums(
+        monitored,
+        times,
+        time_list,
+        {
+            "total_issues": F.lit(1),
+            "open_issues": F.when(open_, 1).otherwise(0),
+            "security_issues": F.when(sec, 1).otherwise(0),
+            "open_security_issues": F.when(open_ & sec, 1).otherwise(0),
+        },
     )
 
     repo = feeds.parse_repo_snapshots(raw(spark, folder, "repo_raw")).where(F.col("repo_name") == F.lit(repo_name))
@@ -289,6 +302,54 @@ def _valid_until_next_fetch(rows: DataFrame, key: str, time: str, tie: str | Non
     return rows.withColumn("_until", F.lead(time).over(w))
 
 
+def _first_time_at_or_after(time_list: Column, t: Column) -> Column:
+    """The first snapshot time not before ``t`` (NULL when there is none or ``t`` is NULL)."""
+    return F.get(F.filter(time_list, lambda x: t.isNotNull() & (x >= t)), 0)
+
+
+def _running_sums(rows: DataFrame, times: DataFrame, time_list: Column, measures: dict[str, Column]) -> DataFrame:
+    """Per snapshot time ``T``: the sum of each measure over rows valid at ``T`` (``fetched_at <= T < _until``)."""
+    start = _first_time_at_or_after(time_list, F.col("fetched_at"))
+    end = _first_time_at_or_after(time_list, F.col("_until"))
+    names = list(measures)
+    marked = rows.select(start.alias("_start"), end.alias("_end"), *[measures[n].alias(n) for n in names])
+    opened = marked.where(F.col("_start").isNotNull()).select(F.col("_start").alias("T"), *names)
+    closed = marked.where(F.col("_start").isNotNull() & F.col("_end").isNotNull()).select(
+        F.col("_end").alias("T"), *[(-F.col(n)).alias(n) for n in names]
+    )
+    events = opened.unionByName(closed).groupBy("T").agg(*[F.sum(n).alias(n) for n in names])
+    # one row per snapshot time: a running sum over a handful of rows
+    running = Window.orderBy("T").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = times.join(events, "T", "left")
+    return filled.select("T", *[F.sum(F.coalesce(F.col(n), F.lit(0))).over(running).alias(n) for n in names])
+
+
+def _running_max(rows: DataFrame, time_list: Column, value: str, name: str) -> DataFrame:
+    """Per snapshot time ``T``: the greatest non-NULL ``value`` among rows valid at ``T``.
+
+    Events are counted per distinct value; a value is present between its
+    event times while its running count is positive, so the expansion to
+    snapshot times is over distinct values, not rows.
+    """
+    start = _first_time_at_or_after(time_list, F.col("fetched_at"))
+    end = _first_time_at_or_after(time_list, F.col("_until"))
+    marked = rows.where(F.col(value).isNotNull()).select(start.alias("_start"), end.alias("_end"), F.col(value).alias("_v"))
+    opened = marked.where(F.col("_start").isNotNull()).select(F.col("_start").alias("T"), "_v", F.lit(1).alias("_d"))
+    closed = marked.where(F.col("_start").isNotNull() & F.col("_end").isNotNull()).select(
+        F.col("_end").alias("T"), "_v", F.lit(-1).alias("_d")
+    )
+    events = opened.unionByName(closed).groupBy("_v", "T").agg(F.sum("_d").alias("_d"))
+    per_value = Window.partitionBy("_v").orderBy("T")
+    # each value is present from an event time until its next event time while its running count is positive
+    spans = (
+        events.withColumn("_n", F.sum("_d").over(per_value.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .withColumn("_until", F.lead("T").over(per_value))
+        .where(F.col("_n") > 0)
+        .withColumnRenamed("T", "fetched_at")
+    )
+    return _covered_times(spans, time_list).groupBy("T").agg(F.max("_v").alias(name))
+
+
 def _covered_times(rows: DataFrame, time_list: Column) -> DataFrame:
     """One row per snapshot time ``T`` with ``fetched_at <= T < _until`` (open-ended when NULL)."""
     covered = F.filter(
