@@ -162,17 +162,17 @@ def test_vulnerability_timeline_matches_a_direct_computation(spark, request, fol
 
 @pytest.mark.parametrize("folder_fixture", ["sf0001", "odd"])
 def test_backfill_equals_each_day_computed_from_truncated_tables(spark, request, folder_fixture, tmp_path):
-    folder = request.getfixturevalue(folder_fixture)
-    backfill = {r.summary_date: tuple(r) for r in daily.backfill_daily_summaries(spark, folder).collect()}
-    times = sorted(set(pq.read_table(f"{folder}/package_raw.parquet").column("fetched_at").to_pylist()))
+    data_dir = request.getfixturevalue(folder_fixture)
+    backfill = {r.summary_date: tuple(r) for r in daily.backfill_daily_summaries(spark, data_dir).collect()}
+    times = sorted(set(pq.read_table(f"{data_dir}/package_raw.parquet").column("fetched_at").to_pylist()))
     assert len(backfill) == len({t.date() for t in times})
     for t in times:
-        folder = tmp_path / t.strftime("%Y%m%d%H%M")
-        folder.mkdir()
+        truncated = tmp_path / t.strftime("%Y%m%d%H%M")
+        truncated.mkdir()
         for name in ("package_raw", "cve_raw", "repo_raw", "issue_raw"):
-            table = pq.read_table(f"{folder}/{name}.parquet")
-            pq.write_table(table.filter(pc.less_equal(table.column("fetched_at"), t)), folder / f"{name}.parquet")
-        direct = tuple(daily.daily_security_summary(spark, str(folder), as_of=t).first())
+            table = pq.read_table(f"{data_dir}/{name}.parquet")
+            pq.write_table(table.filter(pc.less_equal(table.column("fetched_at"), t)), truncated / f"{name}.parquet")
+        direct = tuple(daily.daily_security_summary(spark, str(truncated), as_of=t).first())
         assert backfill[t.date()] == direct
 
 
