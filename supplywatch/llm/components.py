@@ -1,0 +1,37 @@
+"""Connected components of a link table, by alternating star operations on the executors."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from supplywatch.session import materialize
+
+
+def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """``node`` and ``component`` (its smallest reachable node) for every node that has a link.
+
+    Each round points every node at the smallest neighbour it knows, first from its larger
+    neighbours and then from itself; the number of rounds grows with the logarithm of the
+    longest chain. Rounds are written to the checkpoint folder, which cuts the lineage, and
+    only a row count and two sums come to the driver, to see whether anything changed.
+    """
+    links = links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).where("high > low").distinct()
+    links, before = materialize(links, "links"), None
+    while True:
+        state = links.agg(F.count("*"), F.sum(F.hash("high", "low")), F.sum(F.xxhash64("high", "low") % 1_000_003)).first()
+        if state == before:
+            return links.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(
+                links.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
+            )
+        before = state
+        # larger neighbours of a node move to the smallest node of its neighbourhood
+        both = links.select(F.col("high").alias("node"), F.col("low").alias("other")).union(links.select("low", "high"))
+        least = both.groupBy("node").agg(F.min("other").alias("smallest"))
+        least = least.withColumn("smallest", F.least("node", "smallest"))
+        large = both.where("other > node").join(least, "node").select(F.col("other").alias("high"), F.col("smallest").alias("low"))
+        large = large.distinct()
+        # a node and its smaller neighbours move to the smallest of them
+        least = large.groupBy("high").agg(F.min("low").alias("smallest"))
+        small = large.join(least, "high").select(F.explode(F.array("high", "low")).alias("high"), F.col("smallest").alias("low"))
+        links = materialize(small.where("high > low").distinct(), "links")

@@ -3,8 +3,8 @@
 The Python-side operators of this package work on many documents at once: the
 UTF-8 bytes of a batch lie back to back in one numpy array, and words, word
 hashes and word n-grams are computed for all of them together. Batches are cut
-into slices of a few megabytes, so memory depends on the slice size (or the one
-longest document), never on the table.
+into slices of a quarter megabyte, which fit the processor cache, so memory depends
+on the slice size (or the one longest document), never on the table.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 import supplywatch
 
@@ -24,7 +25,7 @@ import supplywatch
 # need not be installed there.
 cloudpickle.register_pickle_by_value(supplywatch)
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 256 << 10
 ROWS_PER_BATCH = 512
 
 #: Space, tab, newline, vertical tab, form feed and carriage return separate words.
@@ -68,7 +69,7 @@ def slices(batch: pa.RecordBatch, text: str = "text", limit: int = SLICE_BYTES)
 
 
 def map_slices(
-    docs: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+    docs: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType
 ) -> DataFrame:
     """Apply ``work`` to every slice of ``docs`` (which has a ``text`` column) on the executors.
 
