@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
@@ -60,5 +61,11 @@ def materialize(df: DataFrame, label: str, work_dir: str | None = None) -> DataF
     """
     spark = df.sparkSession
     path = f"{work_dir or new_run_dir(spark, label)}/{label}"
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    # the copy replaces the shuffles behind it, so their files can go at once
+    cleanup = spark.conf.get(SHUFFLE_CLEANUP_CONF, "false")
+    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        df.write.mode("overwrite").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_CONF, cleanup)
+    return spark.read.schema(df.schema).parquet(path)
