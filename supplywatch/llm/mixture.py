@@ -110,10 +110,10 @@ def with_copies(rows: DataFrame, quotas: DataFrame) -> DataFrame:
 
     The quota table is one row per source; Spark broadcasts it if its written size allows.
     """
-    quotas = quotas.select(F.struct("*").alias("quota"))
-    joined = rows.join(quotas, rows["source"].eqNullSafe(F.col("quota.source")), "left")
-    extra = (spot(F.col("doc_id")) < F.col("quota.threshold")).cast("long")
-    return joined.withColumn("copies", F.col("quota.rounds") + F.coalesce(extra, F.lit(0)))
+    quotas = quotas.select(F.struct("*").alias("mixture_quota"))
+    joined = rows.join(quotas, rows["source"].eqNullSafe(F.col("mixture_quota.source")), "left")
+    extra = (spot(F.col("doc_id")) < F.col("mixture_quota.threshold")).cast("long")
+    return joined.withColumn("copies", F.col("mixture_quota.rounds") + F.coalesce(extra, F.lit(0)))
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
@@ -123,9 +123,12 @@ def document_sizes(docs: DataFrame) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
-    """The documents the mix takes, all columns kept, with ``copies`` (how often each is to be repeated)."""
+    """The documents the mix takes, all columns kept, with ``copies`` (how often each is to be repeated).
+
+    A column of that name in ``docs`` is replaced.
+    """
     mixed = with_copies(docs, source_quotas(document_sizes(docs)))
-    return mixed.where("copies > 0").select(*docs.columns, "copies")
+    return mixed.where("copies > 0").select(*(c for c in docs.columns if c != "copies"), "copies")
 
 
 def mixture_plan(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,5 +139,5 @@ def mixture_plan(spark: SparkSession, folder: str) -> DataFrame:
     """
     sizes = document_sizes(spark.read.parquet(f"{folder}/documents.parquet"))
     return with_copies(sizes, source_quotas(sizes)).select(
-        "doc_id", "size", "quota.source_size", "quota.target", (F.col("copies") * F.col("size")).alias("taken")
+        "doc_id", "size", "mixture_quota.source_size", "mixture_quota.target", (F.col("copies") * F.col("size")).alias("taken")
     )
