@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 
 
 def is_json(c: Column | str) -> Column:
-    """True when the text is a JSON document (object, array or scalar)."""
+    """True when the text is one whole JSON document (object, array or scalar).
+
+    Readers of JSON stop after the first value; as the only element of an
+    array, the text has to be a value from end to end.
+    """
     c = F.col(c) if isinstance(c, str) else c
-    return F.get_json_object(c, "$").isNotNull()
+    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
+    return F.coalesce(alone, F.lit(False)) & F.get_json_object(c, "$").isNotNull()
 
 
 def is_json_array(c: Column | str) -> Column:

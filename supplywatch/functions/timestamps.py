@@ -13,18 +13,22 @@ def iso_timestamp(c: Column | str) -> Column:
 
     Offsets (``Z``, ``+02:00``, ``-0500``) are converted to UTC; text without an
     offset is read as UTC (the session zone is UTC); a bare date is midnight.
-    Anything unparsable, including empty text, gives NULL instead of an error.
+    Anything unparsable, including empty text, gives NULL instead of an error,
+    and so does a time of day alone, which a cast would put on the current day.
     """
     c = F.col(c) if isinstance(c, str) else c
-    return c.try_cast("timestamp")
+    return F.when(c.rlike(r"^\s*[0-9]{4}-[0-9]{1,2}"), c.try_cast("timestamp"))
 
 
 def time_text(c: Column | str) -> Column:
-    """Fetch-time text: ISO-8601 as in :func:`iso_timestamp`, or epoch seconds when all digits."""
+    """Fetch-time text: ISO-8601 as in :func:`iso_timestamp`, or epoch seconds when all digits.
+
+    More than 12 digits are no time in seconds and give NULL.
+    """
     c = F.col(c) if isinstance(c, str) else c
     trimmed = F.trim(c)
     return F.when(
-        trimmed.rlike(r"^[0-9]+$"), F.timestamp_seconds(trimmed.try_cast("bigint"))
+        trimmed.rlike(r"^[0-9]{1,12}$"), F.timestamp_seconds(trimmed.try_cast("bigint"))
     ).otherwise(iso_timestamp(trimmed))
 
 

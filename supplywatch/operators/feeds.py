@@ -26,24 +26,31 @@ def page_identity(raw: DataFrame) -> Column:
 
     Two independent non-cryptographic hashes of every column (xxHash64 and
     Murmur3) keep the key small however large the page is, at a fraction of
-    the cost of a cryptographic digest.
+    the cost of a cryptographic digest. The hashes skip nulls, so the places
+    of the nulls are hashed as well.
     """
-    cols = [F.col(c) for c in raw.columns]
+    nulls = F.concat(*(F.isnull(c).cast("int").cast("string") for c in raw.columns))
+    cols = [*(F.col(c) for c in raw.columns), nulls]
     return F.concat_ws(":", F.xxhash64(*cols).cast("string"), F.hash(*cols).cast("string"))
 
 
 def _array_elements(raw: DataFrame, element: T.StructType) -> DataFrame:
     """One row per element of every page that is a JSON array, with page identity and position.
 
-    The payload is parsed exactly once. An outer generator is used and empty
+    The payload is parsed exactly once, unless that fails for an array: one
+    element that is no object fails the whole parse, so the elements of such
+    a page are parsed one by one and that element gives a row of nulls.
+    An outer generator is used and empty
     or unparsable pages are dropped after it: a plain ``explode`` would make
     Spark infer a not-null filter on the parsed array and push it below the
     projection, parsing every payload a second time.
     """
-    parsed = raw.where(F.ltrim(F.col("raw_data")).startswith("[")).select(
+    texts = F.from_json(F.col("raw_data"), T.ArrayType(T.StringType()))
+    singly = F.transform(texts, lambda text: F.from_json(text, element))
+    parsed = raw.where(F.col("raw_data").rlike(r"^\s*\[")).select(
         *[c for c in raw.columns if c != "raw_data"],
         page_identity(raw).alias("_page"),
-        F.from_json(F.col("raw_data"), T.ArrayType(element)).alias("_items"),
+        F.coalesce(F.from_json(F.col("raw_data"), T.ArrayType(element)), singly).alias("_items"),
     )
     keep = [c for c in raw.columns if c != "raw_data"]
     return parsed.select(*keep, "_page", F.posexplode_outer("_items").alias("_pos", "e")).where(

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from supplywatch.operators import feeds, history, metrics
 from supplywatch.operators.packages import record_hash
 from supplywatch.plans.inputs import DEFAULT_AS_OF, newest_packages, package_history, raw, snapshot_records
-from supplywatch.session import new_run_dir
-from supplywatch.sources.raw import fetch_micros, micros_lit, newest_fetch_micros
-from supplywatch.sources.sinks import path_exists, read_current, replace_table
+from supplywatch.session import materialize, new_run_dir
+from supplywatch.sources.raw import micros_lit, newest_fetch_micros
+from supplywatch.sources.sinks import is_written, read_current, replace_table
 
 # The most downloaded package, whose versions the example history query lists.
 EXAMPLE_PACKAGE = "342ce22b4ed990ad"
@@ -36,36 +36,56 @@ def apply_newest_snapshot(spark: SparkSession, folder: str, previous: DataFrame
     return _apply_snapshot_at(spark, log, previous, t, table_dir)
 
 
-def apply_pending_snapshots(
-    spark: SparkSession, folder: str, previous: DataFrame | None, table_dir: str, times: list[int] | None = None
-) -> DataFrame:
-    """Apply, in fetch order, every registry snapshot not yet applied to the stored history.
+def pages_per_snapshot(log: DataFrame) -> dict[int, int]:
+    """Stored pages of every registry snapshot, by fetch time in microseconds (one entry per snapshot)."""
+    counts = log.where(F.col("fetched_at").isNotNull()).groupBy(F.unix_micros("fetched_at").alias("t")).count()
+    return {r["t"]: r["count"] for r in counts.collect()}
 
-    Applied snapshot times are kept in ``<table_dir>/package_history_applied``;
-    a daily run normally finds one pending snapshot, a run after missed days
-    finds several. Each application is written before the next one starts,
-    so the plan never stacks one join per snapshot. ``times`` are the log's
-    snapshot times when the caller already has them.
+
+def apply_pending_snapshots(spark: SparkSession, folder: str, previous: DataFrame | None, table_dir: str) -> DataFrame:
+    """Bring the stored history up to date with every registry page landed so far.
+
+    ``<table_dir>/package_history_applied`` holds, for each applied snapshot,
+    how many pages it had. A snapshot that has other pages by now, or that was
+    missing altogether when newer ones were applied, landed late: the packages
+    it lists are replayed over all applied snapshots. Newer snapshots are then
+    applied in fetch order, each written before the next one starts, so the
+    plan never stacks one join per snapshot.
     """
     log = raw(spark, folder, "package_raw")
-    times = fetch_micros(log) if times is None else times
+    pages = pages_per_snapshot(log)
     applied_path = f"{table_dir}/package_history_applied"
-    applied = set()
-    if path_exists(spark, applied_path):
-        applied = {r["t"] for r in spark.read.parquet(applied_path).select("t").distinct().collect()}
-    elif previous is not None:
+    applied: dict[int, int | None] = {}
+    if is_written(spark, applied_path):
+        stored = spark.read.parquet(applied_path)
+        known = F.col("pages") if "pages" in stored.columns else F.lit(None).cast("long")
+        applied = {r["t"]: r["pages"] for r in stored.select("t", known.alias("pages")).collect()}
+    newest = max(applied, default=None)
+    if previous is not None and newest is None:
         newest = previous.agg(F.unix_micros(F.max("valid_from")).alias("m")).first()["m"]
-        applied = {t for t in times if newest is not None and t <= newest}
-    latest_applied = max(applied) if applied else None
     history_now = previous
-    for t in times:
-        if t in applied or (latest_applied is not None and t < latest_applied):
-            continue
-        history_now = _apply_snapshot_at(spark, log, history_now, t, table_dir)
-        latest_applied = t
+    late = [t for t in sorted(pages) if newest is not None and t <= newest and applied.get(t) != pages[t]]
+    if late and previous is not None:
+        history_now = _replay_late_packages(log, previous, late, newest, table_dir)
+        record_applied(spark, table_dir, {t: pages[t] for t in late})
+    for t in sorted(pages):
+        if newest is None or t > newest:
+            history_now = _apply_snapshot_at(spark, log, history_now, t, table_dir)
     return history_now
 
 
+def _replay_late_packages(log: DataFrame, previous: DataFrame, late: list[int], newest: int, table_dir: str) -> DataFrame:
+    """Replace the versions of all packages listed in the ``late`` snapshots by a replay up to ``newest``."""
+    in_late = F.unix_micros("fetched_at").isin(late)
+    touched = feeds.parse_packages(log.where(in_late)).select("package_id").where("package_id is not null").distinct()
+    touched = materialize(touched, "late-packages")
+    records, _ = history.snapshot_records(feeds.parse_packages(log.where(F.unix_micros("fetched_at") <= newest)))
+    replayed = history.replay_history(records.join(touched, "package_id", "left_semi"))
+    untouched = previous.join(touched, "package_id", "left_anti")
+    merged = untouched.unionByName(replayed, allowMissingColumns=True)
+    return replace_table(merged.select(*previous.columns), f"{table_dir}/package_history")
+
+
 def _apply_snapshot_at(spark: SparkSession, log: DataFrame, previous: DataFrame | None, t: int, table_dir: str) -> DataFrame:
     """Apply the snapshot fetched at ``t`` (microseconds) and store the new history.
 
@@ -84,19 +104,19 @@ def _apply_snapshot_at(spark: SparkSession, log: DataFrame, previous: DataFrame
         f"{table_dir}/package_history_quarantine/snapshot_micros={t}"
     )
     stored = replace_table(history.apply_snapshot(previous, records, micros_lit(t)), f"{table_dir}/package_history")
-    record_applied(spark, table_dir, [t])
+    record_applied(spark, table_dir, {t: log.where(F.col("fetched_at") == micros_lit(t)).count()})
     return stored
 
 
-def record_applied(spark: SparkSession, table_dir: str, times: list[int]) -> None:
-    """Note snapshot times (microseconds) as applied to the history stored under ``table_dir``.
+def record_applied(spark: SparkSession, table_dir: str, pages: dict[int, int]) -> None:
+    """Note snapshots (microseconds to number of pages) as applied to the history under ``table_dir``.
 
-    One write; each time is its own partition, overwritten if it is already
+    One write; each snapshot is its own partition, overwritten if it is already
     there, so recording twice changes nothing.
     """
-    if not times:
+    if not pages:
         return
-    rows = spark.createDataFrame([(t, t) for t in times], "t long, snapshot_micros long")
+    rows = spark.createDataFrame([(t, n, t) for t, n in pages.items()], "t long, pages long, snapshot_micros long")
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_micros").parquet(
         f"{table_dir}/package_history_applied"
     )
@@ -111,7 +131,7 @@ def update_package_history(spark: SparkSession, folder: str, table_dir: str | No
     table_dir = table_dir or new_run_dir(spark, "history")
     previous = read_current(spark, f"{table_dir}/package_history")
     if previous is None:
-        previous = package_history(spark, folder, before_newest=True)
+        previous = materialize(package_history(spark, folder, before_newest=True), "earlier-history")
     return apply_newest_snapshot(spark, folder, previous, table_dir).select(*history.HISTORY_COLUMNS)
 
 

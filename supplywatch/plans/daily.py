@@ -17,8 +17,9 @@ from pyspark.sql.window import Window
 
 from supplywatch.functions.timestamps import as_utc
 from supplywatch.operators import activity, cves, feeds, metrics, packages, quality, reports
+from supplywatch.operators.schemas import RAW_ENVELOPE
 from supplywatch.plans import checks as check_jobs
-from supplywatch.plans.changes import apply_pending_snapshots, record_applied
+from supplywatch.plans.changes import apply_pending_snapshots, pages_per_snapshot, record_applied
 from supplywatch.plans.inputs import (
     DEFAULT_AS_OF,
     MONITORED_REPO,
@@ -34,7 +35,7 @@ from supplywatch.plans.inputs import (
 )
 from supplywatch.plans.registry import package_risk_scores, refresh_packages
 from supplywatch.session import new_run_dir
-from supplywatch.sources.raw import fetch_micros, micros_lit
+from supplywatch.sources.raw import fetch_micros, micros_lit, read_optional_table
 from supplywatch.sources.sinks import read_current, replace_table, upsert
 
 SUMMARY_KEY = ["summary_date"]
@@ -134,25 +135,28 @@ def daily_refresh(
     pk = replace_table(packages_table(spark, folder, as_of), f"{wh}/packages")
     suite = quality.combine(
         [
-            quality.not_null(pk, check_jobs.NOT_NULL_COLUMNS),
+            quality.not_null(pk, ["package_id", "name", *check_jobs.NOT_NULL_COLUMNS]),
             quality.unique(pk, ["package_id"]),
             quality.row_count_range(pk, 1),
             quality.schema_matches(spark, pk, PACKAGE_TABLE_COLUMNS),
         ]
     )
-    quality.run_checks(suite, store_path=f"{wh}/quality_results", strict=False)
+    # one set of results per run time, so that a rerun replaces its own
+    run_day = as_utc(as_of).strftime("%Y%m%dT%H%M%S")
+    replace_table(suite, f"{wh}/quality_results/{run_day}")
     cv = replace_table(cve_table(spark, folder, as_of), f"{wh}/cve_details")
     rm = replace_table(repo_metrics_table(spark, folder), f"{wh}/repo_metrics")
     iss = replace_table(issues_table(spark, folder, as_of), f"{wh}/issues")
     replace_table(releases_table(spark, folder, as_of), f"{wh}/releases")
-    replace_table(feeds.parse_contributors(raw(spark, folder, "contributor_raw")), f"{wh}/contributors")
+    contributors = read_optional_table(spark, folder, "contributor_raw", RAW_ENVELOPE)
+    replace_table(feeds.parse_contributors(contributors), f"{wh}/contributors")
 
-    times = fetch_micros(raw(spark, folder, "package_raw"))
     previous = read_current(spark, f"{wh}/package_history")
     if previous is None:
+        pages = pages_per_snapshot(raw(spark, folder, "package_raw"))
         previous = replace_table(package_history(spark, folder, before_newest=True), f"{wh}/package_history")
-        record_applied(spark, wh, times[:-1])
-    hist = apply_pending_snapshots(spark, folder, previous, wh, times)
+        record_applied(spark, wh, {t: pages[t] for t in sorted(pages)[:-1]})
+    hist = apply_pending_snapshots(spark, folder, previous, wh)
 
     scores = replace_table(packages.package_risk_scores(pk, hist, as_of), f"{wh}/package_risk_scores")
     replace_table(packages.review_queue(scores, as_of), f"{wh}/suspicious_packages")

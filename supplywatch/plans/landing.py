@@ -44,7 +44,7 @@ def land(batch: DataFrame, table_path: str) -> None:
     """
     spark = batch.sparkSession
     keyed = batch.distinct().withColumn("_row", page_identity(batch))
-    if sinks.path_exists(spark, table_path):
+    if sinks.is_written(spark, table_path):
         days = [r["ingestion_date"] for r in keyed.select("ingestion_date").distinct().collect()]
         stored = sinks.read_partitioned(spark, table_path).where(F.col("ingestion_date").isin(days))
         missing = [c for c in batch.columns if c not in stored.columns]
@@ -58,7 +58,7 @@ def land(batch: DataFrame, table_path: str) -> None:
 def land_saved_responses(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
     """Land successful saved responses into a raw table partitioned by ingestion day; rerunning adds nothing."""
     table_path = table_path or f"{new_run_dir(spark, 'landing')}/landed_raw"
-    land(responses.landing_rows(raw(spark, folder, "api_responses")), table_path)
+    land(responses.landing_rows(raw(spark, folder, "api_responses"), distinct=False), table_path)
     return sinks.read_partitioned(spark, table_path).select(*LANDED_COLUMNS)
 
 
@@ -95,7 +95,8 @@ def raw_within_retention(spark: SparkSession, folder: str, as_of: str = "2025-06
 def replace_entity_table(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
     """Replace a table holding older rows of another schema with the parsed issues."""
     table_path = table_path or f"{new_run_dir(spark, 'replace')}/entity"
-    sinks.overwrite_path(feeds.parse_contributors(raw(spark, folder, "contributor_raw")), table_path)
+    older = raw(spark, folder, "issue_raw").select("source", "fetched_at", "record_count")
+    sinks.overwrite_path(older, table_path)
     return sinks.overwrite_path(feeds.parse_issues(raw(spark, folder, "issue_raw")), table_path)
 
 

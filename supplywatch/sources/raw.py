@@ -26,12 +26,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_optional_table(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
-    """Like :func:`read_table`, but an absent table reads as empty with ``schema``."""
+    """Like :func:`read_table`, but an absent table or a folder without files reads as empty with ``schema``."""
     path = f"{folder.rstrip('/')}/{name}.parquet"
     try:
         return spark.read.parquet(path)
     except Exception as err:  # the feed is optional: a missing path is an empty table
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+        if any(reason in str(err) for reason in ("PATH_NOT_FOUND", "does not exist", "UNABLE_TO_INFER_SCHEMA")):
             return spark.createDataFrame([], schema)
         raise
 

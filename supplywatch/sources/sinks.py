@@ -29,6 +29,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds data; a folder that a stopped first write left has only hidden files."""
+    fs, p = _fs(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+    # like Spark's readers: a leading underscore hides a name unless it is a partition folder
+    return any(not n.startswith(".") and (n[0] != "_" or "=" in n) for n in names)
+
+
 def _versions(spark: SparkSession, table_dir: str) -> list[str]:
     fs, p = _fs(spark, table_dir)
     if not fs.exists(p):

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplywatch.sources.sinks import path_exists
+from supplywatch.sources.sinks import is_written
 
 BUCKET = "_bucket"
 
@@ -25,7 +25,7 @@ def touched_buckets(batch: DataFrame) -> list[int]:
 
 def read_buckets(spark: SparkSession, path: str, buckets: list[int]) -> DataFrame | None:
     """Stored rows of the given buckets (partition pruning), or None when nothing is stored."""
-    if not path_exists(spark, path):
+    if not is_written(spark, path):
         return None
     return spark.read.parquet(path).where(F.col(BUCKET).isin(buckets))
 
