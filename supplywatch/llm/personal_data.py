@@ -38,15 +38,22 @@ SPOKEN_NUMBER = re.compile(
     re.IGNORECASE | re.ASCII,
 )
 DISGUISED_ADDRESS = re.compile(
-    r"[A-Za-z0-9_%+-]{1,64}(?:\s?(?:\.|[\[({]\s?dot\s?[\])}]|\sdot\s)\s?[A-Za-z0-9_%+-]{1,64}){0,4}"
+    r"[A-Za-z0-9_%+-]{1,64}(?:(?:\.|\s?(?:[\[({]\s?dot\s?[\])}]|\sdot\s)\s?)[A-Za-z0-9_%+-]{1,64}){0,4}"
     r"\s?(?:@|[\[({]\s?(?:at|@)\s?[\])}]|\sat\s)\s?"
     r"[A-Za-z0-9-]{1,63}(?:\s?(?:[\[({]\s?(?:dot|\.)\s?[\])}]|\sdot\s)\s?[A-Za-z0-9-]{1,63}|\.[A-Za-z0-9-]{1,63}){1,4}",
     re.IGNORECASE | re.ASCII,
 )
 AT = re.compile(r"\s?(?:@|[\[({]\s?(?:at|@)\s?[\])}]|\sat\s)\s?", re.IGNORECASE | re.ASCII)
+BRACKETED_AT = re.compile(r"[\[({]\s?(?:at|@)\s?[\])}]")
 DOT = re.compile(r"\s?(?:[\[({]\s?(?:dot|\.)\s?[\])}]|\sdot\s)\s?", re.IGNORECASE | re.ASCII)
 
 
+def _is_octet(digits: str) -> bool:
+    """Whether a number of any length, leading zeros included, is at most 255."""
+    value = digits.lstrip("0")
+    return len(value) < 4 and int(value or 0) < 256
+
+
 def _luhn(digits: str) -> bool:
     values = [int(d) for d in reversed(digits)]
     return sum(v if k % 2 == 0 else v * 2 - 9 * (v > 4) for k, v in enumerate(values)) % 10 == 0
@@ -70,7 +77,7 @@ def _emails(text: str) -> Iterable[Span]:
 def plain_identifiers(text: str) -> list[Span]:
     """Undisguised identifiers: kind, start and exclusive end in code points."""
     found = list(_emails(text))
-    found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    found += [("ip", *m.span()) for m in IP.finditer(text) if all(_is_octet(p) for p in m[0].split("."))]
     for m in CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
         if 13 <= len(digits) <= 19 and _luhn(digits):
@@ -90,12 +97,12 @@ class Rewritten:
         self.ends = self.starts + 1
 
     def rewrite(self, pattern: re.Pattern, replacement: Callable[[re.Match], str]) -> None:
-        """Replace every match; each new character stands for the whole matched source span."""
+        """Replace every match that changes; each new character stands for the whole matched source span."""
         parts, starts, ends, done = [], [], [], 0
         for m in pattern.finditer(self.text):
-            if m.start() == m.end():
-                continue
             new = replacement(m)
+            if new == m[0]:
+                continue
             parts += [self.text[done : m.start()], new]
             starts += [self.starts[done : m.start()], np.full(len(new), self.starts[m.start()])]
             ends += [self.ends[done : m.start()], np.full(len(new), self.ends[m.end() - 1])]
@@ -126,18 +133,25 @@ def _spoken(match: re.Match) -> str:
 
 
 def _address(match: re.Match) -> str:
+    """The plain address; "look at example.com", where no dot is disguised, is ordinary prose and stays."""
     name, host = AT.split(match[0], maxsplit=1)
+    if AT.search(match[0])[0].strip().lower() == "at" and not DOT.search(host):
+        return match[0]
     return f"{DOT.sub('.', name)}@{DOT.sub('.', host)}"
 
 
+def _disguises(text: str) -> tuple[bool, bool]:
+    """Whether a text has digit words enough for a number, and a word or sign that may disguise an address."""
+    low = text.lower()
+    return sum(low.count(w) for w in DIGIT_WORDS) >= 9, "dot" in low or BRACKETED_AT.search(low) is not None
+
+
 def disguised_identifiers(text: str) -> list[Span]:
     """Identifiers that appear only after undoing disguises, as source spans.
 
     A number written out in words counts as a phone number with 9 to 15 digits.
     """
-    low = text.lower()
-    spoken = sum(low.count(w) for w in DIGIT_WORDS) >= 9
-    addressed = "dot" in low or re.search(r"[\[({]\s?(?:at|@)\s?[\])}]", low) is not None
+    spoken, addressed = _disguises(text)
     if text.isascii() and not spoken and not addressed:
         return []
     plain = Rewritten(text)
@@ -158,9 +172,9 @@ def _ordered(spans: list[Span]) -> list[Span]:
 
 
 def find_identifiers(text: str) -> tuple[list[Span], list[Span]]:
-    """Plain identifiers, and disguised ones that overlap none of them; both by kind, then start."""
+    """Plain identifiers, and disguised ones that do not lie within one of them; both by kind, then start."""
     base = plain_identifiers(text)
-    hidden = [x for x in disguised_identifiers(text) if all(x[2] <= s or x[1] >= e for _, s, e in base)]
+    hidden = [x for x in disguised_identifiers(text) if not any(s <= x[1] and x[2] <= e for _, s, e in base)]
     return _ordered(base), _ordered(hidden)
 
 
@@ -175,7 +189,7 @@ def redact(text: str, spans: list[Span]) -> str:
 
 
 def _candidates(batch: pa.RecordBatch) -> np.ndarray:
-    """Texts that may hold an identifier: a digit, an @, a letter beyond Latin, or words that disguise."""
+    """Texts that may hold an identifier without disguising words: a digit, an @ or a letter beyond Latin."""
     texts = text_bytes(batch.column("text"))
     telling = np.zeros(256, dtype=bool)
     telling[[*b"0123456789@", *range(0xC9, 0x100)]] = True
@@ -183,11 +197,6 @@ def _candidates(batch: pa.RecordBatch) -> np.ndarray:
     return np.diff(hits[texts.offsets]) > 0
 
 
-def _may_be_disguised(text: str) -> bool:
-    low = text.lower()
-    return "dot" in low or sum(low.count(w) for w in DIGIT_WORDS) >= 9
-
-
 def _joined(spans: list[Span]) -> str:
     return ",".join(f"{k}:{s}:{e}" for k, s, e in spans)
 
@@ -204,7 +213,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         for doc_id, text, likely in zip(
             batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), _candidates(batch), strict=True
         ):
-            base, hidden = find_identifiers(text) if text and (likely or _may_be_disguised(text)) else ([], [])
+            base, hidden = find_identifiers(text) if text and (likely or any(_disguises(text))) else ([], [])
             kinds = [k for k, _, _ in base]
             everything = _ordered(base + hidden)
             rows.append(
@@ -233,7 +242,7 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = batch.column("text").to_pylist()
         for i, likely in enumerate(_candidates(batch)):
-            if texts[i] and (likely or _may_be_disguised(texts[i])):
+            if texts[i] and (likely or any(_disguises(texts[i]))):
                 base, hidden = find_identifiers(texts[i])
                 if base or hidden:
                     texts[i] = redact(texts[i], base + hidden)
