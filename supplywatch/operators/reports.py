@@ -134,18 +134,15 @@ def recent_ingests(raw: DataFrame, k: int = 5) -> DataFrame:
 def top_contributors(contributors: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` largest contributors of the newest contributor fetch.
 
-    One pass: a top-``k`` per fetch (non-NULL logins first; Spark limits each
-    window group before the shuffle) leaves at most ``k`` rows per fetch, and
-    the newest fetch is chosen among those few rows.
+    Rows of the newest fetch sort first (non-NULL logins before others), so the
+    first ``k`` rows hold all that can count, and only they leave their tasks.
     """
     order = [F.col("contributions").desc_nulls_last(), F.col("login").asc(), F.col("contributions").asc()]
-    per_fetch = Window.partitionBy("fetched_at").orderBy(F.col("login").isNull().asc(), *order)
-    best = contributors.withColumn("_r", F.row_number().over(per_fetch)).where(F.col("_r") <= k)
-    newest = best.withColumn("_newest", F.max("fetched_at").over(Window.partitionBy(F.lit(1))))
+    first = contributors.orderBy(F.col("fetched_at").desc(), F.col("login").isNull().asc(), *order).limit(k)
+    newest = first.withColumn("_newest", F.max("fetched_at").over(Window.partitionBy(F.lit(1))))
     return (
         newest.where((F.col("fetched_at") == F.col("_newest")) & F.col("login").isNotNull())
         .orderBy(*order)
-        .limit(k)
         .select("login", "contributions")
     )
 

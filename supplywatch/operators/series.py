@@ -20,16 +20,25 @@ def snapshot_deltas(
     """``<col>_delta`` = change since the series' previous snapshot.
 
     0 with no previous row or a NULL previous value; NULL when the value
-    itself is NULL. NULL series keys form one series of their own.
+    itself is NULL. NULL series keys form one series of their own. That series
+    can be large, so rows are ordered within days of ``order_by[0]``, and a
+    day's first row continues from the last row of the series' day before.
     """
-    w = Window.partitionBy(partition_by).orderBy(*[F.col(c).asc() for c in order_by])
-    out = df
-    for c in cols:
-        out = out.withColumn(
-            f"{c}_delta",
-            F.when(F.col(c).isNotNull(), F.col(c) - F.coalesce(F.lag(c).over(w), F.col(c))).cast("int"),
-        )
-    return out
+    values = F.struct(*cols)
+    rows = df.withColumn("_day", F.to_date(order_by[0]))
+    last = F.max_by(values, F.struct(*order_by)).alias("_last")
+    before = F.lag("_last").over(Window.partitionBy("_key").orderBy("_day"))
+    carried = (
+        rows.groupBy(F.col(partition_by).alias("_key"), "_day")
+        .agg(last)
+        .select("_key", F.col("_day").alias("_next"), before.alias("_carried"))
+    )
+    within = F.lag(values).over(Window.partitionBy(partition_by, "_day").orderBy(*order_by))
+    same_day = F.col(partition_by).eqNullSafe(F.col("_key")) & F.col("_day").eqNullSafe(F.col("_next"))
+    rows = rows.withColumn("_within", within).join(carried, same_day, "left")
+    previous = F.coalesce("_within", "_carried")
+    deltas = [(F.col(c) - F.coalesce(previous[c], F.col(c))).cast("int").alias(f"{c}_delta") for c in cols]
+    return rows.select(*df.columns, *deltas)
 
 
 ANOMALY_COLUMNS = [
