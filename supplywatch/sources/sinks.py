@@ -37,16 +37,15 @@ def is_written(spark: SparkSession, path: str) -> bool:
     return any(not n.startswith(".") and (n[0] != "_" or "=" in n) for n in names)
 
 
-def _versions(spark: SparkSession, table_dir: str) -> list[str]:
+def finished_folders(spark: SparkSession, table_dir: str) -> list[str]:
+    """Names of the subfolders whose write finished, in order; none if the table has no folder yet."""
     fs, p = _fs(spark, table_dir)
-    if not fs.exists(p):
-        return []
-    names = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.startswith("v") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            names.append(name)
-    return sorted(names)
+    found = [s.getPath() for s in fs.listStatus(p)] if fs.exists(p) else []
+    return sorted(f.getName() for f in found if fs.exists(f.suffix("/_SUCCESS")))
+
+
+def _versions(spark: SparkSession, table_dir: str) -> list[str]:
+    return [name for name in finished_folders(spark, table_dir) if name.startswith("v")]
 
 
 def latest_version_path(spark: SparkSession, table_dir: str) -> str | None:

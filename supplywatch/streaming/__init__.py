@@ -5,7 +5,6 @@ size, and maintains its output with ``foreachBatch``. Every batch function is
 idempotent (a replayed batch changes nothing), so with the stream's own
 checkpoint the result is exactly once across restarts.
 
-Keyed state is stored partitioned by a hash bucket of the key. A batch reads
-and rewrites only the buckets its keys fall in (dynamic partition overwrite),
-so a batch costs in proportion to the keys it touches, not the table.
+Keyed tables are appended to: a batch writes its own rows and readers pick the
+newest per key, so a batch costs in proportion to the keys it brings, not the table.
 """

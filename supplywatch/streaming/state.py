@@ -1,72 +1,54 @@
-"""Bucketed keyed tables that micro-batches merge into."""
+"""Keyed tables that micro-batches append to.
+
+A table is a folder with one subfolder per micro-batch. A batch writes only its own
+rows, so it costs what it brings; every ``compact_every``-th writes the whole table as of
+then, and readers start at the newest such copy. A stopped batch leaves an unfinished
+subfolder that readers ignore and that its replay replaces; finished ones are never
+changed.
+"""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplywatch.sources.sinks import is_written
-
-BUCKET = "_bucket"
+from supplywatch.sources.sinks import finished_folders, path_exists
 
+BATCH = "_batch"
+_WHOLE = "whole"
 
-def bucket_of(key: Column, buckets: int) -> Column:
-    """A stable hash bucket of a key (NULL keys share one bucket)."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
+def _number(folder: str) -> int:
+    return int(folder.split("-")[0])
 
-def touched_buckets(batch: DataFrame) -> list[int]:
-    """Distinct buckets of a batch: at most the bucket count, so a small list."""
-    return [r[BUCKET] for r in batch.select(BUCKET).distinct().collect()]
 
-
-def read_buckets(spark: SparkSession, path: str, buckets: list[int]) -> DataFrame | None:
-    """Stored rows of the given buckets (partition pruning), or None when nothing is stored."""
-    if not is_written(spark, path):
+def read_batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """Rows of all finished batches (those below ``before``) since the newest whole copy, each with its batch number."""
+    names = [n for n in finished_folders(spark, path) if before is None or _number(n) < before]
+    if not names:
         return None
-    return spark.read.parquet(path).where(F.col(BUCKET).isin(buckets))
-
-
-def rewrite_buckets(merged: DataFrame, path: str, staging_root: str) -> None:
-    """Replace the stored buckets present in ``merged``, leaving all other buckets as they are.
-
-    ``merged`` usually reads the buckets it replaces, so it is first written to
-    a staging folder of its own and then copied over with dynamic partition
-    overwrite.
-    """
-    spark = merged.sparkSession
-    staging = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}"
-    # one task per bucket, so each bucket is one file rather than one per task
-    merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-    staged = spark.read.parquet(staging)
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
-    _remove_own_folder(spark, staging)
-
-
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this module created in the same batch."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+    newest_whole = max((n for n in names if n.endswith(_WHOLE)), default="")
+    return spark.read.parquet(*(f"{path}/{n}" for n in names if n >= newest_whole))
 
 
-def merge_keyed(
-    batch: DataFrame,
-    path: str,
-    staging_root: str,
-    key: str,
-    buckets: int,
-    reduce: Callable[[DataFrame], DataFrame],
+def append_batch(
+    rows: DataFrame, path: str, batch_id: int, current: Callable[[DataFrame], DataFrame], compact_every: int
 ) -> None:
-    """Merge a batch into a bucketed keyed table with ``reduce`` (stored ∪ batch → one row per key)."""
-    spark = batch.sparkSession
-    keyed = batch.withColumn(BUCKET, bucket_of(F.col(key), buckets))
-    hit = touched_buckets(keyed)
-    if not hit:
-        return
-    stored = read_buckets(spark, path, hit)
-    rows = keyed if stored is None else stored.unionByName(keyed)
-    rewrite_buckets(reduce(rows), path, staging_root)
+    """Store a batch's rows; ``current`` reduces the rows of several batches to those that still count."""
+    spark = rows.sparkSession
+    if batch_id in map(_number, finished_folders(spark, path)):
+        return  # a replay of a batch that was stored before the stream stopped
+    rows = rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
+    whole = (batch_id + 1) % compact_every == 0
+    stored = read_batches(spark, path, batch_id) if whole else None
+    if stored is not None:
+        rows = current(stored.unionByName(rows))
+    rows.write.mode("overwrite").parquet(f"{path}/{batch_id:012d}-{_WHOLE if whole else 'batch'}")
+
+
+def check_checkpoint(spark: SparkSession, path: str, checkpoint: str) -> None:
+    """Refuse to continue a table with a new checkpoint, whose batch numbers would start again."""
+    if finished_folders(spark, path) and not path_exists(spark, f"{checkpoint}/offsets"):
+        raise ValueError(f"{path} was written with another checkpoint than {checkpoint}")

@@ -7,13 +7,13 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from supplywatch.operators import cves, feeds
-from supplywatch.operators.history import HISTORY_COLUMNS
+from supplywatch.operators import cves
 from supplywatch.plans import decode, landing
 from supplywatch.plans.inputs import cve_table, package_history
 from supplywatch.sources import sinks
-from supplywatch.streaming import jobs
+from supplywatch.streaming import jobs, state
 from tests.compare import spark_rows
 
 
@@ -55,9 +55,9 @@ def test_issue_states_stream_equals_batch(spark, odd, tmp_path):
     _stage_then_restart(
         tmp_path,
         os.path.join(odd, "issue_raw.parquet"),
-        lambda src: jobs.start_issue_states(spark, src, out, ckpt, buckets=4, max_files=1),
+        lambda src: jobs.start_issue_states(spark, src, out, ckpt, compact_every=3, max_files=1),
     )
-    streamed = spark.read.parquet(out).select(*feeds.ISSUE_COLUMNS)
+    streamed = jobs.read_issue_states(spark, out)
     assert spark_rows(streamed)[1] == spark_rows(decode.parse_issues(spark, odd))[1]
 
 
@@ -66,9 +66,9 @@ def test_cve_stream_equals_batch(spark, odd, tmp_path):
     _stage_then_restart(
         tmp_path,
         os.path.join(odd, "cve_raw.parquet"),
-        lambda src: jobs.start_cve_latest(spark, src, out, ckpt, buckets=4, max_files=1),
+        lambda src: jobs.start_cve_latest(spark, src, out, ckpt, compact_every=3, max_files=1),
     )
-    latest = spark.read.parquet(out)
+    latest = jobs.read_cve_latest(spark, out)
     got = cves.tag_cves(cves.rate_cves(latest), "2025-06-01T06:00:00+00:00").select(
         *[c for c in cves.CVE_DETAIL_COLUMNS if c != "_ingested_at"]
     )
@@ -82,14 +82,41 @@ def test_package_history_stream_equals_replay(spark, odd, tmp_path, order):
     _stage_then_restart(
         tmp_path,
         os.path.join(odd, "package_raw.parquet"),
-        lambda src: jobs.start_package_history(spark, src, out, ckpt, buckets=4, max_files=1),
+        lambda src: jobs.start_package_history(spark, src, out, ckpt, compact_every=3, max_files=1),
         parts=8,
         order=order,
     )
-    streamed = spark.read.parquet(out).select(*HISTORY_COLUMNS)
+    streamed = jobs.read_package_history(spark, out)
     assert spark_rows(streamed)[1] == spark_rows(package_history(spark, odd))[1]
 
 
+def test_batches_are_appended_and_stopped_ones_replayed(spark, tmp_path):
+    path = str(tmp_path / "table")
+
+    def newest(rows):
+        return rows.groupBy("k").agg(F.max_by("v", state.BATCH).alias("v"), F.max(state.BATCH).alias(state.BATCH))
+
+    def append(batch_id, *rows):
+        state.append_batch(spark.createDataFrame(rows, "k int, v string"), path, batch_id, newest, compact_every=3)
+
+    def table():
+        return {r.k: r.v for r in newest(state.read_batches(spark, path)).collect()}
+
+    append(0, (1, "a"), (2, "a"))
+    append(1, (2, "b"))
+    append(1, (2, "b"))  # stored, but replayed after a restart
+    assert pq.read_table(f"{path}/{1:012d}-batch").num_rows == 1
+    append(2, (3, "c"))
+    assert table() == {1: "a", 2: "b", 3: "c"} and state.read_batches(spark, path).count() == 3
+    append(3, (1, "d"))
+    os.remove(f"{path}/{3:012d}-batch/_SUCCESS")  # as if the write had been stopped
+    assert table() == {1: "a", 2: "b", 3: "c"}
+    append(3, (1, "d"))
+    assert table() == {1: "d", 2: "b", 3: "c"}
+    with pytest.raises(ValueError, match="another checkpoint"):
+        state.check_checkpoint(spark, path, str(tmp_path / "new"))
+
+
 def test_landing_stream_lands_each_row_once(spark, odd, tmp_path):
     out, ckpt = str(tmp_path / "landed"), str(tmp_path / "ckpt")
     _stage_then_restart(
