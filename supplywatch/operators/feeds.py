@@ -34,23 +34,59 @@ def page_identity(raw: DataFrame) -> Column:
     return F.concat_ws(":", F.xxhash64(*cols).cast("string"), F.hash(*cols).cast("string"))
 
 
+def _text_fields(kind: T.DataType) -> set[str]:
+    """Names of all fields declared as text, at any depth."""
+    if isinstance(kind, T.ArrayType):
+        return _text_fields(kind.elementType)
+    if not isinstance(kind, T.StructType):
+        return set()
+    own = {f.name for f in kind if f.dataType == T.StringType()}
+    return own.union(*(_text_fields(f.dataType) for f in kind))
+
+
+def _untyped_texts(kind: T.DataType) -> T.DataType:
+    """The schema with texts as variants, which remember the JSON type."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _untyped_texts(f.dataType)) for f in kind])
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_untyped_texts(kind.elementType))
+    return T.VariantType() if kind == T.StringType() else kind
+
+
+def _only_texts(value: Column, kind: T.DataType) -> Column:
+    """A value read by :func:`_untyped_texts`, with NULL for texts that are numbers, objects or the like."""
+    if isinstance(kind, T.StructType):
+        fields = [_only_texts(value[f.name], f.dataType).alias(f.name) for f in kind]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(kind, T.ArrayType):
+        return F.transform(value, lambda item: _only_texts(item, kind.elementType))
+    if kind == T.StringType():
+        return F.when(F.schema_of_variant(value) == F.lit("STRING"), value.cast("string"))
+    return value
+
+
 def _array_elements(raw: DataFrame, element: T.StructType) -> DataFrame:
     """One row per element of every page that is a JSON array, with page identity and position.
 
-    The payload is parsed exactly once, unless that fails for an array: one
-    element that is no object fails the whole parse, so the elements of such
-    a page are parsed one by one and that element gives a row of nulls.
+    The payload is parsed exactly once, but for two kinds of pages whose
+    elements are parsed one by one: those with an element that is no object,
+    which fails the whole parse (that element gives a row of nulls), and those
+    with a text field that holds another JSON type, which the plain parse
+    would turn into text (it gives NULL).
     An outer generator is used and empty
     or unparsable pages are dropped after it: a plain ``explode`` would make
     Spark infer a not-null filter on the parsed array and push it below the
     projection, parsing every payload a second time.
     """
     texts = F.from_json(F.col("raw_data"), T.ArrayType(T.StringType()))
-    singly = F.transform(texts, lambda text: F.from_json(text, element))
+    singly = F.transform(texts, lambda text: _only_texts(F.from_json(text, _untyped_texts(element)), element))
+    names = "|".join(sorted(_text_fields(element)))
+    mistyped = F.col("raw_data").rlike(rf'"(?:{names})"\s*:\s*[^\s"n]')
+    at_once = F.when(~mistyped, F.from_json(F.col("raw_data"), T.ArrayType(element)))
     parsed = raw.where(F.col("raw_data").rlike(r"^\s*\[")).select(
         *[c for c in raw.columns if c != "raw_data"],
         page_identity(raw).alias("_page"),
-        F.coalesce(F.from_json(F.col("raw_data"), T.ArrayType(element)), singly).alias("_items"),
+        F.coalesce(at_once, singly).alias("_items"),
     )
     keep = [c for c in raw.columns if c != "raw_data"]
     return parsed.select(*keep, "_page", F.posexplode_outer("_items").alias("_pos", "e")).where(

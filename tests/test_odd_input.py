@@ -36,6 +36,18 @@ def test_every_valid_array_page_gives_its_elements(spark, text, ids):
     assert sorted((r.package_id for r in feeds.parse_packages(page).collect()), key=str) == sorted(ids, key=str)
 
 
+def test_text_fields_of_another_type_are_null(spark):
+    text = """[{"id": "a", "name": 5, "description": {"x": 1}, "version": "1.0", "downloads": 7,
+        "publisher": {"id": true, "name": "p", "verified": true}, "keywords": ["k", 3]},
+        {"id": "b", "name": null, "version": "2"}]"""
+    page = spark.createDataFrame([(text, "s", dt.datetime(2025, 6, 1), "2025-06-01", 200, 2)], ENVELOPE)
+    a, b = sorted(feeds.parse_packages(page).collect(), key=lambda r: r.package_id)
+    assert (a.name, a.description, a.version, a.downloads) == (None, None, "1.0", 7)
+    assert (a.publisher_id, a.publisher_name, a.is_verified) == (None, "p", True)
+    assert a.keywords == ["k", None]
+    assert (b.package_id, b.name, b.version, b.keywords) == ("b", None, "2", None)
+
+
 def test_pages_that_differ_in_which_column_is_null_are_two_pages(spark):
     rows = [('[{"id": "a"}]', "s", dt.datetime(2025, 6, 1), "2025-06-01", *x) for x in ((None, 1), (1, None))]
     assert feeds.parse_packages(spark.createDataFrame(rows, ENVELOPE)).count() == 2
