@@ -34,7 +34,7 @@ from supplywatch.plans.inputs import (
     repo_metrics_table,
 )
 from supplywatch.plans.registry import package_risk_scores, refresh_packages
-from supplywatch.session import new_run_dir
+from supplywatch.session import materialize, new_run_dir
 from supplywatch.sources.raw import fetch_micros, micros_lit, read_optional_table
 from supplywatch.sources.sinks import read_current, replace_table, upsert
 
@@ -224,18 +224,17 @@ def backfill_daily_summaries(
     per_fetch = fetches.withColumn("_r", F.row_number().over(newest_in_fetch)).where(F.col("_r") == 1)
     cve_valid = _valid_until_next_fetch(per_fetch, "cve_id", "fetched_at")
     rated = cves.tag_cves(cves.rate_cves(cve_valid), F.col("fetched_at"))
-    cve_counts = _running_sums(
-        rated,
-        times,
-        time_list,
-        {
-            "total_cves": F.lit(1),
-            "critical_cves": F.when(F.col("severity") == F.lit("CRITICAL"), 1).otherwise(0),
-            "high_cves": F.when(F.col("severity") == F.lit("HIGH"), 1).otherwise(0),
-            "relevant_cves": F.when(F.col("is_relevant") == F.lit(True), 1).otherwise(0),
-        },
+    cve_measures = {
+        "total_cves": F.lit(1),
+        "critical_cves": F.when(F.col("severity") == F.lit("CRITICAL"), 1).otherwise(0),
+        "high_cves": F.when(F.col("severity") == F.lit("HIGH"), 1).otherwise(0),
+        "relevant_cves": F.when(F.col("is_relevant") == F.lit(True), 1).otherwise(0),
+    }
+    # one row per fetch time and score, stored because both the counts and the maximum read it
+    cve_events = materialize(_events(rated, cve_measures, "cvss_score"), "cve-events")
+    cve_part = _running_sums(cve_events, times, list(cve_measures)).join(
+        _running_max(cve_events, time_list, "total_cves", "cvss_score", "max_cvss_score"), "T", "left"
     )
-    cve_part = cve_counts.join(_running_max(rated, time_list, "cvss_score", "max_cvss_score"), "T", "left")
 
     appearances = feeds.issue_appearances(raw(spark, folder, "issue_raw")).where(F.col("issue_id").isNotNull())
     newest_state = Window.partitionBy("issue_id", "fetched_at").orderBy(F.col("updated_at").desc_nulls_last())
@@ -245,17 +244,13 @@ def backfill_daily_summaries(
     monitored = activity.tag_security_issues(issue_valid.where(F.col("repo_name") == F.lit(repo_name)))
     open_ = F.col("state") == F.lit("open")
     sec = F.col("is_security_related") == F.lit(True)
-    issue_part = _running_sums(
-        monitored,
-        times,
-        time_list,
-        {
-            "total_issues": F.lit(1),
-            "open_issues": F.when(open_, 1).otherwise(0),
-            "security_issues": F.when(sec, 1).otherwise(0),
-            "open_security_issues": F.when(open_ & sec, 1).otherwise(0),
-        },
-    )
+    issue_measures = {
+        "total_issues": F.lit(1),
+        "open_issues": F.when(open_, 1).otherwise(0),
+        "security_issues": F.when(sec, 1).otherwise(0),
+        "open_security_issues": F.when(open_ & sec, 1).otherwise(0),
+    }
+    issue_part = _running_sums(_events(monitored, issue_measures), times, list(issue_measures))
 
     repo = feeds.parse_repo_snapshots(raw(spark, folder, "repo_raw")).where(F.col("repo_name") == F.lit(repo_name))
     # among snapshots taken at the same time the one with the most stars counts, so it is ordered last
@@ -306,52 +301,54 @@ def _valid_until_next_fetch(rows: DataFrame, key: str, time: str, tie: str | Non
     return rows.withColumn("_until", F.lead(time).over(w))
 
 
-def _first_time_at_or_after(time_list: Column, t: Column) -> Column:
-    """The first snapshot time not before ``t`` (NULL when there is none or ``t`` is NULL)."""
-    return F.get(F.filter(time_list, lambda x: t.isNotNull() & (x >= t)), 0)
+def _events(rows: DataFrame, measures: dict[str, Column], *keys: str) -> DataFrame:
+    """Per fetch time ``T`` (and ``keys``): how much each measure changes there.
 
-
-def _running_sums(rows: DataFrame, times: DataFrame, time_list: Column, measures: dict[str, Column]) -> DataFrame:
-    """Per snapshot time ``T``: the sum of each measure over rows valid at ``T`` (``fetched_at <= T < _until``)."""
-    start = _first_time_at_or_after(time_list, F.col("fetched_at"))
-    end = _first_time_at_or_after(time_list, F.col("_until"))
-    names = list(measures)
-    marked = rows.select(start.alias("_start"), end.alias("_end"), *[measures[n].alias(n) for n in names])
-    opened = marked.where(F.col("_start").isNotNull()).select(F.col("_start").alias("T"), *names)
-    closed = marked.where(F.col("_start").isNotNull() & F.col("_end").isNotNull()).select(
-        F.col("_end").alias("T"), *[(-F.col(n)).alias(n) for n in names]
+    A row adds its measures at ``fetched_at`` and takes them away at ``_until``.
+    """
+    steps = F.array(
+        F.struct(F.col("fetched_at").alias("T"), F.lit(1).alias("sign")),
+        F.struct(F.col("_until").alias("T"), F.lit(-1).alias("sign")),
+    )
+    changes = rows.where(F.col("fetched_at").isNotNull()).select(
+        *keys, *[m.alias(n) for n, m in measures.items()], F.inline(steps)
     )
-    events = opened.unionByName(closed).groupBy("T").agg(*[F.sum(n).alias(n) for n in names])
-    # one row per snapshot time: a running sum over a handful of rows
+    return (
+        changes.where(F.col("T").isNotNull())
+        .groupBy("T", *keys)
+        .agg(*[F.sum(F.col(n) * F.col("sign")).alias(n) for n in measures])
+    )
+
+
+def _running_sums(events: DataFrame, times: DataFrame, names: list[str]) -> DataFrame:
+    """Per snapshot time ``T``: the sum of all changes up to and including ``T``."""
+    per_time = events.groupBy("T").agg(*[F.sum(n).alias(n) for n in names])
+    # one row per fetch time, so the running sum is over a small table
+    filled = per_time.join(times.withColumn("_snapshot", F.lit(True)), "T", "full_outer")
     running = Window.orderBy("T").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = times.join(events, "T", "left")
-    return filled.select("T", *[F.sum(F.coalesce(F.col(n), F.lit(0))).over(running).alias(n) for n in names])
+    sums = [F.sum(F.coalesce(F.col(n), F.lit(0))).over(running).alias(n) for n in names]
+    return filled.select("T", "_snapshot", *sums).where(F.col("_snapshot")).drop("_snapshot")
 
 
-def _running_max(rows: DataFrame, time_list: Column, value: str, name: str) -> DataFrame:
+def _running_max(events: DataFrame, time_list: Column, count: str, value: str, name: str) -> DataFrame:
     """Per snapshot time ``T``: the greatest non-NULL ``value`` among rows valid at ``T``.
 
-    Events are counted per distinct value; a value is present between its
-    event times while its running count is positive, so the expansion to
-    snapshot times is over distinct values, not rows.
+    A value is present between its event times while its running ``count`` is
+    positive, so the expansion to snapshot times is over distinct values, not rows.
     """
-    start = _first_time_at_or_after(time_list, F.col("fetched_at"))
-    end = _first_time_at_or_after(time_list, F.col("_until"))
-    marked = rows.where(F.col(value).isNotNull()).select(start.alias("_start"), end.alias("_end"), F.col(value).alias("_v"))
-    opened = marked.where(F.col("_start").isNotNull()).select(F.col("_start").alias("T"), "_v", F.lit(1).alias("_d"))
-    closed = marked.where(F.col("_start").isNotNull() & F.col("_end").isNotNull()).select(
-        F.col("_end").alias("T"), "_v", F.lit(-1).alias("_d")
-    )
-    events = opened.unionByName(closed).groupBy("_v", "T").agg(F.sum("_d").alias("_d"))
-    per_value = Window.partitionBy("_v").orderBy("T")
-    # each value is present from an event time until its next event time while its running count is positive
+    per_value = Window.partitionBy(value).orderBy("T")
+    so_far = per_value.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     spans = (
-        events.withColumn("_n", F.sum("_d").over(per_value.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .withColumn("_until", F.lead("T").over(per_value))
+        events.where(F.col(value).isNotNull())
+        .select(
+            F.col("T").alias("fetched_at"),
+            F.lead("T").over(per_value).alias("_until"),
+            F.sum(count).over(so_far).alias("_n"),
+            value,
+        )
         .where(F.col("_n") > 0)
-        .withColumnRenamed("T", "fetched_at")
     )
-    return _covered_times(spans, time_list).groupBy("T").agg(F.max("_v").alias(name))
+    return _covered_times(spans, time_list).groupBy("T").agg(F.max(value).alias(name))
 
 
 def _covered_times(rows: DataFrame, time_list: Column) -> DataFrame:
