@@ -12,6 +12,7 @@ from pyspark.sql.window import Window
 from supplywatch.functions.text import contains_any
 from supplywatch.functions.timestamps import date_lit, days_between, ts_lit
 from supplywatch.functions.versions import version_at_least
+from supplywatch.session import materialize
 
 # Watched terms in CVE descriptions under the standard profile and the refresh profile.
 STANDARD_TERMS = ("agent", "llm", "ai", "code")
@@ -151,14 +152,14 @@ def vulnerability_timeline(
     installs in the 7 and 30 days from the release whose version is at least
     the fixed version, as a percentage rounded half up to 2 decimals.
 
-    Installs meet patches on ``package_id`` plus a time range, and one package
-    can hold a large share of all installs. Install counts per package (an
-    aggregate that combines map-side) find the hot packages: those with more
-    than one shuffle partition's share of all installs, so at most one per
+    CVEs fixed by the same release share one count, so an install is joined
+    once per release of its package, not once per CVE. One package can hold a
+    large share of the installs: those with more than one shuffle partition's
+    share of all installs of fixed packages are hot, at most one per
     partition. Only their installs are spread over ``salt_buckets`` buckets
     (default: the shuffle partition count) by install id, and only their
-    patches are repeated per bucket; every other package keeps bucket 0. The
-    per-CVE sums then combine map-side.
+    releases are repeated per bucket; every other package keeps bucket 0. The
+    sums per release then combine map-side.
     """
     cutoff = ts_lit(as_of)
     fix_rows = fixes.where(F.col("released_at").isNotNull() & (F.col("released_at") <= cutoff)).select(
@@ -169,14 +170,18 @@ def vulnerability_timeline(
     )
     patches = fix_rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
 
+    release = ["package_id", "fixed_version", "released_at"]
+    releases = patches.select(*release).distinct()
+
     spark = installs.sparkSession
     buckets = salt_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    per_package = installs.groupBy("package_id").agg(F.count(F.lit(1)).alias("_n"))
+    counts = installs.groupBy("package_id").agg(F.count(F.lit(1)).alias("_n"))
+    per_package = materialize(counts.join(releases, "package_id", "left_semi"), "installs-per-package")
     total = per_package.agg(F.sum("_n").alias("_total")).first()["_total"] or 0
     hot = per_package.where(F.col("_n") > F.lit(total / max(buckets, 1))).select("package_id", F.lit(True).alias("_hot"))
-    # at most `buckets` packages can each exceed 1/buckets of all installs: a bounded broadcast
+    # at most `buckets` packages can each exceed 1/buckets of these installs: a bounded broadcast
     hot = F.broadcast(hot)
-    salted_patches = patches.join(hot, "package_id", "left").withColumn(
+    salted_releases = releases.join(hot, "package_id", "left").withColumn(
         "_salt",
         F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))),
     )
@@ -189,7 +194,7 @@ def vulnerability_timeline(
     in30 = F.col("i.installed_at") < p_rel + F.expr("INTERVAL 30 DAYS")
     upgraded = version_at_least(F.col("i.version"), F.col("p.fixed_version"))
     adoption = (
-        salted_patches.alias("p")
+        salted_releases.alias("p")
         .join(
             salted_installs.alias("i"),
             (F.col("i.package_id") == F.col("p.package_id"))
@@ -197,7 +202,7 @@ def vulnerability_timeline(
             & (F.col("i.installed_at") >= p_rel)
             & in30,
         )
-        .groupBy(F.col("p.cve_id").alias("cve_id"))
+        .groupBy(*[F.col(f"p.{c}").alias(f"_{c}") for c in release])
         .agg(
             F.count_if(in7).alias("n7"),
             F.count_if(in7 & upgraded).alias("u7"),
@@ -212,7 +217,8 @@ def vulnerability_timeline(
         return F.when(F.col(n) > 0, (hundredths.cast("decimal(12,0)") / F.lit(100)).cast("decimal(5,2)"))
 
     base = cves.where(F.col("cve_id").isNotNull()).select("cve_id", "published_date", "severity")
-    out = base.join(patches, "cve_id", "left").join(adoption, "cve_id", "left")
+    same_release = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in release]
+    out = base.join(patches, "cve_id", "left").join(adoption, same_release, "left")
     disclosed = F.to_date("published_date")
     patched = F.to_date("released_at")
     return out.select(
