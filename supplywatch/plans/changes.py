@@ -98,7 +98,9 @@ def _apply_snapshot_at(spark: SparkSession, log: DataFrame, previous: DataFrame
         newest_version = previous.agg(F.unix_micros(F.max("valid_from")).alias("m")).first()["m"]
         if newest_version is not None and t < newest_version:
             raise SnapshotRefused("the snapshot is older than the newest history version")
-    records, conflicts = history.snapshot_records(feeds.parse_packages(log.where(F.col("fetched_at") == micros_lit(t))))
+    # stored, since the records and the conflicts are written separately
+    listed = materialize(feeds.parse_packages(log.where(F.col("fetched_at") == micros_lit(t))), "snapshot")
+    records, conflicts = history.snapshot_records(listed)
     # One folder per snapshot, overwritten on a rerun, so quarantining is idempotent.
     conflicts.withColumnRenamed("fetched_at", "snapshot_at").write.mode("overwrite").parquet(
         f"{table_dir}/package_history_quarantine/snapshot_micros={t}"
