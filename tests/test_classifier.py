@@ -19,7 +19,15 @@ def test_scores_cover_the_newest_snapshot_and_rank_well(spark, sf001, tmp_path):
     assert auc is not None and auc >= 0.70
 
 
-def test_training_never_sees_holdout_packages(spark, sf0001):
-    records = feeds.parse_packages(read_table(spark, sf0001, "package_raw"))
-    train_rows = records.where(F.col(classifier.LABEL).isNotNull() & ~classifier.in_holdout(F.col("package_id")))
-    assert train_rows.where(F.lower(F.substring("package_id", -1, 1)).isin("c", "d", "e", "f")).count() == 0
+def test_training_never_sees_holdout_packages(spark, sf001):
+    records = feeds.parse_packages(read_table(spark, sf001, "package_raw")).cache()
+    held_out = F.lower(F.substring("package_id", -1, 1)).isin("c", "d", "e", "f")
+    label = F.col(classifier.LABEL)
+    flipped = records.withColumn(classifier.LABEL, F.when(held_out, ~label).otherwise(label))
+
+    def weights(rows):
+        return classifier.train(rows).stages[-1].coefficients.toArray().round(6).tolist()
+
+    assert weights(flipped) == weights(records)
+    assert weights(records.withColumn(classifier.LABEL, F.when(held_out, label).otherwise(~label))) != weights(records)
+    records.unpersist()
