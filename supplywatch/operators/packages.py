@@ -234,28 +234,26 @@ def nearest_rank_percentile(df: DataFrame, column: str, q: float, min_accuracy:
     distinct values inside the bracket are then ranked exactly. With ``n``
     values the sketch accuracy is ``max(min_accuracy, sqrt(n))``, so both the
     sketch and the bracket hold on the order of ``sqrt(n)`` values and no
-    task ever holds the whole column. If the bracket misses (the sketch's
-    error bound is probabilistic in edge cases), it widens to the full range,
-    so the answer is always exact. The column is written once (a single
-    numeric column) and every pass reads that copy.
+    task ever holds the whole column. The bracket is three times as wide as the
+    sketch's error bound; should it miss all the same, it grows step by step
+    until it holds the answer, so the result is always exact. The column is
+    written once (a single numeric column) and every pass reads that copy.
     """
+    if not 0 <= q <= 1:
+        raise ValueError("q must be between 0 and 1")
     values = materialize(df.where(F.col(column).isNotNull()).select(F.col(column).alias("v")), "percentile_values")
     n = values.count()
     if not n:
         return None
     accuracy = max(min_accuracy, math.isqrt(n))
-    margin = 3.0 / accuracy
-    stats = values.agg(
-        F.min("v").alias("lo_all"),
-        F.max("v").alias("hi_all"),
-        F.percentile_approx("v", [max(0.0, q - margin), min(1.0, q + margin)], accuracy).alias("br"),
-    ).first()
     # k = ceil(q * n) without floating-point error for decimal q such as 0.9.
     k = max(1, int(-(-Fraction(str(q)) * n // 1)))
-    for lo, hi in ((stats["br"][0], stats["br"][1]), (stats["lo_all"], stats["hi_all"])):
+    margin = 3.0 / accuracy
+    while True:
+        # at 0 and 1 the sketch gives the smallest and greatest value, so the widest bracket holds every value
+        ends = [max(0.0, q - margin), min(1.0, q + margin)]
+        lo, hi = values.agg(F.percentile_approx("v", ends, accuracy).alias("ends")).first()["ends"]
         below = values.where(F.col("v") < lo).count()
-        if below >= k:
-            continue
         bracket = values.where(F.col("v").between(lo, hi)).groupBy("v").agg(F.count(F.lit(1)).alias("c"))
         w = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         hit = (
@@ -264,9 +262,9 @@ def nearest_rank_percentile(df: DataFrame, column: str, q: float, min_accuracy:
             .agg(F.min("v").alias("v"))
             .first()["v"]
         )
-        if hit is not None:
+        if below < k and hit is not None:
             return hit
-    return None
+        margin *= 8
 
 
 POPULARITY_COLUMNS = ["package_id", "name", "publisher_id", "downloads", "threshold"]
