@@ -7,6 +7,10 @@ A phrase stands in the document exactly where one diagonal has all of the phrase
 votes. Longer notices may have words added or missing, which moves later votes to a
 neighbouring diagonal, so nearby diagonals are merged before their votes are counted.
 
+One word more or less can make another license of a notice ("GNU Lesser General Public
+License"). The words of a found span that tell licenses apart are therefore compared with
+the template's, and the span counts only if both name the same license.
+
 Only built-in expressions are used. The exploded runs go through a broadcast join with
 the small template table, so nothing but the matches is shuffled.
 """
@@ -41,17 +45,63 @@ NOTICES = {
     "the following conditions are met": "bsd",
     "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
     "public license as published by the free software foundation": "gpl",
-    "this work is licensed under a creative commons attribution 4 0 international license": "cc-by",
+    "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general "
+    "public license as published by the free software foundation": "lgpl",
+    "this program is free software you can redistribute it and or modify it under the terms of the gnu affero general "
+    "public license as published by the free software foundation": "agpl",
+} | {
+    f"this work is licensed under a creative commons attribution {terms}4 0 international license": label
+    for terms, label in {
+        "": "cc-by",
+        "noncommercial ": "cc-by-nc",
+        "non commercial ": "cc-by-nc",
+        "noderivatives ": "cc-by-nd",
+        "no derivatives ": "cc-by-nd",
+        "sharealike ": "cc-by-sa",
+        "share alike ": "cc-by-sa",
+        "noncommercial sharealike ": "cc-by-nc-sa",
+        "non commercial share alike ": "cc-by-nc-sa",
+        "noncommercial noderivatives ": "cc-by-nc-nd",
+        "non commercial no derivatives ": "cc-by-nc-nd",
+    }.items()
+}
+
+#: Words, alone or with the next one, that tell a license from others with nearly the same notice.
+TELLING = {
+    "apache": "apache", "version 1": "version 1", "gnu": "gnu", "affero": "affero",
+    "lesser": "lesser", "library general": "lesser", "creative": "creative",
+    "nc": "nc", "noncommercial": "nc", "non commercial": "nc",
+    "nd": "nd", "noderivatives": "nd", "noderivs": "nd", "no derivatives": "nd", "no derivative": "nd", "no derivs": "nd",
+    "sa": "sa", "sharealike": "sa", "share alike": "sa",
 }
 
 
+def telling_words(words: Column) -> Column:
+    """Place and meaning of every word in ``TELLING``, in order."""
+    firsts = sorted({phrase.split()[0] for phrase in TELLING})
+    meaning = F.create_map(*(F.lit(x) for pair in TELLING.items() for x in pair))
+    few = F.filter(
+        F.transform(words, lambda w, i: F.when(w.isin(firsts), F.struct(i.alias("at"), w.alias("word"), F.get(words, i + 1).alias("next")))),
+        lambda x: x.isNotNull(),
+    )
+    named = F.transform(
+        few, lambda x: F.struct(x["at"].alias("at"), F.coalesce(meaning[x["word"]], meaning[F.concat_ws(" ", x["word"], x["next"])]).alias("name"))
+    )
+    return F.filter(named, lambda x: x["name"].isNotNull())
+
+
+def _names(telling: Column) -> Column:
+    return F.array_sort(F.array_distinct(F.transform(telling, lambda x: x["name"])))
+
+
 def template_grams(spark: SparkSession) -> DataFrame:
-    """One row per run of words of each template: its hash, place, and the template's number of runs."""
+    """One row per run of words of each template: its hash and place, with the template's number of runs and telling words."""
     rows = [(text, label, True) for text, label in PHRASES.items()] + [(t, label, False) for t, label in NOTICES.items()]
     templates = spark.createDataFrame(rows, "template string, label string, phrase boolean")
     grams = gram_hashes(F.split("template", " "), GRAM_WORDS)
-    return templates.withColumn("runs", F.size(grams)).select(
-        "template", "label", "phrase", "runs", F.posexplode_outer(grams).alias("template_at", "gram")
+    names = _names(telling_words(F.split("template", " ")))
+    return templates.withColumn("runs", F.size(grams)).withColumn("names", names).select(
+        "template", "label", "phrase", "runs", "names", F.posexplode_outer(grams).alias("template_at", "gram")
     )
 
 
@@ -69,8 +119,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         split.select("doc_id", "text_key", F.posexplode_outer(gram_hashes(F.col("words"), GRAM_WORDS)).alias("at", "gram"))
         .join(F.broadcast(template_grams(docs.sparkSession)), "gram")
         .withColumn("diagonal", F.col("at") - F.col("template_at"))
-        .groupBy("doc_id", "text_key", "template", "label", "phrase", "runs", "diagonal")
-        .agg(F.count_distinct("template_at").alias("votes"))
+        .groupBy("doc_id", "text_key", "template", "label", "phrase", "runs", "names", "diagonal")
+        .agg(F.count_distinct("template_at").alias("votes"), F.min("at").alias("first"), F.max("at").alias("last"))
     )
     own = Window.partitionBy("doc_id", "text_key", "template").orderBy("diagonal")
     gap = F.col("diagonal") - F.lag("diagonal").over(own)
@@ -78,21 +128,31 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     copies = (
         votes.withColumn("begins", (F.col("phrase") | gap.isNull() | (gap > NEIGHBOURS)).cast("int"))
         .withColumn("copy", F.sum("begins").over(own))
-        .groupBy("doc_id", "text_key", "template", "label", "phrase", "runs", "copy")
-        .agg(F.min("diagonal").alias("start"), F.sum("votes").alias("votes"))
+        .groupBy("doc_id", "text_key", "template", "label", "phrase", "runs", "names", "copy")
+        .agg(
+            F.min("diagonal").alias("start"),
+            F.sum("votes").alias("votes"),
+            F.min("first").alias("first"),
+            (F.max("last") + GRAM_WORDS - 1).alias("last"),
+        )
         .withColumn("coverage", F.least(F.lit(1.0), F.col("votes") / F.col("runs")))
     )
     base = F.col("phrase") & (F.col("votes") == F.col("runs"))
-    found = base | (~F.col("phrase") & (F.col("coverage") >= MIN_COVERAGE))
+    likely = ~F.col("phrase") & (F.col("coverage") >= MIN_COVERAGE)
     per_doc = copies.groupBy("doc_id", "text_key").agg(
         F.count_if(base).alias("n_base"),
         F.min(F.when(base, F.col("start"))).cast("long").alias("first_word"),
         F.max(F.when(base, F.col("start"))).cast("long").alias("last_word"),
-        _listed(F.when(base, F.col("label"))).alias("base_labels"),
-        _listed(F.when(found, F.col("label"))).alias("labels"),
+        F.array_sort(F.collect_set(F.when(base, F.col("label")))).alias("phrases"),
+        F.collect_list(F.when(likely, F.struct("label", "names", "first", "last"))).alias("notices"),
         F.max("coverage").alias("score"),
     )
-    counted = split.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), F.size("words").cast("long").alias("n_words"))
+    counted = split.select(
+        F.col("doc_id").alias("id"),
+        F.col("text_key").alias("key"),
+        F.size("words").cast("long").alias("n_words"),
+        telling_words(F.col("words")).alias("telling"),
+    )
     same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key"))
     return counted.join(per_doc, same, "left").select(
         F.col("id").alias("doc_id"),
@@ -100,13 +160,19 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         F.coalesce("n_base", F.lit(0)).alias("n_base"),
         "first_word",
         "last_word",
-        *(F.coalesce(c, F.lit("")).alias(c) for c in ("base_labels", "labels")),
+        F.concat_ws(",", "phrases").alias("base_labels"),
+        F.concat_ws(",", F.array_sort(F.array_union("phrases", _verified(F.col("notices"), F.col("telling"))))).alias("labels"),
         F.coalesce("score", F.lit(0.0)).alias("score"),
     )
 
 
-def _listed(label: Column) -> Column:
-    return F.concat_ws(",", F.array_sort(F.collect_set(label)))
+def _verified(notices: Column, telling: Column) -> Column:
+    """Labels of the notices whose span in the document has the same telling words as the template."""
+
+    def same_license(notice: Column) -> Column:
+        return _names(F.filter(telling, lambda x: x["at"].between(notice["first"], notice["last"]))) == notice["names"]
+
+    return F.transform(F.filter(notices, same_license), lambda notice: notice["label"])
 
 
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:

@@ -63,6 +63,31 @@ def test_license_phrases_and_notices(spark):
     assert 0 < found[4].score < 1
 
 
+def test_notices_of_similar_licenses_are_told_apart(spark):
+    work = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    free = "This {} is free software: you can redistribute it and/or modify it under the terms of the {} as published by the Free Software Foundation"
+    file = 'Licensed under the {} License, Version {} (the "License"); you may not use this file except in compliance with the License.'
+    expected = {
+        work.format(""): "cc-by",
+        work.format("-NonCommercial"): "cc-by-nc",
+        work.format("-NonCommercial-NoDerivatives"): "cc-by-nc-nd",
+        work.format("-NoDerivatives"): "cc-by-nd",
+        work.format("-ShareAlike"): "cc-by-sa",
+        work.format(" Non-Commercial Share-Alike"): "cc-by-nc-sa",
+        free.format("program", "GNU General Public License"): "gpl",
+        free.format("library", "GNU General Public License"): "gpl",
+        free.format("program", "GNU Lesser General Public License"): "lgpl",
+        free.format("library", "GNU Library General Public License"): "lgpl",
+        free.format("program", "GNU Affero General Public License"): "agpl",
+        file.format("Apache", "2.0"): "apache-2",
+        file.format("Educational Community", "2.0"): "",
+        file.format("Apache", "1.1"): "",
+    }
+    rows = [*expected, " and ".join(list(expected)[:2])]
+    found = {r.doc_id: r.labels for r in license_scan.scan_licenses(frame(spark, rows)).collect()}
+    assert [found[i] for i in range(len(rows))] == [*expected.values(), "cc-by,cc-by-nc"]
+
+
 @pytest.mark.parametrize("sizes", [{"a": 5000, "b": 300, "c": 9000, None: 800}, {"a": 10}, {"a": 0, "b": 50}])
 def test_mixture_targets_and_takes(spark, sizes):
     rng = random.Random(6)
