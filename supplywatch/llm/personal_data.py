@@ -32,11 +32,14 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: Cyrillic and Greek letters drawn like Latin ones, and the Latin letters they pass for.
 LOOKALIKE = dict(zip("аеорсухіјѕԁһνοαερικАВЕКМНОРСТХІЈ", "aeopcyxijsdhvoaepikABEKMHOPCTXIJ", strict=True))
 DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
-DIGIT = re.compile(rf"\b(?:{'|'.join(DIGIT_WORDS)})\b", re.IGNORECASE | re.ASCII)
-SPOKEN_NUMBER = re.compile(
-    rf"(?:\bplus\s+)?\b(?:{'|'.join(DIGIT_WORDS)})\b(?:[\s,.-]{{1,3}}(?:{'|'.join(DIGIT_WORDS)})\b){{8,18}}",
-    re.IGNORECASE | re.ASCII,
+_WORD = rf"\b(?:{'|'.join(DIGIT_WORDS)})\b"
+#: Digits and digit words in a row, two at least.
+MIXED_NUMBER = re.compile(
+    rf"(?:\bplus\s+)?(?:{_WORD}|(?<![0-9])[0-9]++)(?:[\s,.()-]{{1,3}}(?:{_WORD}|[0-9]++))+", re.IGNORECASE | re.ASCII
 )
+NUMBER_PART = re.compile(r"[a-z]+|[0-9]+|[^a-z0-9]+", re.IGNORECASE | re.ASCII)
+#: So many digit words in a row are a phone number also without a plus.
+SPOKEN_DIGITS = 9
 DISGUISED_ADDRESS = re.compile(
     r"[A-Za-z0-9_%+-]{1,64}(?:(?:\.|\s?(?:[\[({]\s?dot\s?[\])}]|\sdot\s)\s?)[A-Za-z0-9_%+-]{1,64}){0,4}"
     r"\s?(?:@|[\[({]\s?(?:at|@)\s?[\])}]|\sat\s)\s?"
@@ -44,6 +47,9 @@ DISGUISED_ADDRESS = re.compile(
     re.IGNORECASE | re.ASCII,
 )
 AT = re.compile(r"\s?(?:@|[\[({]\s?(?:at|@)\s?[\])}]|\sat\s)\s?", re.IGNORECASE | re.ASCII)
+#: "jane.doe at example.com": a plain "at" after a name that is no ordinary word.
+NAMED_AT = re.compile(r"[a-z][a-z0-9%+-]*[._0-9][a-z0-9._%+-]*\sat\s[a-z0-9-]+(?:\.[a-z0-9-]+)*\.[a-z]{2}", re.IGNORECASE | re.ASCII)
+PLAIN_AT = re.compile(r"\sat\s[a-z0-9-]+\.[a-z0-9]", re.IGNORECASE | re.ASCII)
 BRACKETED_AT = re.compile(r"[\[({]\s?(?:at|@)\s?[\])}]")
 DOT = re.compile(r"\s?(?:[\[({]\s?(?:dot|\.)\s?[\])}]|\sdot\s)\s?", re.IGNORECASE | re.ASCII)
 
@@ -97,16 +103,19 @@ class Rewritten:
         self.ends = self.starts + 1
 
     def rewrite(self, pattern: re.Pattern, replacement: Callable[[re.Match], str]) -> None:
-        """Replace every match that changes; each new character stands for the whole matched source span."""
+        """Replace every match that changes."""
+        self.replace((*m.span(), replacement(m)) for m in pattern.finditer(self.text))
+
+    def replace(self, edits: Iterable[tuple[int, int, str]]) -> None:
+        """Put new text for spans, given in order; each new character stands for the whole source span."""
         parts, starts, ends, done = [], [], [], 0
-        for m in pattern.finditer(self.text):
-            new = replacement(m)
-            if new == m[0]:
+        for start, end, new in edits:
+            if new == self.text[start:end]:
                 continue
-            parts += [self.text[done : m.start()], new]
-            starts += [self.starts[done : m.start()], np.full(len(new), self.starts[m.start()])]
-            ends += [self.ends[done : m.start()], np.full(len(new), self.ends[m.end() - 1])]
-            done = m.end()
+            parts += [self.text[done:start], new]
+            starts += [self.starts[done:start], np.full(len(new), self.starts[start])]
+            ends += [self.ends[done:start], np.full(len(new), self.ends[end - 1])]
+            done = end
         if parts:
             self.text = "".join([*parts, self.text[done:]])
             self.starts = np.concatenate([*starts, self.starts[done:]])
@@ -116,34 +125,67 @@ class Rewritten:
         return int(self.starts[start]), int(self.ends[end - 1])
 
 
-#: Characters outside Latin scripts, punctuation and symbols.
-FOREIGN = re.compile(r"[^\x00-\u024f\u2000-\u2bff\u3000-\u3003]")
+#: Characters outside Latin scripts, and blanks, hyphens, digits and letters that only look unlike ASCII.
+#: A dash is a hyphen between digits; elsewhere it is punctuation.
+FOREIGN = re.compile(
+    r"[^\x00-\u024f\u2000-\u2bff\u3001-\u3003]"
+    r"|[\xa0\xad\xb2\xb3\xb9\u2000-\u2011\u2024\u202f\u205f-\u2064\u2070-\u209c\u2100-\u214f\u2460-\u24ff\u2776-\u2793]"
+    r"|(?<=[\d)])[\u2012-\u2015\u2212](?=[\d(])"
+)
+INVISIBLE = frozenset("\xad\u200b\u200c\u200d\u2060\ufeff")
+HYPHENS = frozenset("\u2010\u2011\u2012\u2013\u2014\u2015\u2212")
 
 
 def _latin(match: re.Match) -> str:
     """The ASCII character that a look-alike or compatibility form stands for, else the character itself."""
     character = match[0]
-    plain = LOOKALIKE.get(character) or unicodedata.normalize("NFKC", character)
+    if character in INVISIBLE:
+        return ""
+    if character in HYPHENS:
+        return "-"
+    digit = unicodedata.digit(character, None)
+    plain = LOOKALIKE.get(character) or (unicodedata.normalize("NFKC", character) if digit is None else str(digit))
     return plain if len(plain) == 1 and plain.isascii() else character
 
 
-def _spoken(match: re.Match) -> str:
-    plus = "+" if match[0].lower().startswith("plus") else ""
-    return plus + "".join(str(DIGIT_WORDS.index(w.lower())) for w in DIGIT.findall(match[0]))
+def _spoken(text: str) -> Iterable[tuple[int, int, str]]:
+    """Edits that write digit words next to digits or other digit words as digits."""
+    for m in MIXED_NUMBER.finditer(text):
+        parts = [(m.start() + p.start(), m.start() + p.end(), p[0].lower()) for p in NUMBER_PART.finditer(m[0])]
+        if not any(p in DIGIT_WORDS for _, _, p in parts):
+            continue
+        plus = parts[0][2] == "plus" or text[max(0, m.start() - 2) : m.start()].endswith(("+", "+ ", "+("))
+        if parts[0][2] == "plus":
+            yield parts[0][0], parts[1][1], "+"
+            parts = parts[2:]
+        # numbers and what stands between them take turns
+        spoken = [p in DIGIT_WORDS for _, _, p in parts[::2]]
+        row = 0
+        for k, (start, end, part) in enumerate(parts):
+            if k % 2:
+                if spoken[k // 2] or spoken[k // 2 + 1]:
+                    yield start, end, "" if row >= SPOKEN_DIGITS and spoken[k // 2 + 1] else part if part in (".", "-", " ") else " "
+            elif spoken[k // 2]:
+                begins = k == 0 or not spoken[k // 2 - 1]
+                if begins:
+                    row = (spoken[k // 2 :] + [False]).index(False)
+                yield start, end, "+" * (begins and row >= SPOKEN_DIGITS and not plus) + str(DIGIT_WORDS.index(part))
 
 
 def _address(match: re.Match) -> str:
-    """The plain address; "look at example.com", where no dot is disguised, is ordinary prose and stays."""
+    """The plain address; "look at example.com", where nothing is disguised or like a name, is ordinary prose and stays."""
     name, host = AT.split(match[0], maxsplit=1)
-    if AT.search(match[0])[0].strip().lower() == "at" and not DOT.search(host):
+    if AT.search(match[0])[0].strip().lower() == "at" and not DOT.search(host) and not NAMED_AT.match(f"{DOT.sub('.', name)} at {host}"):
         return match[0]
     return f"{DOT.sub('.', name)}@{DOT.sub('.', host)}"
 
 
 def _disguises(text: str) -> tuple[bool, bool]:
-    """Whether a text has digit words enough for a number, and a word or sign that may disguise an address."""
+    """Whether a text has digits and digit words enough for an identifier, and a word or sign that may disguise an address."""
     low = text.lower()
-    return sum(low.count(w) for w in DIGIT_WORDS) >= 9, "dot" in low or BRACKETED_AT.search(low) is not None
+    words = sum(low.count(w) for w in DIGIT_WORDS)
+    spoken = words > 0 and words + sum(map(low.count, "0123456789")) >= 4
+    return spoken, "dot" in low or BRACKETED_AT.search(low) is not None or PLAIN_AT.search(low) is not None
 
 
 def disguised_identifiers(text: str) -> list[Span]:
@@ -151,15 +193,15 @@ def disguised_identifiers(text: str) -> list[Span]:
 
     A number written out in words counts as a phone number with 9 to 15 digits.
     """
-    spoken, addressed = _disguises(text)
-    if text.isascii() and not spoken and not addressed:
+    if text.isascii() and not any(_disguises(text)):
         return []
     plain = Rewritten(text)
     if not text.isascii():
         plain.rewrite(FOREIGN, _latin)
+    spoken, addressed = _disguises(plain.text)
     changed = plain.text != text
     if spoken:
-        plain.rewrite(SPOKEN_NUMBER, lambda m: s if (s := _spoken(m))[0] == "+" else f"+{s}")
+        plain.replace(_spoken(plain.text))
     if addressed:
         plain.rewrite(DISGUISED_ADDRESS, _address)
     if not changed and plain.text == text:
