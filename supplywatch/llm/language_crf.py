@@ -25,6 +25,7 @@ from supplywatch.llm.texts import (
     SpanHasher,
     Texts,
     Words,
+    code_point_ends,
     document_table,
     map_slices,
     mix,
@@ -37,6 +38,7 @@ CHAIN = 32
 FEATURE_BITS = 16
 HOLD_OUT_PARTS, HOLD_OUT = 3, 1
 UNKNOWN = "und"
+SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("language", pa.string()), ("probability", pa.float64())])
 
 
 def word_features(data: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -189,24 +191,51 @@ def train_crf(texts: list[str], labels: list[str], epochs: int = 4, batch: int =
     return model
 
 
-def label_texts(model: LanguageCrf, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Per text, the number of its language and that language's mean probability over all words."""
+def label_words(model: LanguageCrf, texts: Texts) -> tuple[Words, np.ndarray]:
+    """All words of the texts, and the probability of every language for each of them."""
     data = LOWER[texts.data]
     words = split_words(Texts(data, texts.offsets))
-    total = np.zeros((len(texts), len(model.languages)))
+    likely = np.empty((len(words.starts), len(model.languages)))
     if len(words.starts):
         evidence = model.evidence(*word_features(data, words), words)
         places, filled = chains_of(words)
-        likely, _ = marginals(evidence[places], filled, model.start, model.transitions)
-        doc, flat = words.doc, np.empty((len(words.starts), len(model.languages)))
-        flat[places[filled]] = likely[filled]
-        for k in range(len(model.languages)):
-            total[:, k] = np.bincount(doc, flat[:, k], len(texts))
+        likely[places[filled]] = marginals(evidence[places], filled, model.start, model.transitions)[0][filled]
+    return words, likely
+
+
+def label_texts(words: Words, likely: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per text, the number of its language and that language's mean probability over all words."""
+    count, doc = len(words.first) - 1, words.doc
+    total = np.column_stack([np.bincount(doc, column, count) for column in likely.T])
     best = total.argmax(axis=1)
-    share = total[np.arange(len(texts)), best] / np.maximum(np.diff(words.first), 1)
+    share = total[np.arange(count), best] / np.maximum(np.diff(words.first), 1)
     return best, np.clip(share, 0, 1)
 
 
+def language_spans(model: LanguageCrf, texts: Texts, words: Words, likely: np.ndarray, lettered: np.ndarray) -> pa.Array:
+    """Per text, its runs of words with one most likely language, from first to last; none for a text without letters."""
+    doc = words.doc
+    use = np.flatnonzero(lettered[doc])
+    doc, best = doc[use], likely[use].argmax(axis=1)
+    begins = np.ones(len(use), dtype=bool)
+    begins[1:] = (doc[1:] != doc[:-1]) | (best[1:] != best[:-1])
+    first = np.flatnonzero(begins)
+    last = np.append(first[1:], len(use))[: len(first)] - 1
+    sums = np.concatenate([[0], np.cumsum(likely[use, best])])
+    points = code_point_ends(texts)
+    before = points[texts.offsets[doc[first]]]
+    spans = pa.StructArray.from_arrays(
+        [
+            pa.array(points[words.starts[use[first]]] - before),
+            pa.array(points[words.ends[use[last]]] - before),
+            pa.array(np.array(model.languages, dtype=object)[best[first]], pa.string()),
+            pa.array(np.clip((sums[last + 1] - sums[first]) / (last + 1 - first), 0, 1)),
+        ],
+        ["start", "end", "language", "probability"],
+    )
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(doc[first], np.arange(len(texts) + 1)), pa.int32()), spans)
+
+
 def held_out() -> Column:
     """Documents that training never sees: those whose id's CRC-32 leaves 1 when divided by three."""
     return F.crc32(F.col("doc_id").cast("string")) % HOLD_OUT_PARTS == HOLD_OUT
@@ -220,9 +249,11 @@ def train_on_documents(docs: DataFrame, per_language: int = 300) -> LanguageCrf:
 
 
 def identify_languages(docs: DataFrame, model: LanguageCrf) -> DataFrame:
-    """Language and score of every document.
+    """Language and score of every document, and in ``spans`` the language of each of its parts.
 
-    A null text or one without any letter is ``und`` with score 0, as is every text if no
+    A span is a run of words in one language: start and exclusive end in code points, the
+    language, and its mean probability over these words. A document's language is the one
+    with the largest sum of word probabilities. A null text or one without any letter is ``und`` with score 0 and no spans, as is every text if no
     language could be learned. Repeated rows each get their own, equal, result; other
     columns are ignored.
     """
@@ -236,20 +267,24 @@ def identify_languages(docs: DataFrame, model: LanguageCrf) -> DataFrame:
         for i in np.flatnonzero(~lettered & (np.diff(texts.offsets) > 0)):
             lettered[i] = any(map(str.isalpha, batch.column("text")[int(i)].as_py() or ""))
         if model.languages:
-            best, share = label_texts(model, texts)
+            words, likely = label_words(model, texts)
+            best, share = label_texts(words, likely)
+            spans = language_spans(model, texts, words, likely, lettered)
             names = np.where(lettered, np.array(model.languages, dtype=object)[best], UNKNOWN)
         else:
             names, share = np.full(len(texts), UNKNOWN, dtype=object), np.zeros(len(texts))
+            spans = pa.array([[]] * len(texts), pa.list_(SPAN))
         return pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("held_out"), pa.array(names, pa.string()), pa.array(share * lettered)],
-            ["doc_id", "held_out", "lang_pred", "score"],
+            [batch.column("doc_id"), batch.column("held_out"), pa.array(names, pa.string()), pa.array(share * lettered), spans],
+            ["doc_id", "held_out", "lang_pred", "score", "spans"],
         )
 
     rows = document_table(docs).withColumn("held_out", held_out())
-    return map_slices(rows, work, "doc_id long, held_out boolean, lang_pred string, score double")
+    span = "struct<start: long, end: long, language: string, probability: double>"
+    return map_slices(rows, work, f"doc_id long, held_out boolean, lang_pred string, score double, spans array<{span}>")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document of ``folder``, learned from the documents that name theirs."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    return identify_languages(docs, train_on_documents(docs))
+    return identify_languages(docs, train_on_documents(docs)).drop("spans")

@@ -43,6 +43,19 @@ def test_switch_of_language_inside_a_text():
     assert [model.languages[k] for k in likely[filled].argmax(axis=1)] == ["en"] * 11 + ["de"] * 10
 
 
+def test_language_spans_of_mixed_text(spark):
+    english, german = "the cat and the dog sat in the house with them", "der hund und die katze sind nicht in dem haus"
+    model = language_crf.train_crf([f"{english} " * 20, f"{german} " * 20] * 20, ["en", "de"] * 20)
+    rows = [f"“{english}” {german}", german, "12 34", None, "", f"{german}\n{english} {german}"]
+    found = {r.doc_id: r for r in language_crf.identify_languages(frame(spark, rows), model).collect()}
+    parts = [[(s.language, rows[i][s.start : s.end]) for s in found[i].spans] for i in range(len(rows))]
+    assert parts == [
+        [("en", f"“{english}”"), ("de", german)], [("de", german)], [], [], [], [("de", german), ("en", english), ("de", german)],
+    ]
+    assert all(0.5 < s.probability <= 1 for r in found.values() for s in r.spans)
+    assert [found[i].lang_pred for i in (1, 2, 5)] == ["de", "und", "de"]
+
+
 def test_rules_reject_labelled_junk_and_keep_good_texts(spark, sf001, quality):
     rows = {r.doc_id: r for r in boosted_rules.quality_rules(spark, sf001).collect()}
     judged = [(rows[i].kept or rows[i].base_failed, rows[i].kept, q) for i, q in quality.items()]
