@@ -16,12 +16,11 @@ with every other shard's does not scale, so suffixes are dealt to shards by cont
 4. An anchor with very many different runs would overfill a shard. Its windows are merged
    across shards by their own hashes instead, with partial aggregation.
 
-Each document's repeated ranges then meet its text once, and the rest is hashed or kept.
+Each document's repeated ranges then meet its text once, and the rest is returned.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -246,9 +245,9 @@ def _covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 def remove_repeated(docs: DataFrame) -> DataFrame:
-    """What remains of every document: sizes, number of removed runs, and a digest of the kept bytes.
+    """What remains of every document (``kept``), with the numbers of removed bytes and runs.
 
-    A null text reads as empty; texts under 100 bytes are never touched. Rows that repeat an
+    The rest is binary, since a cut may split a character. A null text reads as empty; texts under 100 bytes are never touched. Rows that repeat an
     id and its text count as one document and get equal results; an id is expected to name
     one text. A null id comes before all others and is left whole. Other columns are ignored.
     """
@@ -256,7 +255,7 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = text_bytes(batch.column("text"))
-        removed, spans, digests = [], [], []
+        removed, spans, rest = [], [], []
         for i, (starts, ends) in enumerate(zip(batch.column("starts"), batch.column("ends"), strict=True)):
             kept = texts.data[texts.offsets[i] : texts.offsets[i + 1]]
             gone = np.zeros(len(kept), dtype=bool)
@@ -264,16 +263,27 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
                 gone = _covered(len(kept), starts.values.to_numpy(), ends.values.to_numpy())
             removed.append(int(gone.sum()))
             spans.append(int((gone & ~np.append(False, gone[:-1])).sum()) if len(gone) else 0)
-            digests.append(hashlib.sha256(kept[~gone].tobytes()).hexdigest())
+            rest.append(kept[~gone].tobytes())
         return pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(np.diff(texts.offsets)), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(digests)],
-            ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"],
+            [batch.column("doc_id"), pa.array(rest, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())],
+            ["doc_id", "kept", "n_removed", "n_spans"],
         )
 
     joined = document_table(docs).join(ranges, "doc_id", "left")
-    return map_slices(joined, work, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    return map_slices(joined, work, "doc_id long, kept binary, n_removed long, n_spans long")
+
+
+def rest_digests(rest: DataFrame) -> DataFrame:
+    """Sizes before and after removal and a SHA-256 of the kept bytes, from the result of ``remove_repeated``."""
+    return rest.select(
+        "doc_id",
+        (F.octet_length("kept") + F.col("n_removed")).alias("n_bytes"),
+        "n_removed",
+        "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
 
 
 def deduplicated_text(spark: SparkSession, folder: str) -> DataFrame:
-    """Remove repeated 100-byte strings from all documents of ``folder``."""
-    return remove_repeated(spark.read.parquet(f"{folder}/documents.parquet"))
+    """Digests of all documents of ``folder`` without their repeated 100-byte strings."""
+    return rest_digests(remove_repeated(spark.read.parquet(f"{folder}/documents.parquet")))

@@ -31,11 +31,18 @@ def expected_rest(rows: list[str | None]) -> dict[int, tuple]:
 def test_rest_equals_search_of_all_windows(spark, monkeypatch, most_runs):
     monkeypatch.setattr(repeated_text, "MOST_RUNS", most_runs)  # 1: anchors merge across shards
     rows = texts(seed=5)
-    found = repeated_text.remove_repeated(frame(spark, rows)).collect()
+    found = repeated_text.rest_digests(repeated_text.remove_repeated(frame(spark, rows))).collect()
     assert len(found) == len(rows) + 1
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in found} == expected_rest(rows)
 
 
+def test_remaining_bytes_are_returned(spark):
+    passage = "".join(chr(0x4E00 + k) for k in range(40))
+    rows = [f"one {passage}", f"two {passage} end", None]
+    found = {r.doc_id: bytes(r.kept) for r in repeated_text.remove_repeated(frame(spark, rows)).collect()}
+    assert found == {0: rows[0].encode(), 1: b"two end", 2: b""}
+
+
 def test_suffix_ranks_tell_windows_apart():
     rng = np.random.default_rng(0)
     data = rng.integers(97, 99, 3000).astype(np.uint8)
