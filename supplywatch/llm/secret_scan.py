@@ -43,18 +43,36 @@ HARMLESS = re.compile(
 )
 
 
+#: Keys without any digit are told from long names by a piece of so many letters, so many of them
+#: different, and a lower number of characters per token.
+LETTERS, DIFFERENT, STRICTER = re.compile(r"[A-Za-z]{16,}"), 8, 0.9
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """The token ranks of a ``.tiktoken`` vocabulary file."""
     with open(path, "rb") as file:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
+def _shuffled(letters: str) -> bool:
+    """Whether letters are neither a few repeated ones (numerals, gene sequences) nor mostly in alphabetical order."""
+    codes = letters.lower().encode()
+    in_order = sum(abs(a - b) == 1 for a, b in zip(codes, codes[1:], strict=False))
+    return len(set(codes)) >= DIFFERENT and 3 * in_order < len(codes)
+
+
 def looks_random(run: str, encoder: Any, max_chars_per_token: float) -> bool:
-    """Whether a run of key characters is a random string rather than a word, name or digest."""
-    has_digit, has_letter = any(map(str.isdigit, run)), any(map(str.isalpha, run))
-    if not (has_digit and has_letter) or HARMLESS.fullmatch(run):
+    """Whether a run of key characters is a random string rather than a word, name or digest.
+
+    Without a digit, its long pieces of letters are judged one by one and more strictly:
+    names joined by underscores or slashes also take many tokens.
+    """
+    if HARMLESS.fullmatch(run):
         return False
-    return len(run) < max_chars_per_token * len(encoder.encode_ordinary(run))
+    if any(map(str.isdigit, run)):
+        return len(run) < max_chars_per_token * len(encoder.encode_ordinary(run))
+    limit = max_chars_per_token * STRICTER
+    return any(len(x) < limit * len(encoder.encode_ordinary(x)) for x in LETTERS.findall(run) if _shuffled(x))
 
 
 def shaped_secrets(text: str) -> list[tuple[str, int, int]]:
