@@ -10,11 +10,13 @@ def is_json(c: Column | str) -> Column:
     """True when the text is one whole JSON document (object, array or scalar).
 
     Readers of JSON stop after the first value; as the only element of an
-    array, the text has to be a value from end to end.
+    array and as the only value of an object, the text has to be a value from
+    end to end (text after it could close one of them early, but not both).
     """
     c = F.col(c) if isinstance(c, str) else c
     alone = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
-    return F.coalesce(alone, F.lit(False)) & F.get_json_object(c, "$").isNotNull()
+    whole = F.json_object_keys(F.concat(F.lit('{"value":'), c, F.lit("}"))).isNotNull()
+    return F.coalesce(alone, F.lit(False)) & whole & F.get_json_object(c, "$").isNotNull()
 
 
 def is_json_array(c: Column | str) -> Column:

@@ -19,3 +19,14 @@ def version_at_least(version: Column, floor: Column) -> Column:
     """``version >= floor`` numerically; NULL or malformed versions count as older (false)."""
     v, f = semver_key(version), semver_key(floor)
     return F.coalesce(v >= f, F.lit(False))
+
+
+def plain_version(c: Column) -> Column:
+    """The version without leading zeros in its numbers; NULL unless it is three numbers joined by dots."""
+    return F.when(c.rlike(r"\A[0-9]+\.[0-9]+\.[0-9]+\z"), F.regexp_replace(c, r"(?<![0-9])0+(?=[0-9])", ""))
+
+
+def version_order(plain: Column) -> Column:
+    """Text that sorts like the numbers of a :func:`plain_version`, whatever their size: each has its length before it."""
+    numbers = F.transform(F.split(plain, r"\."), lambda n: F.concat(F.lpad(F.length(n).cast("string"), 8, "0"), n))
+    return F.array_join(numbers, ".")

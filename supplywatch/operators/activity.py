@@ -1,4 +1,4 @@
-"""Code-host activity: security tags on issues and releases, issue ages and issue search."""
+"""Code-host activity: security tags on issues and releases, issue ages, issue search and the backlog."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from supplywatch.functions.text import contains_any
 from supplywatch.functions.timestamps import date_lit
@@ -85,3 +86,40 @@ def search_issues(
         .limit(per_page)
         .select("issue_id", "repo_name", "issue_number", "title", "state", "updated_at", "labels")
     )
+
+
+def issue_backlog(issues: DataFrame, last_day: str | dt.date | dt.datetime) -> DataFrame:
+    """Per repository and day: issues opened and closed, and (security) issues open at the end of the day.
+
+    Days run without gaps from the repository's first issue to ``last_day``. An issue is open from
+    ``created_at`` until ``closed_at``; one that closed before it was created closes when it is created.
+    Issues without a repository or creation time, and closed ones without a closing time, are left out.
+
+    Openings and closings are summed per repository and day before the running sums, so a window holds
+    one row per day with any, however many issues the repository has. The quiet days up to the next such
+    day are then filled in with its balance.
+    """
+    usable = issues.where(
+        F.col("repo_name").isNotNull() & F.col("created_at").isNotNull()
+        & (~F.col("state").eqNullSafe("closed") | F.col("closed_at").isNotNull())
+    )
+    security = F.coalesce("is_security_related", F.lit(False)).cast("int").alias("security")
+    opened = usable.select("repo_name", F.to_date("created_at").alias("day"), F.lit(1).alias("opened"), F.lit(0).alias("closed"), security)
+    ended = usable.where("closed_at is not null")
+    closed = ended.select(
+        "repo_name", F.to_date(F.greatest("created_at", "closed_at")).alias("day"), F.lit(0).alias("opened"), F.lit(1).alias("closed"),
+        (-security).alias("security"),
+    )
+    daily = opened.unionByName(closed).where(F.col("day") <= date_lit(last_day)).groupBy("repo_name", "day")
+    daily = daily.agg(*(F.sum(c).alias(c) for c in ("opened", "closed", "security")))
+    by_day = Window.partitionBy("repo_name").orderBy("day")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    balances = daily.select(
+        "repo_name", F.col("day").alias("busy_day"), "opened", "closed",
+        F.sum(F.col("opened") - F.col("closed")).over(so_far).alias("open_issues"),
+        F.sum("security").over(so_far).alias("open_security_issues"),
+        F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), date_lit(last_day)).alias("until"),
+    )
+    filled = balances.withColumn("day", F.explode(F.sequence("busy_day", "until")))
+    on_the_day = lambda column: F.when(F.col("day") == F.col("busy_day"), F.col(column)).otherwise(0).alias(column)
+    return filled.select("repo_name", "day", on_the_day("opened"), on_the_day("closed"), "open_issues", "open_security_issues")

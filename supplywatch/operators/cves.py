@@ -231,3 +231,20 @@ def vulnerability_timeline(
         rate("u30", "n30").alias("adoption_rate_30d"),
         F.when(F.col("released_at").isNotNull(), F.lit("PATCHED")).otherwise(F.lit("OPEN")).alias("status"),
     )
+
+
+def cve_revisions(fetches: DataFrame) -> DataFrame:
+    """Every change of a CVE's score, severity or status from one feed fetch to the next that lists it.
+
+    Of several appearances in one fetch the one with the greatest entry index counts. NULL equals NULL.
+    A value that changes and changes back gives two rows; the first appearance gives none. Both steps
+    use one ordering per CVE, so the fetches are shuffled once.
+    """
+    in_order = Window.partitionBy("cve_id").orderBy("fetched_at", "entry_index")
+    rated = rate_cves(fetches.where(F.col("cve_id").isNotNull()))
+    values = F.struct(F.col("cvss_score").alias("score"), "severity", "status")
+    last = rated.select("cve_id", "fetched_at", "entry_index", values.alias("new"), F.lead("fetched_at").over(in_order).alias("_next"))
+    last = last.where(~F.col("fetched_at").eqNullSafe(F.col("_next")))
+    compared = last.withColumn("old", F.lag("new").over(in_order)).where(F.col("old").isNotNull() & ~F.col("old").eqNullSafe(F.col("new")))
+    pairs = [F.col(f"{side}.{field}").alias(f"{side}_{field}") for field in ("score", "severity", "status") for side in ("old", "new")]
+    return compared.select("cve_id", F.col("fetched_at").alias("revised_at"), *pairs)

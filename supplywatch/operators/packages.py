@@ -227,6 +227,31 @@ def review_queue(scores: DataFrame, as_of: str | dt.datetime) -> DataFrame:
     )
 
 
+DECISION_COLUMNS = ["review_status", "reviewer_notes", "flagged_at"]
+
+
+def review_decisions(queue: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """One entry per package: what ``queue`` says about it, else what ``earlier`` entries said.
+
+    Packages that left the queue keep their entry that way. If a package is listed several times and its
+    rows differ, one that is no longer pending decides.
+    """
+    decided = F.struct((F.col("review_status") != "PENDING").alias("decided"), *DECISION_COLUMNS)
+    listed = queue.where("package_id is not null").groupBy("package_id").agg(F.max(decided).alias("entry"))
+    entries = listed.select("package_id", *(F.col(f"entry.{c}").alias(c) for c in DECISION_COLUMNS))
+    if earlier is None:
+        return entries
+    return entries.unionByName(earlier.join(entries.select("package_id"), "package_id", "left_anti"))
+
+
+def with_decisions(queue: DataFrame, decisions: DataFrame) -> DataFrame:
+    """A newly built queue with status, notes and flag time of every package that has an entry."""
+    entries = decisions.select("package_id", F.struct(*DECISION_COLUMNS).alias("_entry"))
+    joined = queue.join(entries, "package_id", "left")
+    kept = {c: F.when(F.col("_entry").isNotNull(), F.col(f"_entry.{c}")).otherwise(F.col(c)) for c in DECISION_COLUMNS}
+    return joined.withColumns(kept).select(*queue.columns)
+
+
 def nearest_rank_percentile(df: DataFrame, column: str, q: float, min_accuracy: int = 10000) -> int | None:
     """Exact nearest-rank percentile: the smallest value with at least ``q`` of values at or below it.
 

@@ -49,6 +49,11 @@ def build_releases_table(
     return replace_table(releases_table(spark, folder, as_of), f"{table_dir}/releases").select(*RELEASE_TABLE_COLUMNS)
 
 
+def issue_backlog(spark: SparkSession, folder: str, as_of: str | dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Each repository's open issues at the end of every day up to that of ``as_of``, with the day's changes."""
+    return activity.issue_backlog(issues_table(spark, folder, as_of), as_of)
+
+
 def issue_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per repository: all, open, security and open security issues."""
     return metrics.issue_stats(issues_table(spark, folder))

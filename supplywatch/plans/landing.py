@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplywatch.operators import feeds, metrics, reports
+from supplywatch.operators import feeds, landed, metrics, reports
 from supplywatch.operators.feeds import page_identity
 from supplywatch.plans.inputs import (
     cve_table,
@@ -109,6 +109,21 @@ def ingest_audit(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.ingest_audit(union)
 
 
+def reconcile_landing(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
+    """Reconcile every landed page of all six feeds with the records in its body, per source and landing day.
+
+    Bad pages are added to the ``landing_quarantine`` table under ``table_dir`` with their fault; a page
+    that is there already is not added again.
+    """
+    table_dir = table_dir or new_run_dir(spark, "reconciliation")
+    pages = None
+    for name in rawlog.RAW_TABLES:
+        inspected = landed.inspect_pages(raw(spark, folder, name))
+        pages = inspected if pages is None else pages.unionByName(inspected)
+    sinks.append_new(landed.faulty_pages(pages), f"{table_dir}/landing_quarantine", ["page_id"])
+    return landed.reconcile_pages(pages)
+
+
 def recent_ingests(spark: SparkSession, folder: str) -> DataFrame:
     """The five newest landed fetches of the CVE feed."""
     return reports.recent_ingests(raw(spark, folder, "cve_raw"), 5)

@@ -16,7 +16,7 @@ from supplywatch.plans.inputs import (
     raw,
 )
 from supplywatch.session import new_run_dir
-from supplywatch.sources.sinks import replace_table
+from supplywatch.sources.sinks import read_current, replace_table
 
 
 def flag_packages_standard(spark: SparkSession, folder: str, as_of: str | dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -110,6 +110,29 @@ def publish_gold_tables(
     return replace_table(packages.review_queue(scores, as_of), f"{table_dir}/suspicious_packages")
 
 
+def refresh_reviewed_queue(
+    spark: SparkSession,
+    folder: str,
+    table_dir: str,
+    reviewed: DataFrame | None = None,
+    as_of: str | dt.datetime = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Rebuild the review queue under ``table_dir`` and keep what reviewers have entered in it.
+
+    Reviewers edit ``<table_dir>/suspicious_packages``, or hand in their copy as ``reviewed``. Their entries
+    are first saved to ``<table_dir>/review_decisions``, which also keeps those of packages that have left
+    the queue; the new queue takes them over from there. A job stopped between the two steps can run again,
+    and running it twice changes nothing.
+    """
+    queue_dir, decisions_dir = f"{table_dir}/suspicious_packages", f"{table_dir}/review_decisions"
+    decisions = read_current(spark, decisions_dir)
+    entered = reviewed if reviewed is not None else read_current(spark, queue_dir)
+    if entered is not None:
+        decisions = replace_table(packages.review_decisions(entered, decisions), decisions_dir)
+    queue = review_queue(spark, folder, as_of)
+    return replace_table(queue if decisions is None else packages.with_decisions(queue, decisions), queue_dir)
+
+
 def download_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Download readings whose change is more than three deviations from the package's mean change."""
     return series.download_anomalies(raw(spark, folder, "download_series"))

@@ -6,9 +6,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from supplywatch.operators import cves, metrics, reports
+from supplywatch.operators import cves, exposure, metrics, reports
 from supplywatch.operators.cves import CVE_DETAIL_COLUMNS
-from supplywatch.plans.inputs import DEFAULT_AS_OF, cve_table, raw
+from supplywatch.plans.inputs import DEFAULT_AS_OF, cve_rows, cve_table, raw
 from supplywatch.session import new_run_dir
 from supplywatch.sources.sinks import replace_table
 
@@ -51,6 +51,18 @@ def relevant_cves(spark: SparkSession, folder: str) -> DataFrame:
     return reports.relevant_cves(cve_table(spark, folder), 10)
 
 
+def cve_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every revision of a CVE's score, severity or status between feed fetches."""
+    return cves.cve_revisions(cve_rows(spark, folder))
+
+
+def vulnerable_installs(spark: SparkSession, folder: str, as_of: str | dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Per package: installs of vulnerable versions, how many were avoidable, and which version is safe."""
+    return exposure.vulnerable_installs(
+        raw(spark, folder, "installs"), raw(spark, folder, "cve_fixes"), cve_table(spark, folder, as_of), as_of
+    )
+
+
 def search_cves(
     spark: SparkSession,
     folder: str,

@@ -102,3 +102,17 @@ def upsert(target: DataFrame | None, source: DataFrame, keys: list[str]) -> Data
     cond = [F.col(k).eqNullSafe(F.col(f"_src_{k}")) for k in keys]
     kept = target.join(incoming, cond, "left_anti")
     return kept.unionByName(source, allowMissingColumns=True)
+
+
+def append_new(rows: DataFrame, path: str, keys: list[str]) -> DataFrame:
+    """Append the rows whose ``keys`` the table at ``path`` does not hold yet and return the whole table.
+
+    For logs that take every entry once: a rerun adds nothing, and a rerun after a stop in the middle of
+    a write adds what is missing. Keys must not be NULL. Only the key columns of stored rows are read.
+    """
+    spark = rows.sparkSession
+    if is_written(spark, path):
+        stored = spark.read.schema(rows.schema).parquet(path).select(*keys)
+        rows = rows.join(stored, keys, "left_anti").select(*rows.columns)
+    rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
