@@ -44,6 +44,30 @@ def _text_fields(kind: T.DataType) -> set[str]:
     return own.union(*(_text_fields(f.dataType) for f in kind))
 
 
+def _text_lists(kind: T.DataType) -> set[str]:
+    """Names of all fields declared as a list of texts, at any depth."""
+    if isinstance(kind, T.ArrayType):
+        return _text_lists(kind.elementType)
+    if not isinstance(kind, T.StructType):
+        return set()
+    own = {f.name for f in kind if isinstance(f.dataType, T.ArrayType) and f.dataType.elementType == T.StringType()}
+    return own.union(*(_text_lists(f.dataType) for f in kind))
+
+
+def _has_mistyped_text(body: Column, element: T.DataType) -> Column:
+    """Whether a field that should hold text, or an item of a list of texts, starts like another JSON value.
+
+    The possessive quantifiers keep the search from going back into texts it has already passed.
+    """
+    texts = "|".join(sorted(_text_fields(element)))
+    found = body.rlike(rf'"(?:{texts})"\s*:\s*[^\s"n]')
+    lists = "|".join(sorted(_text_lists(element)))
+    if not lists:
+        return found
+    text_items = r'(?:(?:"(?:[^"\\]++|\\.)*+"|null)\s*+,?\s*+)*+'
+    return found | body.rlike(rf'"(?:{lists})"\s*+:\s*+(?:[^\s\[n]|\[\s*+{text_items}[^\]\s"n])')
+
+
 def _untyped_texts(kind: T.DataType) -> T.DataType:
     """The schema with texts as variants, which remember the JSON type."""
     if isinstance(kind, T.StructType):
@@ -80,8 +104,7 @@ def _array_elements(raw: DataFrame, element: T.StructType) -> DataFrame:
     """
     texts = F.from_json(F.col("raw_data"), T.ArrayType(T.StringType()))
     singly = F.transform(texts, lambda text: _only_texts(F.from_json(text, _untyped_texts(element)), element))
-    names = "|".join(sorted(_text_fields(element)))
-    mistyped = F.col("raw_data").rlike(rf'"(?:{names})"\s*:\s*[^\s"n]')
+    mistyped = _has_mistyped_text(F.col("raw_data"), element)
     at_once = F.when(~mistyped, F.from_json(F.col("raw_data"), T.ArrayType(element)))
     parsed = raw.where(F.col("raw_data").rlike(r"^\s*\[")).select(
         *[c for c in raw.columns if c != "raw_data"],

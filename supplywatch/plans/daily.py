@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from supplywatch.functions.search import count_up_to
 from supplywatch.functions.timestamps import as_utc
 from supplywatch.operators import activity, cves, feeds, metrics, packages, quality, reports
 from supplywatch.operators.schemas import RAW_ENVELOPE
@@ -230,8 +231,8 @@ def backfill_daily_summaries(
         "high_cves": F.when(F.col("severity") == F.lit("HIGH"), 1).otherwise(0),
         "relevant_cves": F.when(F.col("is_relevant") == F.lit(True), 1).otherwise(0),
     }
-    # one row per fetch time and score, stored because both the counts and the maximum read it
-    cve_events = materialize(_events(rated, cve_measures, "cvss_score"), "cve-events")
+    # one row per snapshot time and score, stored because both the counts and the maximum read it
+    cve_events = materialize(_events(rated, time_list, cve_measures, "cvss_score"), "cve-events")
     cve_part = _running_sums(cve_events, times, list(cve_measures)).join(
         _running_max(cve_events, time_list, "total_cves", "cvss_score", "max_cvss_score"), "T", "left"
     )
@@ -250,7 +251,7 @@ def backfill_daily_summaries(
         "security_issues": F.when(sec, 1).otherwise(0),
         "open_security_issues": F.when(open_ & sec, 1).otherwise(0),
     }
-    issue_part = _running_sums(_events(monitored, issue_measures), times, list(issue_measures))
+    issue_part = _running_sums(_events(monitored, time_list, issue_measures), times, list(issue_measures))
 
     repo = feeds.parse_repo_snapshots(raw(spark, folder, "repo_raw")).where(F.col("repo_name") == F.lit(repo_name))
     # among snapshots taken at the same time the one with the most stars counts, so it is ordered last
@@ -301,11 +302,13 @@ def _valid_until_next_fetch(rows: DataFrame, key: str, time: str, tie: str | Non
     return rows.withColumn("_until", F.lead(time).over(w))
 
 
-def _events(rows: DataFrame, measures: dict[str, Column], *keys: str) -> DataFrame:
-    """Per fetch time ``T`` (and ``keys``): how much each measure changes there.
+def _events(rows: DataFrame, time_list: Column, measures: dict[str, Column], *keys: str) -> DataFrame:
+    """Per snapshot time ``T`` (and ``keys``): how much each measure has changed since the snapshot before.
 
-    A row adds its measures at ``fetched_at`` and takes them away at ``_until``.
+    A row adds its measures at the first snapshot at or after ``fetched_at`` and takes them away at the
+    first at or after ``_until``, so the result has one row per snapshot however many fetches there were.
     """
+    earlier = count_up_to(time_list, F.col("T") - F.expr("INTERVAL 1 MICROSECOND"))
     steps = F.array(
         F.struct(F.col("fetched_at").alias("T"), F.lit(1).alias("sign")),
         F.struct(F.col("_until").alias("T"), F.lit(-1).alias("sign")),
@@ -314,7 +317,8 @@ def _events(rows: DataFrame, measures: dict[str, Column], *keys: str) -> DataFra
         *keys, *[m.alias(n) for n, m in measures.items()], F.inline(steps)
     )
     return (
-        changes.where(F.col("T").isNotNull())
+        changes.withColumn("T", F.get(time_list, earlier))
+        .where(F.col("T").isNotNull())
         .groupBy("T", *keys)
         .agg(*[F.sum(F.col(n) * F.col("sign")).alias(n) for n in measures])
     )
@@ -323,11 +327,11 @@ def _events(rows: DataFrame, measures: dict[str, Column], *keys: str) -> DataFra
 def _running_sums(events: DataFrame, times: DataFrame, names: list[str]) -> DataFrame:
     """Per snapshot time ``T``: the sum of all changes up to and including ``T``."""
     per_time = events.groupBy("T").agg(*[F.sum(n).alias(n) for n in names])
-    # one row per fetch time, so the running sum is over a small table
-    filled = per_time.join(times.withColumn("_snapshot", F.lit(True)), "T", "full_outer")
+    # one row per snapshot, so the running sum is over a small table
+    filled = times.join(per_time, "T", "left")
     running = Window.orderBy("T").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sums = [F.sum(F.coalesce(F.col(n), F.lit(0))).over(running).alias(n) for n in names]
-    return filled.select("T", "_snapshot", *sums).where(F.col("_snapshot")).drop("_snapshot")
+    return filled.select("T", *sums)
 
 
 def _running_max(events: DataFrame, time_list: Column, count: str, value: str, name: str) -> DataFrame:

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplywatch.operators import feeds, landed, metrics, reports
-from supplywatch.operators.feeds import page_identity
 from supplywatch.plans.inputs import (
     cve_table,
     issues_table,
@@ -17,7 +16,7 @@ from supplywatch.plans.inputs import (
     releases_table,
     repo_metrics_table,
 )
-from supplywatch.session import new_run_dir
+from supplywatch.session import materialize, new_run_dir
 from supplywatch.sources import raw as rawlog
 from supplywatch.sources import responses, sinks
 
@@ -34,25 +33,46 @@ def wrap_responses(spark: SparkSession, folder: str) -> DataFrame:
     return responses.wrap_responses(raw(spark, folder, "api_responses"))
 
 
+def row_identity(rows: DataFrame) -> Column:
+    """Equal for rows with the same values, to 96 bits; a column that is NULL or missing makes no difference."""
+    columns = sorted(rows.columns)
+    hashes = (hashed(*(F.when(F.col(c).isNotNull(), hashed(F.lit(c), F.col(c))) for c in columns)) for hashed in (F.xxhash64, F.hash))
+    return F.concat_ws(":", *(h.cast("string") for h in hashes))
+
+
+def _stored_ids(spark: SparkSession, table_path: str, days: list[str]) -> DataFrame:
+    """``row_id`` of every row landed on ``days``; rows stored without one get it from their values."""
+    in_days = F.col("ingestion_date").isin(days)
+    stored = spark.read.schema("row_id string, ingestion_date string").parquet(table_path).where(in_days)
+    ids = stored.where("row_id is not null").select("row_id")
+    if stored.where("row_id is null").isEmpty():
+        return ids
+    rows = sinks.read_partitioned(spark, table_path).where(in_days)
+    if "row_id" in rows.columns:
+        rows = rows.where("row_id is null").drop("row_id")
+    return ids.union(rows.select(row_identity(rows)))
+
+
 def land(batch: DataFrame, table_path: str) -> None:
-    """Append landed rows to a raw table partitioned by ingestion day, skipping rows already there.
+    """Append landed rows to a raw table partitioned by ingestion day, each once and only if it is not there.
 
-    The check against stored rows reads only the partitions of the days the
-    batch holds (the day list is short: one value per ingestion day) and
-    joins on the day plus a compact row identity. New columns in the batch
-    are accepted.
+    Every row is stored with its identity, ``row_id``. Whatever has to be compared is compared by it: of the
+    rows stored for the days of the batch only that column is read, and the response bodies stay in place
+    unless a row occurs twice in the batch. New columns in the batch are accepted.
     """
     spark = batch.sparkSession
-    keyed = batch.distinct().withColumn("_row", page_identity(batch))
+    keyed = batch.withColumn("row_id", row_identity(batch))
+    ids = materialize(keyed.groupBy("row_id", "ingestion_date").agg(F.count(F.lit(1)).alias("copies")), "landing-ids")
+    special = ids.where("copies > 1").select("row_id", F.lit(False).alias("is_stored"))
     if sinks.is_written(spark, table_path):
-        days = [r["ingestion_date"] for r in keyed.select("ingestion_date").distinct().collect()]
-        stored = sinks.read_partitioned(spark, table_path).where(F.col("ingestion_date").isin(days))
-        missing = [c for c in batch.columns if c not in stored.columns]
-        for c in missing:
-            stored = stored.withColumn(c, F.lit(None).cast(batch.schema[c].dataType))
-        stored_keys = stored.select("ingestion_date", page_identity(stored.select(*batch.columns)).alias("_row"))
-        keyed = keyed.join(stored_keys, ["ingestion_date", "_row"], "left_anti")
-    sinks.append_partitioned(keyed.drop("_row"), table_path)
+        days = [r["ingestion_date"] for r in ids.select("ingestion_date").distinct().collect()]
+        known = ids.select("row_id").join(_stored_ids(spark, table_path, days), "row_id", "left_semi")
+        known = materialize(known, "landed-ids")
+        special = special.join(known, "row_id", "left_anti").unionByName(known.withColumn("is_stored", F.lit(True)))
+    # written first, so that Spark knows how few they are and can broadcast them
+    marked = keyed.join(materialize(special, "repeated-ids"), "row_id", "left")
+    once = marked.where("is_stored is null").unionByName(marked.where("not is_stored").distinct())
+    sinks.append_partitioned(once.select(*keyed.columns), table_path)
 
 
 def land_saved_responses(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:

@@ -120,6 +120,19 @@ def test_append_merges_new_column_and_keeps_day_a_string(spark, sf0001, tmp_path
     assert out.where("endpoint IS NULL").count() == issue_rows
 
 
+def test_rows_land_once_whatever_the_table_already_holds(spark, tmp_path):
+    path = str(tmp_path / "raw")
+    plain = "raw_data string, ingestion_date string, record_count int"
+    one, two, three = ("[1]", "2025-06-01", 1), ("[1]", "2025-06-01", None), ("[2]", "2025-06-02", 1)
+    sinks.append_partitioned(spark.createDataFrame([one], plain), path)  # a row stored without its identity
+    for batch in ([one, two, two, three], [three, two], [one]):
+        landing.land(spark.createDataFrame(batch, plain), path)
+    # a batch with a new column knows the rows stored before the column existed
+    landing.land(spark.createDataFrame([(*one, None), (*three, "e"), (*three, "e")], f"{plain}, endpoint string"), path)
+    rows = sinks.read_partitioned(spark, path).select("raw_data", "ingestion_date", "record_count", "endpoint")
+    assert sorted(map(tuple, rows.collect()), key=str) == sorted([(*one, None), (*two, None), (*three, None), (*three, "e")], key=str)
+
+
 def test_snapshot_as_of_by_time_and_version(spark, sf0001):
     log = read_table(spark, sf0001, "package_raw")
     by_time = rawlog.snapshot_as_of(log, timestamp="2025-05-28T12:00:00+00:00")

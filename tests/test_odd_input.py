@@ -48,6 +48,15 @@ def test_text_fields_of_another_type_are_null(spark):
     assert (b.package_id, b.name, b.version, b.keywords) == ("b", None, "2", None)
 
 
+def test_lists_of_texts_keep_only_texts_on_every_page(spark):
+    lists = ['[1, "k"]', '["a]", "b\\\\", "\\"", 2.5]', '["x", null, "y"]', "[]", '"k"', "null", '["a", ["b"]]', '[{"k": "v"}]', "[true]"]
+    expected = [[None, "k"], ["a]", "b\\", '"', None], ["x", None, "y"], [], None, None, ["a", None], [None], [None]]
+    for name in ('"n"', "5"):  # alone, and beside another field of a wrong type
+        pages = [(f'[{{"id": "{i}", "name": {name}, "keywords": {k}}}]', "s", dt.datetime(2025, 6, 1), "2025-06-01", 200, 1) for i, k in enumerate(lists)]
+        found = {int(r.package_id): r.keywords for r in feeds.parse_packages(spark.createDataFrame(pages, ENVELOPE)).collect()}
+        assert [found[i] for i in range(len(lists))] == expected
+
+
 def test_pages_that_differ_in_which_column_is_null_are_two_pages(spark):
     rows = [('[{"id": "a"}]', "s", dt.datetime(2025, 6, 1), "2025-06-01", *x) for x in ((None, 1), (1, None))]
     assert feeds.parse_packages(spark.createDataFrame(rows, ENVELOPE)).count() == 2
