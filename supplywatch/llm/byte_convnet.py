@@ -61,6 +61,8 @@ class ByteConvNet:
     bias: np.ndarray
     weights: np.ndarray
     offset: np.ndarray
+    #: Score of a text without any bytes.
+    empty: float = 0.5
 
     def tables(self) -> np.ndarray:
         """Response of every filter to each byte value at each place."""
@@ -74,8 +76,8 @@ class ByteConvNet:
         return total
 
     def score(self, texts: Texts, tables: np.ndarray) -> np.ndarray:
-        """Probability of good quality per text; 0 for an empty text."""
-        out = np.zeros(len(texts))
+        """Probability of good quality per text."""
+        out = np.full(len(texts), self.empty)
         chunks, first = chunk_bytes(texts)
         if len(first):
             pooled = np.maximum.reduceat(self.responses(chunks, tables), first, axis=0)
@@ -87,7 +89,9 @@ class ByteConvNet:
 def train_convnet(texts: list[str], labels: np.ndarray, epochs: int = 12, batch: int = 32, rate: float = 0.01) -> ByteConvNet:
     """Fit by Adam on log-loss; a max-pool passes each filter's gradient to its winning chunk only.
 
-    With labels of one kind only, the network answers with that kind for every text.
+    With labels of one kind only, the network answers with that kind for every text. A text without
+    bytes has no chunks to learn from; it scores the share of good ones among the labelled empty
+    texts, with all labelled texts together counting as one more of them.
     """
     random = np.random.default_rng(1)
     net = ByteConvNet(
@@ -98,6 +102,9 @@ def train_convnet(texts: list[str], labels: np.ndarray, epochs: int = 12, batch:
         offset=np.zeros(1),
     )
     known = [(t.encode(), y) for t, y in zip(texts, labels, strict=True) if t]
+    blank = [y for t, y in zip(texts, labels, strict=True) if not t]
+    if len(labels):
+        net.empty = float((sum(blank) + np.mean(labels)) / (len(blank) + 1))
     if len({y for _, y in known}) < 2:
         net.weights[:] = 0
         net.offset[0] = 10.0 if not known or known[0][1] else -10.0
@@ -161,7 +168,7 @@ def train_on_labels(docs: DataFrame, labels: DataFrame, per_label: int = 1000) -
 def score_quality(docs: DataFrame, net: ByteConvNet, accept_from: float = 0.3) -> DataFrame:
     """Score and predicted label of every document.
 
-    A null or empty text scores 0. Repeated rows each get their own, equal, result;
+    A null or empty text scores as labelled empty texts do. Repeated rows each get their own, equal, result;
     other columns are ignored.
     """
     tables = net.tables()

@@ -8,57 +8,70 @@ least one sketch member: only ``m - ceil(share * m)`` of the ``m`` shingles may
 missing, and the sketch has one more. No contaminated document is missed. Documents
 that share a sketch member are then verified by exact shingle containment.
 
-Everything is built-in expressions; document texts are neither shuffled nor collected.
+An item with fewer than five words is one shingle, its whole word sequence, and is looked for
+among the runs of that many words.
+
+Everything is built-in expressions. Document texts are neither shuffled nor collected: what
+meets the items are shingle hashes with the id of their document.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplywatch.llm.grams import gram_hashes, words
+from supplywatch.session import materialize
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
-#: Item tables up to this many rows are broadcast (a sketch entry takes some 20 bytes, an item under a kilobyte).
-BROADCAST_ITEMS = 50_000
 
 
-def _shingled(rows: DataFrame, key: str) -> DataFrame:
-    """Each row's key and its distinct shingle hashes."""
-    split = rows.select(F.col(key), words(F.lower("text")).alias("words"))
-    return split.select(key, gram_hashes(F.col("words"), SHINGLE_WORDS).alias("shingles"))
+def _split(rows: DataFrame, key: str) -> DataFrame:
+    """Each row's key, its words, and a hash of its text, which tells rows with one key apart."""
+    return rows.where(F.col(key).isNotNull()).select(F.col(key), words(F.lower("text")).alias("words"), F.xxhash64("text").alias("text_hash"))
+
+
+def _item_shingles(benchmark: DataFrame) -> DataFrame:
+    """Per benchmark text: its distinct shingles, their number, and how many words each has."""
+    length = F.least(F.size("words"), F.lit(SHINGLE_WORDS))
+    shingles = F.coalesce(*(F.when(length == n, gram_hashes(F.col("words"), n)) for n in range(1, SHINGLE_WORDS + 1)))
+    items = _split(benchmark, "item_id").select(
+        "item_id", "text_hash", length.alias("n_words"), F.array_distinct(shingles).alias("shingles")
+    )
+    return items.where("n_words > 0").distinct().withColumn("n_shingles", F.size("shingles"))
 
 
 def contaminated_pairs(docs: DataFrame, benchmark: DataFrame, min_containment: float = MIN_CONTAINMENT) -> DataFrame:
     """Pairs of a document and a benchmark item whose shingles it contains to ``min_containment`` or more.
 
-    Returns doc_id, item_id, n_shingles (distinct shingles of the item) and containment,
-    one row per pair. Items and documents with fewer than five words, or null texts, have
-    no shingles and never match. Repeated rows give one pair; for different texts under
-    one id the highest containment counts. Other columns are ignored.
+    Returns doc_id, item_id, n_shingles (distinct shingles of the item) and containment, one row per
+    pair. Texts without words, null texts and rows without an id never match. Repeated rows give one
+    pair; for different texts under one id the highest containment counts. Other columns are ignored,
+    and empty tables give an empty result.
+
+    The items and their sketches are written first, so that Spark broadcasts them if their size allows
+    and otherwise deals the shingles of both sides by their hashes.
     """
-    items = _shingled(benchmark, "item_id").select("item_id", F.array_distinct("shingles").alias("item_shingles"))
-    items = items.withColumn("n_shingles", F.size("item_shingles")).where("n_shingles > 0")
-    may_miss = F.col("n_shingles") - F.ceil(F.col("n_shingles") * F.lit(min_containment))
-    sketches = items.select(
-        "item_id", F.explode_outer(F.slice(F.array_sort("item_shingles"), F.lit(1), (may_miss + 1).cast("int"))).alias("shingle")
-    ).distinct()
-    if benchmark.count() <= BROADCAST_ITEMS:
-        items, sketches = F.broadcast(items), F.broadcast(sketches)
-    found = (
-        _shingled(docs, "doc_id")
-        .select("doc_id", "shingles", F.explode_outer("shingles").alias("shingle"))
-        .join(sketches, "shingle")
-        .select("doc_id", "item_id", "shingles")
-        .join(items, "item_id")
-        .withColumn("shared", F.size(F.array_intersect("item_shingles", "shingles")))
-        .withColumn("containment", F.col("shared") / F.col("n_shingles"))
-        .where(F.col("shared") >= F.ceil(F.col("n_shingles") * F.lit(min_containment)))
-    )
-    return found.groupBy("doc_id", "item_id").agg(
-        F.max(F.col("n_shingles").cast("long")).alias("n_shingles"), F.max("containment").alias("containment")
-    )
+    items = materialize(_item_shingles(benchmark), "benchmark-items")
+    needed = F.ceil(F.col("n_shingles") * F.lit(min_containment))
+    sketch = F.slice(F.array_sort("shingles"), F.lit(1), (F.col("n_shingles") - needed + 1).cast("int"))
+    sketches = materialize(items.select("item_id", F.explode_outer(sketch).alias("shingle")).distinct(), "benchmark-sketches")
+    lengths = sorted(r.n_words for r in items.select("n_words").distinct().collect())  # at most SHINGLE_WORDS
+
+    def shingles_of(rows: DataFrame) -> DataFrame:
+        grams: list[Column] = [gram_hashes(F.col("words"), n) for n in lengths or [SHINGLE_WORDS]]
+        return rows.select("doc_id", "text_hash", F.explode_outer(F.array_distinct(F.concat(*grams))).alias("shingle"))
+
+    shingles, pair = shingles_of(_split(docs, "doc_id")), ["doc_id", "text_hash", "item_id"]
+    found = materialize(shingles.join(sketches, "shingle").select(*pair).distinct(), "benchmark-candidates")
+    # the shingles of found items are counted in the documents they were found in
+    wanted = items.join(found.select("item_id").distinct(), "item_id", "left_semi")
+    wanted = wanted.select("item_id", F.col("text_hash").alias("item_text"), "n_shingles", F.explode_outer("shingles").alias("shingle"))
+    shared = shingles.join(wanted, "shingle").join(found, pair, "left_semi").groupBy(*pair, "item_text", "n_shingles")
+    contained = shared.agg(F.count("*").alias("shared")).where(F.col("shared") >= needed)
+    best = F.max(F.struct((F.col("shared") / F.col("n_shingles")).alias("containment"), F.col("n_shingles").cast("long").alias("n_shingles")))
+    return contained.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.n_shingles", "best.containment")
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -2,9 +2,10 @@
 
 1. Every text becomes its set of hashed shingles. Texts with equal sets are one set from
    here on.
-2. Sets that can be similar are brought together: each set has a number of keys, each made
-   of two minimum hashes, and two sets that reach the similarity share at least one key but
-   for a chance of about one in a billion.
+2. Sets that can be similar are brought together by common keys. Small sets have exact ones: if two
+   sets reach the similarity, the two smallest hashes they share are among the first few of each,
+   so every pair of those is a key. Larger sets have a number of keys, each made of two minimum
+   hashes, and miss a similar partner with a chance of about one in a billion.
 3. Among sets with a common key, signature trees (see ``signature_tree``) leave those pairs
    whose bitmaps allow the similarity. Their connected groups are small and hold everything
    that can be linked.
@@ -26,7 +27,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplywatch.llm.components import connected_components
 from supplywatch.llm.signature_tree import linked_classes
 from supplywatch.llm.texts import (
     LOWER,
@@ -40,11 +40,14 @@ from supplywatch.llm.texts import (
     split_words,
     text_bytes,
 )
+from supplywatch.operators.networks import connected_components
 from supplywatch.session import materialize
 
 BITS = 1024
 BLOCK = 2048
 MISSED = 1e-9
+#: Sets up to this size have exact keys.
+SMALL_SET = 32
 _HASH_BITS = np.uint64(52)
 
 
@@ -84,6 +87,23 @@ def _binary(rows: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(rows), [None, offsets, pa.py_buffer(np.ascontiguousarray(rows))])
 
 
+def _small_set_keys(hashes: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Set number and key for every pair among the first hashes of each small set.
+
+    Of ``m`` hashes at least ``percent`` of a hundred are shared with a similar set, so at most the
+    others come before the two smallest shared ones. A set of one hash has that as its key.
+    """
+    sizes = np.diff(first)
+    reach = np.where(sizes <= SMALL_SET, np.minimum(sizes, sizes - -(-percent * sizes // 100) + 2), 0)
+    single = np.flatnonzero(sizes == 1)
+    found = [(single, mix(hashes[first[single]] + np.uint64(5)))]
+    for j in range(1, int(reach.max(initial=0))):
+        sets = np.flatnonzero(reach > j)
+        high = mix(hashes[first[sets] + j] + np.uint64(6))
+        found += [(sets, mix(hashes[first[sets] + i] * np.uint64(3) + high)) for i in range(j)]
+    return tuple(np.concatenate(part) for part in zip(*found, strict=True))
+
+
 def describe_sets(docs: DataFrame, n_words: int, percent: int) -> DataFrame:
     """Per document: set size, two set fingerprints, the bitmap, and the keys for finding partners."""
     n_keys = math.ceil(math.log(MISSED) / math.log(1 - (percent / 100) ** 2))
@@ -105,8 +125,12 @@ def describe_sets(docs: DataFrame, n_words: int, percent: int) -> DataFrame:
         np.minimum.at(least, doc * 2 * n_keys + part, spread)
         least = least.reshape(n, n_keys, 2)
         keys = mix(least[..., 0] * np.uint64(3) + mix(least[..., 1]) + np.arange(n_keys, dtype=np.uint64))
-        used = (least != empty).any(axis=2)
-        offsets = np.concatenate([[0], np.cumsum(used.sum(axis=1))]).astype(np.int32)
+        # a set that is similar to one without exact keys may be somewhat smaller than those
+        used = (least != empty).any(axis=2) & (100 * sizes > percent * SMALL_SET)[:, None]
+        small, exact = _small_set_keys(hashes, first, percent)
+        owner = np.concatenate([np.nonzero(used)[0], small])
+        keys = np.concatenate([keys[used], exact])[np.argsort(owner, kind="stable")]
+        offsets = np.searchsorted(np.sort(owner), np.arange(n + 1)).astype(np.int32)
         return pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id"),
@@ -114,7 +138,7 @@ def describe_sets(docs: DataFrame, n_words: int, percent: int) -> DataFrame:
                 pa.array(sums[0]),
                 pa.array(sums[1]),
                 _binary(_bitmaps(hashes, doc, n)),
-                pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[used].view(np.int64))),
+                pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.view(np.int64))),
             ],
             ["doc_id", "n_shingles", "print_a", "print_b", "bits", "keys"],
         )

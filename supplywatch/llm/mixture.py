@@ -96,7 +96,9 @@ def source_quotas(sizes: DataFrame) -> DataFrame:
     second = _boundary(by_spot, "spot").select(F.col("source").alias("name"), "at").join(named.withColumnRenamed("name", "own"), F.col("name").eqNullSafe(F.col("own")))
     # the document in which the budget ends is taken if that comes nearer to the target
     closer = F.col("at.upto") - F.col("rest") < F.col("rest") - (F.col("at.upto") - F.col("at.tokens"))
-    second = second.select("name", (F.col("at.spot") + closer.cast("int")).alias("threshold"))
+    # a source with nothing left to take has no threshold, or its empty documents would be taken again
+    threshold = F.when(F.col("rest") > 0, F.col("at.spot") + closer.cast("int")).otherwise(0)
+    second = second.select("name", threshold.alias("threshold"))
     return materialize(
         quotas.join(second, same_source, "left").select(
             "source", "source_size", "target", "rounds", F.coalesce("threshold", F.lit(0)).alias("threshold")

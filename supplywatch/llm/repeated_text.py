@@ -207,8 +207,10 @@ def _window_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``start``, ``end``: byte ranges covered by strings that start earlier elsewhere.
 
-    Ranges of a document may overlap.
+    Ranges of a document may overlap. Rows without an id have no place in the order: they are
+    left out, so what they repeat stays and copies of them are judged among the others.
     """
+    docs = docs.where("doc_id is not null")
     runs = _runs(docs)
     shared = runs.groupBy("key").agg(F.count("*").alias("times")).where("times > 1").select("key")
     runs = materialize(runs.join(shared, "key"), "shared-runs")
@@ -247,9 +249,10 @@ def _covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 def remove_repeated(docs: DataFrame) -> DataFrame:
     """What remains of every document (``kept``), with the numbers of removed bytes and runs.
 
-    The rest is binary, since a cut may split a character. A null text reads as empty; texts under 100 bytes are never touched. Rows that repeat an
-    id and its text count as one document and get equal results; an id is expected to name
-    one text. A null id comes before all others and is left whole. Other columns are ignored.
+    The rest is binary, since a cut may split a character. A null text reads as empty; texts
+    under 100 bytes are never touched. Rows that repeat an id and its text count as one document
+    and get equal results; an id is expected to name one text. A row without an id is left whole
+    and counts for no other row. Other columns are ignored.
     """
     ranges = repeated_ranges(docs).groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
 

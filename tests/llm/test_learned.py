@@ -73,6 +73,14 @@ def test_trees_respect_monotonic_constraints():
     assert np.mean((forest.score(features) > 0.5) == labels) > 0.8
 
 
+@pytest.mark.parametrize("label", [0, 1])
+def test_texts_without_content_score_as_their_labels_say(spark, label):
+    rows = [("good words " * 5 if i % 2 else "#### 0000 " * 5, i % 2) for i in range(40)] + [("", label), (None, label)] * 10
+    net = byte_convnet.train_convnet([t for t, _ in rows], np.array([y for _, y in rows]))
+    docs = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
+    assert {r.predicted for r in byte_convnet.score_quality(docs, net).collect()} == {label}
+
+
 def test_odd_rows_and_missing_labels(spark):
     rows = texts(seed=8, families=1)
     docs = frame(spark, rows)

@@ -13,32 +13,43 @@ from tests.llm.rows import edited, frame, passage, texts
 
 def test_benchmark_leaks_equal_exact_containment(spark):
     rng = random.Random(4)
-    items = [passage(rng, n) for n in (3, 5, 9, 20, 40, 60)] + [None, ""]
+    items = [passage(rng, n) for n in (4, 5, 9, 20, 40, 60, 3)] + [None, ""]
     rows = texts(seed=4, families=3)
-    for item in items[1:6]:
+    for item in items[:7]:
         for changes in (0, 1, 3):
             rows.append(f"{passage(rng, 300)}\n{edited(rng, item, changes).upper()} {passage(rng, 2000)}")
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
 
     def shingles(text: str | None) -> set:
         words = (text or "").lower().split()
-        return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+        return {tuple(words[i : i + n]) for n in (3, 4, 5) for i in range(len(words) - n + 1)}
+
+    def item_shingles(text: str | None) -> set:
+        n = min(5, len((text or "").split()))
+        return {s for s in shingles(text) if len(s) == n}
 
     expected = {
         (d, i)
         for i, item in enumerate(items)
         for d, text in enumerate(rows)
-        if shingles(item) and 10 * len(shingles(item) & shingles(text)) >= 8 * len(shingles(item))
+        if item_shingles(item) and 10 * len(item_shingles(item) & shingles(text)) >= 8 * len(item_shingles(item))
     }
     docs = frame(spark, rows)
     found = decontamination.contaminated_pairs(docs, benchmark)
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == sorted(expected)
-    assert len(expected) >= 5
+    assert {i for _, i in expected} == set(range(7))
+    assert decontamination.contaminated_pairs(docs, benchmark.limit(0)).count() == 0
     clean = decontamination.without_contaminated(docs, benchmark)
     assert clean.columns == docs.columns
     assert {r.doc_id for r in clean.collect()} == set(range(len(rows))) - {d for d, _ in expected}
 
 
+def test_a_full_source_takes_no_empty_documents_again(spark):
+    rows = [(i, "two words" if i % 2 else "", "a") for i in range(40)] + [(100 + i, "w " * 9, "b") for i in range(40)]
+    mixed = mixture.mix_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert max(r.copies for r in mixed) <= 2
+
+
 def test_license_phrases_and_notices(spark):
     notice = next(t for t, label in license_scan.NOTICES.items() if label == "bsd").replace("source", "any source")
     rows = [

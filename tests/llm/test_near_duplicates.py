@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import random
+
+import numpy as np
 import pytest
 
 from supplywatch.llm import jaccard_join
-from tests.llm.rows import frame, texts
+from supplywatch.llm.texts import Texts
+from tests.llm.rows import edited, frame, passage, texts, word
 
 
 def shingles(text: str | None, n: int) -> frozenset:
@@ -36,6 +40,31 @@ def test_groups_equal_all_pairs(spark, monkeypatch, n, percent, block):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected_groups(rows, n, percent)
 
 
+def test_no_link_between_short_texts_is_missed():
+    """Every similar pair of small sets has a common key, whatever the hashes are."""
+    rng = random.Random(3)
+    n, percent = 4, 85
+    texts = []
+    for _ in range(3000):
+        base = passage(rng, rng.randint(1, 45))
+        texts += [base, f"{base} {word(rng)}", edited(rng, base, 1) + f" {word(rng)}"]
+    keys_of = [set() for _ in texts]
+    for start in range(0, len(texts), 500):
+        data = [t.encode() for t in texts[start : start + 500]]
+        batch = Texts(np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)]))
+        owner, keys = jaccard_join._small_set_keys(*jaccard_join.shingle_sets(batch, n), percent)
+        for o, k in zip(owner.tolist(), keys.tolist(), strict=True):
+            keys_of[start + o].add(k)
+    sets = [shingles(t, n) for t in texts]
+    similar = 0
+    for i in range(0, len(texts), 3):
+        for a, b in ((i, i + 1), (i, i + 2), (i + 1, i + 2)):
+            if max(len(sets[a]), len(sets[b])) <= jaccard_join.SMALL_SET and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+                similar += 1
+                assert keys_of[a] & keys_of[b]
+    assert similar > 1000
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = texts(seed=2, families=3)
     docs = frame(spark, rows)

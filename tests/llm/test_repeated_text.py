@@ -43,6 +43,13 @@ def test_remaining_bytes_are_returned(spark):
     assert found == {0: rows[0].encode(), 1: b"two end", 2: b""}
 
 
+def test_a_row_without_an_id_hides_no_copies(spark):
+    text = "".join(chr(0x4E00 + k) for k in range(50))
+    rows = [(None, text), (3, text), (5, text), (None, text)]
+    found = repeated_text.remove_repeated(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r.doc_id or 0), r.n_removed) for r in found) == [(0, 0), (0, 0), (3, 0), (5, 150)]
+
+
 def test_suffix_ranks_tell_windows_apart():
     rng = np.random.default_rng(0)
     data = rng.integers(97, 99, 3000).astype(np.uint8)
