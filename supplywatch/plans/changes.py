@@ -1,4 +1,11 @@
-"""Jobs over the package change history (type 2)."""
+"""Jobs over the package change history (type 2).
+
+The stored history has two parts. ``package_history`` holds the current versions and is replaced by each
+snapshot; ``package_history_closed`` takes the versions that a snapshot closed, in a folder of that
+snapshot, and is never rewritten. :func:`read_history` puts them together. Two columns of the first
+part say which folders belong to it: those after ``base_micros`` and up to ``applied_micros``. A job
+stopped between the two writes leaves a folder that does not belong yet, and a rerun completes it.
+"""
 
 from __future__ import annotations
 
@@ -12,7 +19,7 @@ from supplywatch.operators.packages import record_hash
 from supplywatch.plans.inputs import DEFAULT_AS_OF, newest_packages, package_history, raw, snapshot_records
 from supplywatch.session import materialize, new_run_dir
 from supplywatch.sources.raw import micros_lit, newest_fetch_micros
-from supplywatch.sources.sinks import is_written, read_current, replace_table
+from supplywatch.sources.sinks import append_new, is_written, read_current, replace_table
 
 # The most downloaded package, whose versions the example history query lists.
 EXAMPLE_PACKAGE = "342ce22b4ed990ad"
@@ -23,12 +30,38 @@ def replay_package_history(spark: SparkSession, folder: str) -> DataFrame:
     return package_history(spark, folder)
 
 
+def _marks(table: DataFrame | None) -> tuple[int | None, int | None]:
+    """``base_micros`` and ``applied_micros`` of the first part; None for a whole history without them."""
+    if table is None or "applied_micros" not in table.columns:
+        return None, None
+    return tuple(table.agg(F.max("base_micros"), F.max("applied_micros")).first())
+
+
+def _store_versions(versions: DataFrame, table_dir: str, base: int, applied: int) -> DataFrame:
+    marked = versions.select(*history.HISTORY_COLUMNS, F.lit(base).alias("base_micros"), F.lit(applied).alias("applied_micros"))
+    return replace_table(marked, f"{table_dir}/package_history")
+
+
+def read_history(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The stored package history under ``table_dir``, current and closed versions; None if there is none."""
+    table, closed_dir = read_current(spark, f"{table_dir}/package_history"), f"{table_dir}/package_history_closed"
+    if table is None:
+        return None
+    base, applied = _marks(table)
+    versions = table.select(*history.HISTORY_COLUMNS)
+    if applied is None or not is_written(spark, closed_dir):
+        return versions
+    closed = spark.read.schema(f"{versions._jdf.schema().toDDL()}, closed_micros bigint").parquet(closed_dir)
+    in_force = (F.col("closed_micros") > base) & (F.col("closed_micros") <= applied)
+    return versions.unionByName(closed.where(in_force).select(*history.HISTORY_COLUMNS))
+
+
 class SnapshotRefused(ValueError):
     """A snapshot older than the history's newest version cannot be applied."""
 
 
 def apply_newest_snapshot(spark: SparkSession, folder: str, previous: DataFrame | None, table_dir: str) -> DataFrame:
-    """Apply the newest registry snapshot to ``previous`` and store the new history."""
+    """Apply the newest registry snapshot to ``previous``, store the changes and return the current versions."""
     log = raw(spark, folder, "package_raw")
     t = newest_fetch_micros(log)
     if t is None:
@@ -43,7 +76,7 @@ def pages_per_snapshot(log: DataFrame) -> dict[int, int]:
 
 
 def apply_pending_snapshots(spark: SparkSession, folder: str, previous: DataFrame | None, table_dir: str) -> DataFrame:
-    """Bring the stored history up to date with every registry page landed so far.
+    """Bring the stored history up to date with every registry page landed so far, and return it whole.
 
     ``<table_dir>/package_history_applied`` holds, for each applied snapshot,
     how many pages it had. A snapshot that has other pages by now, or that was
@@ -63,31 +96,38 @@ def apply_pending_snapshots(spark: SparkSession, folder: str, previous: DataFram
     newest = max(applied, default=None)
     if previous is not None and newest is None:
         newest = previous.agg(F.unix_micros(F.max("valid_from")).alias("m")).first()["m"]
-    history_now = previous
     late = [t for t in sorted(pages) if newest is not None and t <= newest and applied.get(t) != pages[t]]
     if late and previous is not None:
-        history_now = _replay_late_packages(log, previous, late, newest, table_dir)
+        whole = read_history(spark, table_dir)
+        previous = _replay_late_packages(log, previous if whole is None else whole, late, newest, table_dir)
         record_applied(spark, table_dir, {t: pages[t] for t in late})
     for t in sorted(pages):
         if newest is None or t > newest:
-            history_now = _apply_snapshot_at(spark, log, history_now, t, table_dir)
-    return history_now
+            previous = _apply_snapshot_at(spark, log, previous, t, table_dir)
+    whole = read_history(spark, table_dir)
+    return previous if whole is None else whole
 
 
 def _replay_late_packages(log: DataFrame, previous: DataFrame, late: list[int], newest: int, table_dir: str) -> DataFrame:
-    """Replace the versions of all packages listed in the ``late`` snapshots by a replay up to ``newest``."""
+    """Replace the versions of all packages listed in the ``late`` snapshots by a replay up to ``newest``.
+
+    Closed versions change as well, so the whole history is written anew; the next snapshot moves them
+    to its folder.
+    """
     in_late = F.unix_micros("fetched_at").isin(late)
     touched = feeds.parse_packages(log.where(in_late)).select("package_id").where("package_id is not null").distinct()
     touched = materialize(touched, "late-packages")
     records, _ = history.snapshot_records(feeds.parse_packages(log.where(F.unix_micros("fetched_at") <= newest)))
     replayed = history.replay_history(records.join(touched, "package_id", "left_semi"))
     untouched = previous.join(touched, "package_id", "left_anti")
-    merged = untouched.unionByName(replayed, allowMissingColumns=True)
-    return replace_table(merged.select(*previous.columns), f"{table_dir}/package_history")
+    return _store_versions(untouched.select(*history.HISTORY_COLUMNS).unionByName(replayed), table_dir, newest, newest)
 
 
 def _apply_snapshot_at(spark: SparkSession, log: DataFrame, previous: DataFrame | None, t: int, table_dir: str) -> DataFrame:
-    """Apply the snapshot fetched at ``t`` (microseconds) and store the new history.
+    """Apply the snapshot fetched at ``t`` (microseconds), store its changes and return the current versions.
+
+    ``previous`` is the stored first part, or a whole history that is not stored yet. Only versions that
+    the snapshot closes are added to the closed ones.
 
     Ids whose records conflict within the snapshot are left out and written
     to ``<table_dir>/package_history_quarantine`` with the snapshot time. A
@@ -105,7 +145,15 @@ def _apply_snapshot_at(spark: SparkSession, log: DataFrame, previous: DataFrame
     conflicts.withColumnRenamed("fetched_at", "snapshot_at").write.mode("overwrite").parquet(
         f"{table_dir}/package_history_quarantine/snapshot_micros={t}"
     )
-    stored = replace_table(history.apply_snapshot(previous, records, micros_lit(t)), f"{table_dir}/package_history")
+    base, _ = _marks(previous)
+    base = t - 1 if base is None else base
+    before = None if previous is None else previous.select(*history.HISTORY_COLUMNS)
+    versions = history.apply_snapshot(before, records, micros_lit(t))
+    if t > base:
+        closed_now = f"{table_dir}/package_history_closed/closed_micros={t}"
+        append_new(versions.where(~F.col("is_current")), closed_now, ["package_id", "valid_from"])
+        versions = versions.where("is_current")
+    stored = _store_versions(versions, table_dir, base, t)
     record_applied(spark, table_dir, {t: log.where(F.col("fetched_at") == micros_lit(t)).count()})
     return stored
 
@@ -134,7 +182,9 @@ def update_package_history(spark: SparkSession, folder: str, table_dir: str | No
     previous = read_current(spark, f"{table_dir}/package_history")
     if previous is None:
         previous = materialize(package_history(spark, folder, before_newest=True), "earlier-history")
-    return apply_newest_snapshot(spark, folder, previous, table_dir).select(*history.HISTORY_COLUMNS)
+    apply_newest_snapshot(spark, folder, previous, table_dir)
+    whole = read_history(spark, table_dir)
+    return (previous if whole is None else whole).select(*history.HISTORY_COLUMNS)
 
 
 def classify_package_changes(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,19 +6,20 @@ from decimal import Decimal
 
 from supplywatch.operators.history import HISTORY_COLUMNS
 from supplywatch.plans import daily
-from supplywatch.plans.changes import apply_pending_snapshots
+from supplywatch.plans.changes import apply_pending_snapshots, read_history
 from supplywatch.plans.inputs import cve_table, issues_table, package_history, packages_table
 from supplywatch.sources.sinks import read_current, replace_table
 from tests.compare import spark_rows
 
 TABLES = (
-    "packages", "cve_details", "repo_metrics", "issues", "releases", "contributors", "package_history",
+    "packages", "cve_details", "repo_metrics", "issues", "releases", "contributors",
     "package_risk_scores", "suspicious_packages", "daily_security_summary",
 )
 
 
 def _snapshot(spark, warehouse):
-    return {t: spark_rows(read_current(spark, f"{warehouse}/{t}"))[1] for t in TABLES}
+    stored = {t: spark_rows(read_current(spark, f"{warehouse}/{t}"))[1] for t in TABLES}
+    return stored | {"package_history": spark_rows(read_history(spark, warehouse))[1]}
 
 
 def test_daily_job_returns_the_summary_and_reruns_change_nothing(spark, sf0001, tmp_path):
@@ -28,7 +29,7 @@ def test_daily_job_returns_the_summary_and_reruns_change_nothing(spark, sf0001,
     before = _snapshot(spark, wh)
     daily.daily_refresh(spark, sf0001, warehouse=wh).collect()
     assert _snapshot(spark, wh) == before
-    history = read_current(spark, f"{wh}/package_history").select(*HISTORY_COLUMNS)
+    history = read_history(spark, wh).select(*HISTORY_COLUMNS)
     assert spark_rows(history)[1] == spark_rows(package_history(spark, sf0001))[1]
 
 
@@ -57,6 +58,20 @@ def test_missed_days_are_applied_in_order(spark, sf0001, tmp_path):
     assert spark_rows(again.select(*HISTORY_COLUMNS))[1] == spark_rows(applied)[1]
 
 
+def test_a_snapshot_writes_only_current_and_newly_closed_versions(spark, odd, tmp_path):
+    wh = str(tmp_path)
+    whole = package_history(spark, odd).collect()
+    apply_pending_snapshots(spark, odd, None, wh)
+    current = read_current(spark, f"{wh}/package_history")
+    assert current.count() == sum(r.is_current for r in whole)
+    closed = spark.read.parquet(f"{wh}/package_history_closed")
+    assert closed.count() == sum(not r.is_current for r in whole) > 0
+    assert closed.where("closed_micros <> unix_micros(valid_to)").count() == 0
+    # a stop after the closed versions of a later snapshot were written, before the current ones
+    closed.drop("closed_micros").limit(1).write.parquet(f"{wh}/package_history_closed/closed_micros=9000000000000000")
+    assert spark_rows(read_history(spark, wh))[1] == spark_rows(package_history(spark, odd))[1]
+
+
 def test_health_scores_follow_the_formulas(spark, sf0001):
     cves = cve_table(spark, sf0001).collect()
     c = sum(1 for r in cves if r.severity == "CRITICAL")
