@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from supplywatch.llm.spans import SpanIndex
 from supplywatch.llm.texts import document_table, map_slices, text_bytes
 
 KINDS = ("email", "ip", "card", "phone")
@@ -160,6 +161,10 @@ def _spoken(text: str) -> Iterable[tuple[int, int, str]]:
             parts = parts[2:]
         # numbers and what stands between them take turns
         spoken = [p in DIGIT_WORDS for _, _, p in parts[::2]]
+        rows = [0]  # from each number on, how many digit words follow each other
+        for is_word in reversed(spoken):
+            rows.append((rows[-1] + 1) * is_word)
+        rows.reverse()
         row = 0
         for k, (start, end, part) in enumerate(parts):
             if k % 2:
@@ -168,7 +173,7 @@ def _spoken(text: str) -> Iterable[tuple[int, int, str]]:
             elif spoken[k // 2]:
                 begins = k == 0 or not spoken[k // 2 - 1]
                 if begins:
-                    row = (spoken[k // 2 :] + [False]).index(False)
+                    row = rows[k // 2]
                 yield start, end, "+" * (begins and row >= SPOKEN_DIGITS and not plus) + str(DIGIT_WORDS.index(part))
 
 
@@ -216,7 +221,8 @@ def _ordered(spans: list[Span]) -> list[Span]:
 def find_identifiers(text: str) -> tuple[list[Span], list[Span]]:
     """Plain identifiers, and disguised ones that do not lie within one of them; both by kind, then start."""
     base = plain_identifiers(text)
-    hidden = [x for x in disguised_identifiers(text) if not any(s <= x[1] and x[2] <= e for _, s, e in base)]
+    known = SpanIndex((s, e) for _, s, e in base)
+    hidden = [x for x in disguised_identifiers(text) if not known.covers(x[1], x[2])]
     return _ordered(base), _ordered(hidden)
 
 

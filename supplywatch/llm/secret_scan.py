@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from supplywatch.llm.spans import SpanIndex
 from supplywatch.llm.texts import Texts, code_point_ends, document_table, map_slices, split_words, text_bytes
 
 KINDS = ("assign", "access", "hex", "random")
@@ -131,7 +132,8 @@ def find_secrets(
             batch.column("doc_id"), batch.column("text").to_pylist(), digests, runs, strict=True
         ):
             base = [*shaped_secrets(text or ""), *(("hex", s, e) for s, e in hexes)]
-            free = [(s, e) for s, e in keys if all(e <= b or s >= c for _, b, c in base)]
+            known = SpanIndex((s, e) for _, s, e in base)
+            free = [(s, e) for s, e in keys if not known.overlaps(s, e)]
             added = [("random", s, e) for s, e in free if looks_random(text[s:e], encoder(), max_chars_per_token)]
             kinds = [k for k, _, _ in base]
             rows.append(
@@ -153,5 +155,9 @@ def find_secrets(
 
 def secret_spans(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
     """Secrets in all documents of ``folder``; the vocabulary defaults to the one in ``TOKENIZER_DIR``."""
-    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    if vocabulary is None:
+        folder_of_files = os.environ.get("TOKENIZER_DIR")
+        if not folder_of_files:
+            raise ValueError("name a .tiktoken vocabulary file, or the folder of byte_bpe_50k.tiktoken in TOKENIZER_DIR")
+        vocabulary = os.path.join(folder_of_files, "byte_bpe_50k.tiktoken")
     return find_secrets(spark.read.parquet(f"{folder}/documents.parquet"), vocabulary)
