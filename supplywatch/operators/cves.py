@@ -248,3 +248,25 @@ def cve_revisions(fetches: DataFrame) -> DataFrame:
     compared = last.withColumn("old", F.lag("new").over(in_order)).where(F.col("old").isNotNull() & ~F.col("old").eqNullSafe(F.col("new")))
     pairs = [F.col(f"{side}.{field}").alias(f"{side}_{field}") for field in ("score", "severity", "status") for side in ("old", "new")]
     return compared.select("cve_id", F.col("fetched_at").alias("revised_at"), *pairs)
+
+
+#: A CVE id in free text: any case, the longest run of digits at its end, no letter or digit right before it.
+CVE_MENTION = r"(?<![A-Za-z0-9])[Cc][Vv][Ee]-[0-9]{4}-[0-9]{4,}"
+
+
+def cve_mentions(items: DataFrame, cves: DataFrame) -> DataFrame:
+    """Every CVE that an item's ``text`` names, matched with the CVE table.
+
+    ``items`` has ``item_type``, ``item_id``, ``created_at`` and ``text``. A CVE counts once per item, however
+    often and in whatever case it is named. ``lead_days`` is positive if the item is older than the
+    disclosure. CVEs that the table does not have keep their row. Only ids and times are shuffled, not texts.
+    """
+    named = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(CVE_MENTION), F.lit(0)), F.upper))
+    mentions = items.select(
+        "item_type", "item_id", F.col("created_at").alias("mentioned_at"), F.explode_outer(named).alias("cve_id")
+    ).where("cve_id is not null")
+    feed = cves.select(F.col("cve_id").alias("feed_id"), "severity", F.col("published_date").alias("disclosed_at"))
+    return mentions.join(feed, F.col("cve_id") == F.col("feed_id"), "left").select(
+        "cve_id", "item_type", "item_id", "mentioned_at", F.col("feed_id").isNotNull().alias("in_feed"), "severity",
+        "disclosed_at", F.datediff("disclosed_at", "mentioned_at").alias("lead_days"),
+    )

@@ -1,4 +1,4 @@
-"""Installs of vulnerable versions, and installs that followed a change of publisher."""
+"""Vulnerable versions that were installed or kept on offer, and installs that followed a change of publisher."""
 
 from __future__ import annotations
 
@@ -75,6 +75,43 @@ def vulnerable_installs(installs: DataFrame, fixes: DataFrame, cves: DataFrame,
     )
 
 
+def exposure_periods(history: DataFrame, fixes: DataFrame, cves: DataFrame, as_of: str | dt.datetime) -> DataFrame:
+    """Per package the unbroken periods in which it offered a vulnerable version although a fix was out.
+
+    A version is exposed to a CVE from the CVE's first fix until a fix appears that is not above it (fixes
+    are also released for older lines), so each history version and CVE give at most one period. Periods that
+    overlap or touch are then joined. ``exposed_to`` is NULL while the exposure lasts. Fixes with a malformed
+    version, without a release time or released after ``as_of`` do not count, and a malformed version is
+    never exposed. Only the versions and CVEs of one package ever meet.
+    """
+    known = fixes.where(F.col("released_at") <= ts_lit(as_of))
+    known = known.withColumn("order", version_order(plain_version(F.col("fixed_version")))).where("order is not null")
+    per_cve = (
+        known.groupBy("package_id", "cve_id")
+        .agg(F.min("released_at").alias("first_fix"), F.collect_set(F.struct("released_at", "order")).alias("fixes"))
+        .join(cves.select("cve_id", "cvss_score"), "cve_id", "left")
+    )
+    offered = history.select(
+        "package_id", "valid_from", "valid_to", version_order(plain_version(F.col("version"))).alias("offered")
+    ).where("offered is not null")
+    reached = F.filter("fixes", lambda fix: fix["order"] <= F.col("offered"))
+    periods = offered.join(per_cve, "package_id").select(
+        "package_id", "cve_id", "cvss_score",
+        F.greatest("valid_from", "first_fix").alias("begins"),
+        F.least("valid_to", F.array_min(F.transform(reached, lambda fix: fix["released_at"]))).alias("ends"),
+    ).where("ends is null or begins < ends")
+    earlier = Window.partitionBy("package_id").orderBy("begins").rowsBetween(Window.unboundedPreceding, -1)
+    up_to_here = Window.partitionBy("package_id").orderBy("begins").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_apart = (F.count_if(F.col("ends").isNull()).over(earlier) == 0) & (F.col("begins") > F.max("ends").over(earlier))
+    joined = periods.withColumn("is_apart", is_apart).withColumn("number", F.count_if("is_apart").over(up_to_here))
+    return joined.groupBy("package_id", "number").agg(
+        F.min("begins").alias("exposed_from"),
+        F.when(F.count_if(F.col("ends").isNull()) == 0, F.max("ends")).alias("exposed_to"),
+        F.count_distinct("cve_id").alias("cves"),
+        F.max("cvss_score").alias("worst_score"),
+    ).drop("number")
+
+
 def publisher_changes(history: DataFrame) -> DataFrame:
     """Every version of the package history whose publisher differs from that of the version before.
 

@@ -1,4 +1,4 @@
-"""Ordered time series: snapshot deltas and download-velocity anomalies."""
+"""Ordered time series: snapshot deltas, download-velocity anomalies and downloads per day."""
 
 from __future__ import annotations
 
@@ -119,3 +119,35 @@ def download_anomalies(
         )
     )
 
+
+def daily_downloads(readings: DataFrame) -> DataFrame:
+    """Downloads per package and day, without gaps, from readings of its cumulative counter.
+
+    A package's total on a day is the highest reading so far, so a counter that drops adds nothing until it
+    passes its old height. Days without a reading share the increase up to the next reading equally. The
+    first day has no ``daily_downloads``, and the first seven have no ``downloads_7d``. Readings without a
+    value are left out; their order and repeats do not matter.
+
+    Readings are reduced to one per package and day before the shuffle, so the windows over a package hold
+    its days, however often it is read.
+    """
+    by_day = Window.partitionBy("package_id").orderBy("read_on")
+    totals = (
+        readings.where("downloads is not null")
+        .groupBy("package_id", F.col("snapshot_date").alias("read_on"))
+        .agg(F.max("downloads").alias("highest"))
+        .withColumn("total", F.max("highest").over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .withColumns({"total_before": F.lag("total").over(by_day), "read_before": F.lag("read_on").over(by_day)})
+    )
+    per_day = (F.col("total") - F.col("total_before")) / F.datediff("read_on", "read_before")
+    first_day = F.coalesce(F.date_add("read_before", 1), F.col("read_on"))
+    days = totals.select(
+        "package_id", "read_on", per_day.alias("daily_downloads"),
+        F.explode(F.sequence(first_day, F.col("read_on"))).alias("day"),
+    )
+    in_order = Window.partitionBy("package_id").orderBy("day")
+    week = F.sum("daily_downloads").over(in_order.rowsBetween(-6, Window.currentRow))
+    return days.select(
+        "package_id", "day", (F.col("day") == F.col("read_on")).alias("has_reading"), "daily_downloads",
+        F.when(F.row_number().over(in_order) > 7, week).alias("downloads_7d"),
+    )

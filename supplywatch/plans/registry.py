@@ -137,3 +137,7 @@ def download_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Download readings whose change is more than three deviations from the package's mean change."""
     return series.download_anomalies(raw(spark, folder, "download_series"))
 
+
+def daily_downloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Downloads per package and day, without gaps, from the cumulative counters."""
+    return series.daily_downloads(raw(spark, folder, "download_series"))

@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from supplywatch.operators import cves, exposure, metrics, reports
 from supplywatch.operators.cves import CVE_DETAIL_COLUMNS
-from supplywatch.plans.inputs import DEFAULT_AS_OF, cve_rows, cve_table, raw
+from supplywatch.plans.inputs import DEFAULT_AS_OF, cve_rows, cve_table, issues_table, package_history, raw, releases_table
 from supplywatch.session import new_run_dir
 from supplywatch.sources.sinks import replace_table
 
@@ -63,6 +64,26 @@ def vulnerable_installs(spark: SparkSession, folder: str, as_of: str | dt.dateti
     )
 
 
+def exposure_periods(spark: SparkSession, folder: str, as_of: str | dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Periods in which the registry offered a vulnerable version of a package although a fix was out."""
+    return exposure.exposure_periods(
+        package_history(spark, folder), raw(spark, folder, "cve_fixes"), cve_table(spark, folder, as_of), as_of
+    )
+
+
+def cve_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every CVE named in an issue or a release, with what the feed knows about it."""
+    issues = issues_table(spark, folder).select(
+        F.lit("ISSUE").alias("item_type"), F.col("issue_id").alias("item_id"), "created_at",
+        F.concat_ws("\n", "title", "body").alias("text"),
+    )
+    releases = releases_table(spark, folder).select(
+        F.lit("RELEASE").alias("item_type"), F.col("release_id").alias("item_id"), "created_at",
+        F.concat_ws("\n", "name", "release_notes").alias("text"),
+    )
+    return cves.cve_mentions(issues.unionByName(releases), cve_table(spark, folder))
+
+
 def search_cves(
     spark: SparkSession,
     folder: str,
