@@ -99,6 +99,39 @@ def test_notices_of_similar_licenses_are_told_apart(spark):
     assert [found[i] for i in range(len(rows))] == [*expected.values(), "cc-by,cc-by-nc"]
 
 
+def test_notices_of_more_licenses_and_spdx_lines(spark):
+    expected = {
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.": "isc",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.": "isc",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+        "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.": "mpl-2",
+        "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy, modify, "
+        "publish, use, compile, sell, or distribute this software, either in source code form or as a compiled\nbinary, "
+        "for any purpose, commercial or non-commercial, and by any means.": "unlicense",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to "
+        "this work.": "cc0",
+        "This work is licensed under a Creative Commons Attribution-NoDerivs 3.0 Unported License.": "cc-by-nd",
+        "// SPDX-License-Identifier: MIT\nint main;": "mit",
+        "# SPDX-License-Identifier: Apache-2.0": "apache-2",
+        "/* SPDX-License-Identifier: GPL-2.0-only */": "gpl",
+        "SPDX-License-Identifier: CC-BY-NC-SA-4.0": "cc-by-nc,cc-by-nc-sa",
+        "SPDX-License-Identifier: LicenseRef-Ours": "",
+        "the software has waived the public domain and all copies of the license": "",
+    }
+    found = {r.doc_id: r.labels for r in license_scan.scan_licenses(frame(spark, [*expected])).collect()}
+    assert [found[i] for i in range(len(expected))] == [*expected.values()]
+
+    own = [("Our own license, Version 7", "ours", True), ("Our own license, Version 7", "ours", True), ("too short", "never", True)]
+    templates = spark.createDataFrame(own, "template string, label string, exact boolean")
+    rows = ["our own license version 7 under the mit license", "too short", "SPDX-License-Identifier: MIT", None]
+    found = {r.doc_id: r for r in license_scan.scan_licenses(frame(spark, rows), templates).collect()}
+    assert [found[i].labels for i in range(4)] == ["mit,ours", "", "", ""]
+    assert (found[0].n_base, found[0].base_labels) == (1, "mit")
+    assert license_scan.scan_licenses(frame(spark, rows).limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("sizes", [{"a": 5000, "b": 300, "c": 9000, None: 800}, {"a": 10}, {"a": 0, "b": 50}])
 def test_mixture_targets_and_takes(spark, sizes):
     rng = random.Random(6)
