@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -27,3 +28,8 @@ def matches(c: Column, pattern: str) -> Column:
 def alternation(terms: Sequence[str]) -> str:
     """A regular expression matching any of the literal terms."""
     return "|".join(re.escape(t) for t in terms)
+
+
+def lower_ascii(c: Column) -> Column:
+    """Lower-case A-Z and nothing else."""
+    return F.translate(c, string.ascii_uppercase, string.ascii_lowercase)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from supplywatch.operators import activity, feeds, metrics, reports, series
+from supplywatch.operators import activity, feeds, metrics, pseudonyms, reports, series
 from supplywatch.plans.inputs import (
     DEFAULT_AS_OF,
     ISSUE_TABLE_COLUMNS,
@@ -54,6 +56,26 @@ def issue_backlog(spark: SparkSession, folder: str, as_of: str | dt.datetime = D
     return activity.issue_backlog(issues_table(spark, folder, as_of), as_of)
 
 
+def deidentified_issues(
+    spark: SparkSession, folder: str, secret: bytes | None = None, table_dir: str | None = None
+) -> DataFrame:
+    """Publish the issues table for analysts without personal data, replacing what was published before.
+
+    ``secret`` is the key of the pseudonyms and is written nowhere. Keep it to get the same pseudonyms next
+    time; without one a new key is drawn, and nobody can link the result to another run.
+    """
+    table_dir = table_dir or new_run_dir(spark, "published")
+    issues = issues_table(spark, folder)
+    contributors = feeds.parse_contributors(raw(spark, folder, "contributor_raw"))
+    logins = issues.select(F.col("author").alias("login")).unionByName(releases_table(spark, folder).select(F.col("author").alias("login")))
+    logins = logins.unionByName(contributors.select("login"))
+    published = pseudonyms.deidentify_issues(issues, logins, secret or secrets.token_bytes(32)).select(
+        "issue_id", "repo_name", "issue_number", "author_key", "title", "body", "state", "labels", "is_pull_request",
+        "is_security_related", "created_at", "closed_at",
+    )
+    return replace_table(published, f"{table_dir}/issues")
+
+
 def issue_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per repository: all, open, security and open security issues."""
     return metrics.issue_stats(issues_table(spark, folder))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from supplywatch.operators import feeds, landed, metrics, reports
 from supplywatch.plans.inputs import (
+    DEFAULT_AS_OF,
     cve_table,
     issues_table,
     packages_table,
@@ -19,6 +20,7 @@ from supplywatch.plans.inputs import (
 from supplywatch.session import materialize, new_run_dir
 from supplywatch.sources import raw as rawlog
 from supplywatch.sources import responses, sinks
+from supplywatch.sources.compaction import compact_log
 
 LANDED_COLUMNS = ["raw_data", "source", "fetched_at", "ingestion_date", "status_code", "record_count", "endpoint"]
 
@@ -144,6 +146,21 @@ def reconcile_landing(spark: SparkSession, folder: str, table_dir: str | None =
     return landed.reconcile_pages(pages)
 
 
+def maintain_raw_log(
+    spark: SparkSession, folder: str, as_of: str | dt.datetime = DEFAULT_AS_OF, table_dir: str | None = None
+) -> DataFrame:
+    """Compact the six raw logs into tables of the same names under ``table_dir``, and report the pages per landing day.
+
+    The logs in ``folder`` stay as they are.
+    """
+    table_dir = table_dir or new_run_dir(spark, "compacted-logs")
+    report = None
+    for name in rawlog.RAW_TABLES:
+        days = compact_log(raw(spark, folder, name), f"{table_dir}/{name}", as_of).select(F.lit(name).alias("log_name"), "*")
+        report = days if report is None else report.unionByName(days)
+    return report
+
+
 def recent_ingests(spark: SparkSession, folder: str) -> DataFrame:
     """The five newest landed fetches of the CVE feed."""
     return reports.recent_ingests(raw(spark, folder, "cve_raw"), 5)

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from supplywatch.operators import packages, quality, series
+from supplywatch.operators import copies, packages, quality, series
 from supplywatch.plans.inputs import (
     DEFAULT_AS_OF,
     PACKAGE_TABLE_COLUMNS,
@@ -91,6 +91,11 @@ def typosquat_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return packages.typosquats(packages_table(spark, folder))
 
 
+def copied_descriptions(spark: SparkSession, folder: str) -> DataFrame:
+    """Packages whose description copies an older package of another publisher."""
+    return copies.copied_descriptions(packages_table(spark, folder))
+
+
 def package_risk_scores(spark: SparkSession, folder: str, as_of: str | dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Every package of the newest snapshot scored, with whether its tracked fields ever changed."""
     return packages.package_risk_scores(packages_table(spark, folder, as_of), package_history(spark, folder), as_of)

@@ -60,10 +60,14 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return spark.read.parquet(path) if path else None
 
 
-def replace_table(df: DataFrame, table_dir: str) -> DataFrame:
+def replace_table(df: DataFrame, table_dir: str, partition_by: str | None = None) -> DataFrame:
     """Replace a table's contents and schema with ``df`` and return the stored table."""
     spark = df.sparkSession
     path = f"{table_dir.rstrip('/')}/v{time.time_ns() // 1000:020d}-{uuid.uuid4().hex[:8]}"
+    if partition_by is not None:
+        df.write.mode("errorifexists").partitionBy(partition_by).parquet(path)
+        # a partition column would otherwise get a type guessed from its values
+        return spark.read.schema(df.schema).parquet(path).select(*df.columns)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
