@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from supplywatch.functions.timestamps import date_lit
 from supplywatch.session import materialize
@@ -26,7 +27,8 @@ def compact_log(
     ``pages_after``.
 
     A day's pages are dealt by their content to as many files as its size asks for. Copies meet there, so one
-    shuffle both drops them and merges the day's small files, however large a day is. The version counts once
+    shuffle both drops them and merges the day's small files, however large a day is. Every file has a task of
+    its own, so no task holds more than one file's pages. The version counts once
     it is complete; after a stop readers still find the one before, and the job can simply run again.
     """
     is_expired = F.coalesce(F.col("ingestion_date").try_cast("date") < F.date_sub(date_lit(as_of), days), F.lit(False))
@@ -36,11 +38,16 @@ def compact_log(
         F.greatest(F.lit(1), F.ceil(F.sum(F.octet_length("raw_data")) / file_bytes)).alias("files"),
     )
     stored = materialize(stored, "log-days")
-    files = stored.where("pages_before > expired_pages").agg(F.sum("files")).first()[0] or 1
     # one row per day of the log, so this side stays small
-    split = log.where(~is_expired).join(F.broadcast(stored.select("day", "files")), F.col("ingestion_date").eqNullSafe(F.col("day")))
-    dealt = split.select(*log.columns, F.pmod(F.xxhash64(*log.columns), "files").alias("file_number"))
-    kept = dealt.repartition(int(files), "ingestion_date", "file_number").distinct().select(*log.columns)
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    live = stored.where("pages_before > expired_pages")
+    first_file = F.coalesce(F.sum("files").over(earlier), F.lit(0))
+    files = live.agg(F.sum("files")).first()[0] or 1
+    live = live.select("day", "files", first_file.alias("first_file"))
+    split = log.where(~is_expired).join(F.broadcast(live), F.col("ingestion_date").eqNullSafe(F.col("day")))
+    file_number = (F.col("first_file") + F.pmod(F.xxhash64(*log.columns), "files")).cast("int")
+    dealt = split.select(*log.columns, file_number.alias("file_number"))
+    kept = dealt.repartitionById(int(files), "file_number").distinct().select(*log.columns)
     after = replace_table(kept, table_dir, partition_by="ingestion_date")
     after = after.groupBy(F.col("ingestion_date").alias("kept_day")).agg(F.count(F.lit(1)).alias("kept"))
     pages_after = F.coalesce("kept", F.lit(0).cast("long"))

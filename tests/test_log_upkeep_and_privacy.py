@@ -36,6 +36,14 @@ def test_compacted_log(spark, tmp_path):
     assert compaction.compact_log(log.limit(0), str(tmp_path / "none"), "2025-06-01").count() == 0
 
 
+def test_every_compacted_file_has_a_task_of_its_own(spark, tmp_path):
+    rows = [(f"{day} {i}", "feed", None, f"2025-01-{day:02d}", 200, 1) for day in range(1, 31) for i in range(3)]
+    compaction.compact_log(spark.createDataFrame(rows, RAW), str(tmp_path / "log"), "2025-06-01")
+    files = [f.name for f in (tmp_path / "log").rglob("*.parquet")]
+    tasks = {re.match(r"part-(\d+)", name)[1] for name in files}
+    assert len(files) == len(tasks) == 30
+
+
 def test_compacting_all_logs(spark, odd, tmp_path):
     report = landing.maintain_raw_log(spark, odd, table_dir=str(tmp_path)).collect()
     for name in RAW_TABLES:
