@@ -33,6 +33,8 @@ BUCKET_ROWS = 1024
 BLOCK_ROWS = 4096
 #: Queries whose true neighbours decide how many buckets are probed, and the recall to reach on them.
 SAMPLE, RECALL = 256, 0.95
+#: How many times as many buckets a query has looked into after each further pass, at most.
+WIDENING = 8
 
 RESULT = pa.schema([("query_id", pa.int64()), ("id", pa.int64()), ("score", pa.float64())])
 
@@ -116,8 +118,10 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _best(queries: np.ndarray, vectors: np.ndarray, members: pa.Array, k: int) -> tuple[np.ndarray, ...]:
-    """Query number, vector number, id and score of the ``k`` best ids of every query.
+def _best(
+    queries: np.ndarray, vectors: np.ndarray, members: pa.Array, k: int, least: np.ndarray | float = -np.inf
+) -> tuple[np.ndarray, ...]:
+    """Query number, vector number, id and score of the ``k`` best ids of every query that score ``least`` or more.
 
     The matrix product only preselects. Scores are then summed in one fixed order, so that a pair
     has the same score in every block, and ties go to the smaller id.
@@ -125,8 +129,10 @@ def _best(queries: np.ndarray, vectors: np.ndarray, members: pa.Array, k: int) -
     rough = queries @ vectors.T
     floor = np.partition(rough, max(0, len(vectors) - k), axis=1)[:, max(0, len(vectors) - k)]
     slack = 1e-12 * np.linalg.norm(queries, axis=1) * np.linalg.norm(vectors, axis=1).max()
-    q, v = np.nonzero(rough >= (floor - slack)[:, None])
+    least = np.broadcast_to(least, len(queries))
+    q, v = np.nonzero(rough >= (np.maximum(floor, least) - slack)[:, None])
     score = (queries[q] * vectors[v]).sum(axis=1)
+    q, v, score = (x[score >= least[q]] for x in (q, v, score))
     ids, first = members.flatten().to_numpy(), np.concatenate([[0], np.cumsum(members.value_lengths().to_numpy())])
     copies = np.diff(first)[v]
     within = np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
@@ -246,32 +252,60 @@ def nearest_neighbours(
     return found.select("query_id", F.col("rank").cast("int"), F.col("id").alias("vec_id"), "score")
 
 
+def _passes(probes: int) -> list[int]:
+    """How many buckets of every table a query has looked into after each pass."""
+    passes = [probes]
+    while passes[0] > WIDENING // 2:
+        passes.insert(0, -(-passes[0] // WIDENING))
+    return passes
+
+
 def _search(indexed: DataFrame, queries: DataFrame, index: CrossPolytope, probes: int, k: int) -> DataFrame:
-    """The ``k`` best ids of every query in its ``probes`` likeliest buckets of every table."""
+    """The ``k`` best ids of every query in its ``probes`` likeliest buckets of every table.
+
+    The likeliest buckets come first. Later passes only return what is no worse than the ``k`` best so far, so
+    the rows found per query hardly grow with the number of buckets.
+    """
+    found, seen = None, 0
+    for upto in _passes(probes):
+        if found is None:
+            asked = queries.withColumn("least", F.lit(float("-inf")))
+        else:
+            found = materialize(found, "neighbours")
+            least = found.where(F.col("rank") == k).groupBy(F.col("query_id").alias("id")).agg(F.min("score").alias("least"))
+            asked = queries.join(least, "id", "left").fillna(float("-inf"), ["least"])
+        more = _compare(indexed, asked, index, seen, upto, k)
+        found = _top(more if found is None else more.unionByName(found.drop("rank")), "query_id", k)
+        seen = upto
+    return found
+
+
+def _compare(indexed: DataFrame, queries: DataFrame, index: CrossPolytope, seen: int, upto: int, k: int) -> DataFrame:
+    """The best ids of every query in each of its buckets after the ``seen`` likeliest and up to ``upto``."""
 
     def probing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = max(1, (1 << 22) // (probes << max(index.parts, default=0)))
+        rows = max(1, (1 << 22) // (upto << max(index.parts, default=0)))
         for batch in batches:
             for part in (batch.slice(i, rows) for i in range(0, batch.num_rows, rows)):
-                codes = index.probes(_unit(_matrix(part.column("vec"))), probes).reshape(part.num_rows, -1)
+                codes = index.probes(_unit(_matrix(part.column("vec"))), upto)[:, :, seen:].reshape(part.num_rows, -1)
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, pa.array(list(codes), pa.list_(pa.int64()))], [*part.schema.names, "codes"]
                 )
 
     element = queries.schema["vec"].dataType.simpleString()
-    asked = materialize(queries.mapInArrow(probing, f"id long, vec {element}, codes array<long>"), "vector-queries")
-    left, right = _blocks(indexed.select("vec", "ids", "codes"), asked)
+    asked = queries.select("id", "vec", "least").mapInArrow(probing, f"id long, vec {element}, least double, codes array<long>")
+    left, right = _blocks(indexed.select("vec", "ids", "codes"), materialize(asked, "vector-queries"))
 
     def compare(found: pa.Table, wanted: pa.Table) -> pa.Table:
         if not found.num_rows or not wanted.num_rows:
             return pa.table([pa.array([], kind) for kind in RESULT.types], RESULT)
-        members = found.column("ids").combine_chunks()
-        q, _, ids, score = _best(_matrix(wanted.column("vec")), _matrix(found.column("vec")), members, k + 1)
+        members, least = found.column("ids").combine_chunks(), wanted.column("least").to_numpy()
+        q, _, ids, score = _best(_matrix(wanted.column("vec")), _matrix(found.column("vec")), members, k + 1, least)
         return pa.table([wanted.column("id").to_numpy()[q], ids, score], RESULT)
 
     keys = ["bucket", "vector_block", "query_block"]
     found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(compare, "query_id long, id long, score double")
-    return _top(found.where("id <> query_id"), "query_id", k)
+    return found.where("id <> query_id")
 
 
 def _blocks(vectors: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -289,7 +323,7 @@ def _blocks(vectors: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFram
     part = lambda key, count: F.pmod(F.xxhash64(key), F.col(count))
     return (
         vectors.join(sizes, "bucket").select("bucket", part("ids", "vector_blocks").alias("vector_block"), each("query_blocks").alias("query_block"), "vec", "ids"),
-        queries.join(sizes, "bucket").select("bucket", each("vector_blocks").alias("vector_block"), part("id", "query_blocks").alias("query_block"), "vec", "id"),
+        queries.join(sizes, "bucket").select("bucket", each("vector_blocks").alias("vector_block"), part("id", "query_blocks").alias("query_block"), "vec", "id", "least"),
     )
 
 

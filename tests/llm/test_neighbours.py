@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from supplywatch.llm import cross_polytope
 from supplywatch.llm.cross_polytope import CrossPolytope, nearest_neighbours
 
 SCHEMA = "vec_id long, embedding array<float>, rank int, score double, id long"
@@ -76,6 +77,24 @@ def test_recall_with_many_buckets(spark, monkeypatch, bucket_rows):
     assert sum(len(set(got[q]) & set(true[q])) for q in true) / 20 / len(true) >= 0.9
 
 
+def test_rows_found_hardly_grow_with_the_buckets_of_a_query(spark, monkeypatch):
+    passes, compare = [], cross_polytope._compare
+
+    def counted(indexed, queries, index, seen, upto, k):
+        rows = compare(indexed, queries, index, seen, upto, k)
+        passes.append((upto, rows.count()))
+        return rows
+
+    monkeypatch.setattr(cross_polytope, "_compare", counted)
+    rows = list(enumerate(np.random.default_rng(4).normal(size=(3000, 24)).tolist()))
+    table = vectors(spark, rows)
+    got = found(nearest_neighbours(table, table.where("vec_id % 10 = 0"), k=5, bucket_rows=16))
+    assert {len(v) for v in got.values()} == {5} and len(got) == 300
+    probes, made = passes[-1][0], sum(n for _, n in passes)
+    assert probes >= 12  # nearly random vectors
+    assert made < 0.5 * 300 * 5 * cross_polytope.TABLES * probes  # each bucket alone has five candidates
+
+
 def test_rotation_keeps_lengths_and_probes_start_at_the_own_bucket():
     rows = np.random.default_rng(3).normal(size=(50, 10))
     rows /= np.linalg.norm(rows, axis=1, keepdims=True)
