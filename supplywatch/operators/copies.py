@@ -1,13 +1,17 @@
 """Packages whose description copies an older package of another publisher.
 
 Packages with the same words are compared once, as one set of words. Sets are linked through their rarest
-words: two sets that are similar enough share two of those (:func:`_link_keys`), so no link is lost and
-sets without a chance never meet. How many packages a package copies is then a matter of counting those
-created before it, so no row is made per pair of packages either.
+words: two sets that are similar enough share several of those (:func:`_link_keys`), so no link is lost and
+sets without a chance rarely meet, even if all texts are made of the same few words. How many packages a
+package copies is then a matter of counting those created before it, so no row is made per pair of packages
+either. Sets that are similar to the same sets share these counts.
 """
 
 from __future__ import annotations
 
+import math
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -16,8 +20,10 @@ from supplywatch.operators.joins import join_per_key
 from supplywatch.session import materialize
 
 MIN_WORDS = 5
-#: Sets of up to this many words are linked by pairs of rare words, larger ones by single words.
+#: Sets of up to this many words are linked by combinations of rare words, larger ones by single words.
 SHORT = 60
+#: Most combinations that one size of sets may take; within this, they have as many words as possible.
+COMBINATIONS = 91
 
 
 def copied_descriptions(packages: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -31,27 +37,32 @@ def copied_descriptions(packages: DataFrame, similarity: float = 0.8) -> DataFra
     members = materialize(_described(packages), "descriptions")
     links = materialize(_similar_sets(members.groupBy("words_id").agg(F.any_value("words").alias("words")), similarity), "links")
     members = members.drop("words")
-    # every set with all packages whose words are similar, its own included
-    around = links.join(members.withColumnRenamed("words_id", "other_id"), "other_id").drop("other_id")
-
-    by_age = Window.partitionBy("words_id").orderBy("first")
-    per_publisher = around.groupBy("words_id", "publisher_id").agg(F.min(F.struct("created_at", "package_id", "similarity")).alias("first"))
+    # sets that are similar to the same sets have the same packages around them
+    near_id = F.md5(F.array_join(F.array_sort(F.collect_list("other_id")), " "))
+    near = materialize(links.groupBy("words_id").agg(near_id.alias("near_id")), "neighbourhoods")
+    near_sets = links.join(near, "words_id").select("near_id", "other_id").distinct()
+    around = near_sets.join(members.withColumnRenamed("words_id", "other_id"), "other_id")
+
+    by_age = Window.partitionBy("near_id").orderBy("first")
+    per_publisher = around.groupBy("near_id", "publisher_id").agg(F.min(F.struct("created_at", "package_id", "other_id")).alias("first"))
     # the earliest package of another publisher is one of the first packages of the two earliest publishers
-    earliest = per_publisher.withColumn("rank", F.row_number().over(by_age)).where("rank <= 2").groupBy("words_id")
+    earliest = per_publisher.withColumn("rank", F.row_number().over(by_age)).where("rank <= 2").groupBy("near_id")
     earliest = earliest.agg(F.array_sort(F.collect_list(F.struct("first", "publisher_id"))).alias("earliest"))
 
-    everyone = _created_before(around, ["words_id"], "earlier")
-    themselves = _created_before(around, ["words_id", "publisher_id"], "own_earlier")
+    everyone = _created_before(around, ["near_id"], "earlier")
+    themselves = _created_before(around, ["near_id", "publisher_id"], "own_earlier")
     original = F.get(F.filter("earliest", lambda x: x["publisher_id"] != F.col("publisher_id")), F.lit(0))["first"]
     counted = (
-        members.join(everyone, ["words_id", "created_at"])
-        .join(themselves, ["words_id", "publisher_id", "created_at"])
-        .join(earliest, "words_id")
+        members.join(near, "words_id")
+        .join(everyone, ["near_id", "created_at"])
+        .join(themselves, ["near_id", "publisher_id", "created_at"])
+        .join(earliest, "near_id")
         .withColumns({"copied_packages": F.col("earlier") - F.col("own_earlier"), "original": original})
     )
-    return counted.where("copied_packages > 0").select(
-        "package_id", F.col("original.package_id").alias("original_package_id"), "original.similarity", "copied_packages"
+    copied = counted.where("copied_packages > 0").select(
+        "package_id", F.col("original.package_id").alias("original_package_id"), "copied_packages", "words_id", "original.other_id"
     )
+    return copied.join(links, ["words_id", "other_id"]).select("package_id", "original_package_id", "similarity", "copied_packages")
 
 
 def _described(packages: DataFrame) -> DataFrame:
@@ -64,23 +75,49 @@ def _described(packages: DataFrame) -> DataFrame:
     return described.where(F.size("words") >= MIN_WORDS).withColumn("words_id", F.md5(F.array_join("words", " ")))
 
 
-def _link_keys(words: Column, similarity: float) -> Column:
-    """Keys of which two similar sets share at least one; ``words`` has the rarest first.
+def _others(size: int, similarity: float) -> int:
+    """How many of a set's ``size`` words a similar set may lack."""
+    return size - math.ceil(size * similarity - 1e-9)
+
+
+def _combined(hashes: Column, count: int) -> Column:
+    """One number for every choice of ``count`` of the ``hashes``."""
+    chosen = F.array(F.struct(F.lit(0).alias("next"), F.lit(0).cast("long").alias("key")))
+    for _ in range(count):
+        extended = lambda c: F.transform(
+            F.slice(hashes, c["next"] + 1, F.size(hashes)),
+            lambda h, i: F.struct((c["next"] + i + 1).alias("next"), c["key"].bitwiseXOR(h).alias("key")),
+        )
+        chosen = F.flatten(F.transform(chosen, extended))
+    return F.transform(chosen, lambda c: c["key"])
 
-    Similar sets of n words have at least ``similarity * n`` in common. Only the others can come before
-    the two rarest common words, so both are among the first ``n - similarity * n + 2`` words of either set. Pairs of
-    these would be too many for a long text; there the rarest common word alone is the key. Sizes in between
-    have keys of both kinds, as their partners may be on either side of the limit.
+
+def _link_keys(hashes: Column, similarity: float) -> Column:
+    """Keys of which two similar sets share at least one; ``hashes`` are those of a set's words, rarest first.
+
+    If a similar set may lack up to ``r`` words of a set, their ``k`` rarest common words are among its first
+    ``r + k`` words, so every choice of ``k`` of these is a key. The larger ``k``, the fewer sets meet by
+    chance; how large it can be depends on ``r``, and so on the size of the larger set of a pair. A set has
+    the keys for all sizes that its partners may have. In long texts the choices would be too many; there the
+    rarest common word alone is the key.
     """
-    others = F.size(words) - F.ceil(F.size(words) * similarity - 1e-9).cast("int")
-    rare = F.slice(words, 1, others + 2)
-    pairs = F.flatten(F.transform(rare, lambda a, i: F.transform(F.slice(rare, i + 2, F.size(rare)), lambda b: F.xxhash64(a, b))))
-    single = F.transform(F.slice(words, 1, others + 1), lambda a: F.xxhash64(a))
-    none = F.array().cast("array<bigint>")
-    return F.concat(
-        F.when(F.size(words) <= SHORT, pairs).otherwise(none),
-        F.when(F.size(words) > int(SHORT * similarity), single).otherwise(none),
-    )
+    size, none = F.size(hashes), F.array().cast("array<bigint>")
+    keys = []
+    for others, sizes in groupby(range(MIN_WORDS, SHORT + 1), lambda n: _others(n, similarity)):
+        sizes = list(sizes)
+        common = sizes[0] - others
+        smallest = max(MIN_WORDS, common)
+        fits = lambda k: math.comb(others + k, k) <= COMBINATIONS and (k <= others or others + k <= smallest)
+        k = max(k for k in range(1, max(1, common) + 1) if fits(k))
+        rare = F.slice(hashes, 1, others + k)
+        if k <= others:
+            chosen = _combined(rare, k)
+        else:  # fewer words are left out than taken
+            total = F.aggregate(rare, F.lit(0).cast("long"), lambda x, h: x.bitwiseXOR(h))
+            chosen = F.transform(_combined(rare, others), lambda left_out: total.bitwiseXOR(left_out))
+        keys.append(F.when(size.between(smallest, sizes[-1]), chosen).otherwise(none))
+    single = F.slice(hashes, 1, size - F.ceil(size * similarity - 1e-9).cast("int") + 1)
+    return F.concat(*keys, F.when(size > int(SHORT * similarity), single).otherwise(none))
 
 
 def _similar_sets(sets: DataFrame, similarity: float) -> DataFrame:
@@ -91,7 +128,8 @@ def _similar_sets(sets: DataFrame, similarity: float) -> DataFrame:
     rarest_first = F.transform(F.array_sort(F.collect_list(F.struct("n", "word"))), lambda x: x["word"])
     ranked = materialize(ranked.agg(rarest_first.alias("words")), "word-sets")
 
-    keys = ranked.select("words_id", F.size("words").alias("size"), F.explode(F.array_distinct(_link_keys(F.col("words"), similarity))).alias("key"))
+    hashed = ranked.select("words_id", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
+    keys = hashed.select("words_id", F.size("hashes").alias("size"), F.explode(F.array_distinct(_link_keys(F.col("hashes"), similarity))).alias("key"))
     others = keys.select(F.col("words_id").alias("other_id"), F.col("size").alias("other_size"), "key")
     fits = (F.col("words_id") < F.col("other_id")) & (
         F.least("size", "other_size") >= F.greatest("size", "other_size") * similarity - 1e-9

@@ -7,6 +7,9 @@ import random
 import re
 from collections import defaultdict
 
+import pytest
+from pyspark.sql import functions as F
+
 from supplywatch.operators import copies
 from supplywatch.plans import registry
 from supplywatch.plans.inputs import packages_table
@@ -65,3 +68,35 @@ def test_copies_in_the_registry(spark, sf001, odd):
     for folder in (sf001, odd):
         rows = packages_table(spark, folder).select("package_id", "publisher_id", "description", "created_at").collect()
         assert found_copies(registry.copied_descriptions(spark, folder)) == expected_copies(rows)
+
+
+def keys_of(spark, sets, similarity):
+    frame = spark.createDataFrame([(i, sorted(words)) for i, words in enumerate(sets)], "i int, hashes array<bigint>")
+    return frame.select("i", F.explode(F.array_distinct(copies._link_keys(F.col("hashes"), similarity))).alias("key"))
+
+
+@pytest.mark.parametrize("similarity", [0.5, 0.8, 0.93])
+def test_similar_sets_share_a_key(spark, similarity):
+    rng = random.Random(7)
+    words = [rng.getrandbits(62) for _ in range(400)]
+    sets = []
+    for size in [*range(5, 66), 80, 120]:
+        for _ in range(3):
+            most = int(size * (1 / similarity - 1) + 1e-9)  # words in one of the two sets only
+            added = rng.randint(0, most)
+            chosen = rng.sample(words, size + added)
+            removed = max(0, min(size - 5, int((1 - similarity) * (size + added) + 1e-9) - added))
+            sets += [set(chosen[:size]), set(chosen[removed:])]
+    similar = {i for i in range(0, len(sets), 2) if len(sets[i] & sets[i + 1]) >= similarity * len(sets[i] | sets[i + 1])}
+    assert len(similar) > 150
+    keys = keys_of(spark, sets, similarity)
+    pairs = keys.where("i % 2 = 0").join(keys.select((F.col("i") - 1).alias("i"), "key"), ["i", "key"])
+    assert similar <= {r.i for r in pairs.select("i").distinct().collect()}
+
+
+def test_sets_of_the_same_few_words_rarely_meet(spark):
+    rng = random.Random(8)
+    words = [rng.getrandbits(62) for _ in range(100)]
+    keys = keys_of(spark, [rng.sample(words, rng.randint(6, 14)) for _ in range(4000)], 0.8)
+    met = keys.join(keys.withColumnRenamed("i", "j"), "key").where("i < j").select("i", "j").distinct()
+    assert met.count() < 4000
